@@ -1,0 +1,57 @@
+"""Bounded-memory frequency estimates.
+
+`frequent_items` finds heavy hitters with Misra-Gries summaries: each task
+keeps at most `k` counters over its partition (merging one Arrow batch at a
+time), then the per-task summaries are added up by a grouped aggregate.
+Counters only ever under-count, by at most rows / (k + 1) in total, so a key
+holding a share s of the rows is estimated within [s - 1/(k+1), s].
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _summaries(key: str, k: int):
+    """The per-task summarizer; self-contained so that workers need no import of this package."""
+
+    def prune(counters: dict) -> dict:
+        # Keep at most k counters by subtracting the (k+1)-th largest count from all.
+        if len(counters) <= k:
+            return counters
+        cut = sorted(counters.values(), reverse=True)[k]
+        return {item: c - cut for item, c in counters.items() if c > cut}
+
+    def summarize(batches):
+        counters: dict = {}
+        for batch in batches:
+            for item, c in batch[key].dropna().value_counts().items():
+                counters[item] = counters.get(item, 0) + int(c)
+            counters = prune(counters)
+        yield pd.DataFrame(
+            {key: pd.Series(list(counters.keys()), dtype="int64"),
+             "count": pd.Series(list(counters.values()), dtype="int64")}
+        )
+
+    return summarize
+
+
+def misra_gries_counts(df: DataFrame, key: str, k: int = 1999) -> DataFrame:
+    """Summed per-task Misra-Gries counters: (key, est_count), under-counting by at most rows/(k+1)."""
+    summaries = df.select(F.col(key).cast("bigint").alias(key)).mapInPandas(
+        _summaries(key, k), schema=f"{key} bigint, count bigint"
+    )
+    return summaries.groupBy(key).agg(F.sum("count").alias("est_count"))
+
+
+def frequent_items(df: DataFrame, key: str, min_share: float = 0.01, k: int = 1999) -> DataFrame:
+    """Keys whose share of rows may reach `min_share`, with estimated row counts.
+
+    Every key with a true share of at least `min_share` is returned, and none
+    whose true share is below `min_share - 1/(k+1)`.
+    """
+    total = df.select(F.count(F.lit(1))).scalar()
+    counts = misra_gries_counts(df, key, k)
+    return counts.where(F.col("est_count") >= (min_share - 1.0 / (k + 1)) * total)
