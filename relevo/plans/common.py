@@ -64,19 +64,25 @@ class SearchInputs:
         return hot_key_splits(self.all_rows(), "product_uid")
 
     def enriched(self, pairs: DataFrame, descriptions: bool = True, brands: bool = True,
-                 text: bool = True, tokens: bool = False) -> DataFrame:
+                 text: bool = True, tokens: bool = False, splits: dict | None = None) -> DataFrame:
+        """Attaches catalogue text to `pairs`; hot products are split as found in the pair tables
+        unless `splits` is given."""
         return enrich(
             pairs,
             self.descriptions if descriptions else None,
             self.attributes if brands else None,
-            splits=self.product_splits,
+            splits=self.product_splits if splits is None else splits,
             text=text,
             tokens=tokens,
         )
 
     def lexical_rows(self, labelled: bool | None = None, text: bool = False) -> DataFrame:
         """Kept pairs enriched with tokens and the four lexical features, plus `label`."""
-        rows = self.enriched(self.kept_pairs(labelled), text=text, tokens=True)
+        return self.lexical_rows_of(self.kept_pairs(labelled), text=text)
+
+    def lexical_rows_of(self, pairs: DataFrame, text: bool = False, splits: dict | None = None) -> DataFrame:
+        """Given pairs (common layout) enriched with tokens and lexical features, plus `label`."""
+        rows = self.enriched(pairs, text=text, tokens=True, splits=splits)
         return lexical_features(rows).withColumn("label", parse_relevance("relevance"))
 
 

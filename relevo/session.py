@@ -38,3 +38,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint folder for one run's intermediate table."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df, name: str):
+    """Writes a DataFrame as Parquet under the checkpoint folder and reads it back.
+
+    This cuts the lineage before iterative work (model fits, grid searches):
+    a lost executor then re-reads the table instead of recomputing the joins.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
