@@ -111,6 +111,10 @@ def token_match_score(a: Column | str, b: Column | str, ignore_case: bool = True
     An empty token is contained in every token. Repeats count every time and
     an empty or null array scores 0. Tokens made by `tokenize` are already
     lower case, so callers passing them can skip the extra lower-casing.
+
+    Pass token columns computed in an earlier projection: each side is also
+    referenced by the empty-array guard, so Catalyst keeps the tokens as a
+    column instead of inlining the tokenizer into the inner loop.
     """
     left, right = _col(a), _col(b)
     if ignore_case:
@@ -125,7 +129,8 @@ def token_match_score(a: Column | str, b: Column | str, ignore_case: bool = True
         F.lit(0),
         lambda acc, x: acc + F.aggregate(right, F.lit(0), lambda inner, y: inner + pair_score(x, y)),
     )
-    return F.coalesce(score, F.lit(0)).cast("int")
+    guarded = F.when((F.size(left) == 0) | (F.size(right) == 0), F.lit(0)).otherwise(score)
+    return F.coalesce(guarded, F.lit(0)).cast("int")
 
 
 def normalize_phrase(text: Column | str) -> Column:

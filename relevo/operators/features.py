@@ -18,21 +18,24 @@ FEATURE_SET_B = ("title_match", "title_distance", "brand_distance", "title_cosin
 FEATURE_SETS = {"A": FEATURE_SET_A, "B": FEATURE_SET_B, "all": ALL_FEATURES}
 
 
-def with_query_tokens(df: DataFrame) -> DataFrame:
-    return df.withColumn("query_tokens", tokenize("search_term"))
+def with_pair_tokens(df: DataFrame) -> DataFrame:
+    """Adds `query_tokens` and `title_tokens`, computed once per row in their own projection."""
+    return df.withColumns({"query_tokens": tokenize("search_term"), "title_tokens": tokenize("product_title")})
 
 
 def lexical_features(enriched: DataFrame) -> DataFrame:
     """Adds the four word-match features to rows enriched with tokens.
 
     Needs `search_term`, `product_title`, `brand_tokens` and
-    `description_tokens`. Tokens are lower case already, so the match score
+    `description_tokens`. Query and title tokens are computed once per row in
+    their own projection; tokens are lower case already, so the match score
     compares them as they are.
     """
-    q = tokenize("search_term")
-    return enriched.withColumns(
+    tokens = with_pair_tokens(enriched)
+    q = F.col("query_tokens")
+    return tokens.withColumns(
         {
-            "title_match": token_match_score(q, tokenize("product_title"), ignore_case=False),
+            "title_match": token_match_score(q, F.col("title_tokens"), ignore_case=False),
             "brand_match": token_match_score(q, F.col("brand_tokens"), ignore_case=False),
             "description_match": token_match_score(q, F.col("description_tokens"), ignore_case=False),
             "query_length": query_length("search_term"),

@@ -27,15 +27,17 @@ def label_pairs(train_pairs: DataFrame, test_pairs: DataFrame) -> DataFrame:
     return labelled_rows(train_pairs).unionByName(unlabelled_rows(test_pairs))
 
 
-def earliest_copies(pairs: DataFrame, key: str = "id", order: str = "logged_at") -> DataFrame:
+def earliest_copies(pairs: DataFrame, key: str = "id", order: str = "logged_at",
+                    tie_breakers: tuple[str, ...] = ()) -> DataFrame:
     """Keeps, per key, the row with the earliest `order` value (the first delivered copy).
 
     A row_number window filtered to 1 lets Spark insert a per-partition group
-    limit before the shuffle, so re-delivered copies are dropped map-side. Ties
-    are broken by the remaining columns so that the choice is stable.
+    limit before the shuffle, so re-delivered copies are dropped map-side.
+    Copies of a pair differ in their logging time, so no tie-breaker is needed
+    by default; passing none also lets Catalyst prune unused columns from the
+    scan.
     """
-    tie_breakers = [F.col(c).asc_nulls_last() for c in pairs.columns if c not in (key, order)]
-    w = Window.partitionBy(key).orderBy(F.col(order).asc_nulls_last(), *tie_breakers)
+    w = Window.partitionBy(key).orderBy(F.col(order).asc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tie_breakers])
     return pairs.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
 
 

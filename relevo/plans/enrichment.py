@@ -11,10 +11,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relevo.functions.text import token_match_score, tokenize
+from relevo.functions.text import token_match_score
 from relevo.operators.catalog import product_text_status
 from relevo.operators.enrich import attach_brands, attach_descriptions, brands_side, descriptions_side
-from relevo.operators.features import FEATURE_SET_A, LEXICAL_FEATURES
+from relevo.operators.features import FEATURE_SET_A, LEXICAL_FEATURES, with_pair_tokens
 from relevo.operators.pairs import parse_relevance, unlabelled_rows
 from relevo.operators.skew import salted_left_join
 from relevo.plans.common import inputs, numeric_label
@@ -47,16 +47,16 @@ def join_pair_brands(spark: SparkSession, base_dir: str) -> DataFrame:
 def brand_match_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word-match score of each kept pair's search phrase against its brand text."""
     src = inputs(spark, base_dir)
-    rows = src.enriched(src.kept_pairs(), descriptions=False, text=True, tokens=True)
-    score = token_match_score(tokenize("search_term"), F.col("brand_tokens"), ignore_case=False)
+    rows = with_pair_tokens(src.enriched(src.kept_pairs(), descriptions=False, text=True, tokens=True))
+    score = token_match_score("query_tokens", "brand_tokens", ignore_case=False)
     return rows.select("id", "brand", score.alias("brand_match"))
 
 
 def description_match_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word-match score of each kept pair's search phrase against its stop-word-free description."""
     src = inputs(spark, base_dir)
-    rows = src.enriched(src.kept_pairs(), brands=False, text=False, tokens=True)
-    score = token_match_score(tokenize("search_term"), F.col("description_tokens"), ignore_case=False)
+    rows = with_pair_tokens(src.enriched(src.kept_pairs(), brands=False, text=False, tokens=True))
+    score = token_match_score("query_tokens", "description_tokens", ignore_case=False)
     return rows.select("id", score.alias("description_match"))
 
 
@@ -151,10 +151,10 @@ def preview_pairs(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
 def brand_relevance_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per brand text: labelled rows, mean grade, mean brand match and share of matching rows."""
     src = inputs(spark, base_dir)
-    rows = src.enriched(src.kept_pairs(labelled=True), descriptions=False, text=True, tokens=True)
+    rows = with_pair_tokens(src.enriched(src.kept_pairs(labelled=True), descriptions=False, text=True, tokens=True))
     rows = rows.withColumns(
         {
-            "brand_match": token_match_score(tokenize("search_term"), F.col("brand_tokens"), ignore_case=False),
+            "brand_match": token_match_score("query_tokens", "brand_tokens", ignore_case=False),
             "label": parse_relevance("relevance"),
         }
     )

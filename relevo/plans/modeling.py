@@ -48,10 +48,7 @@ def pair_feature_rows(src: SearchInputs, embeddings: Word2VecModel, labelled: bo
                       keep: tuple[str, ...] = ()) -> DataFrame:
     """Enriched kept pairs (or the given `pairs`) with all eight features and the parsed `label`."""
     base = src.lexical_rows(labelled) if pairs is None else src.lexical_rows_of(pairs, splits=splits)
-    rows = base.withColumns(
-        {"query_tokens": tokenize("search_term"), "title_tokens": tokenize("product_title")}
-    )
-    rows = embed_tokens(rows, embeddings, "query_tokens", "query_vector")
+    rows = embed_tokens(base, embeddings, "query_tokens", "query_vector")
     rows = embed_tokens(rows, embeddings, "title_tokens", "title_vector")
     rows = embed_tokens(rows, embeddings, "brand_tokens", "brand_vector")
     return vector_features(rows).select(*PAIR_FEATURE_COLUMNS, "label", *keep)

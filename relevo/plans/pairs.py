@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relevo.functions.text import normalize_phrase, query_length, token_match_score, tokenize
+from relevo.operators.features import with_pair_tokens
 from relevo.operators.pairs import earliest_copies, holdout_side, labelled_rows, parse_relevance
 from relevo.operators.skew import hot_key_splits, salted_left_join
 from relevo.operators.sketches import frequent_items
@@ -47,7 +48,8 @@ def token_frequencies(pairs: DataFrame, drop_empty: bool = False) -> DataFrame:
     tokens = tokenize("search_term")
     if drop_empty:
         tokens = F.filter(tokens, lambda t: t != "")
-    exploded = pairs.select(F.explode(_token_counts(tokens)).alias("t"))
+    per_row = pairs.select(tokens.alias("_tokens"))
+    exploded = per_row.select(F.explode(_token_counts(F.col("_tokens"))).alias("t"))
     return exploded.groupBy(F.col("t.token").alias("token")).agg(
         F.sum("t.n").cast("bigint").alias("occurrences"),
         F.count(F.lit(1)).alias("pairs"),
@@ -74,8 +76,8 @@ def tokenize_search_terms(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def title_match_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word-match score of every phrase against its product title, copies included."""
-    rows = inputs(spark, base_dir).all_rows()
-    score = token_match_score(tokenize("search_term"), tokenize("product_title"), ignore_case=False)
+    rows = with_pair_tokens(inputs(spark, base_dir).all_rows())
+    score = token_match_score("query_tokens", "title_tokens", ignore_case=False)
     return rows.select("id", "logged_at", score.alias("title_match"))
 
 
