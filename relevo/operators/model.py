@@ -26,13 +26,22 @@ def assemble_features(df: DataFrame, cols: Sequence[str], out: str = FEATURES) -
 
 def forest(label: str = "label", num_trees: int = 200, max_depth: int = 10, seed: int = 0,
            features: str = FEATURES) -> RandomForestRegressor:
-    """The relevance forest: variance impurity, 32 bins, bootstrap, seeded."""
+    """The relevance forest: variance impurity, 32 bins, bootstrap, seeded.
+
+    Node ids are cached with the training rows (and checkpointed every 10
+    iterations to the session's checkpoint folder), so deep trees are not
+    shipped to the executors at every level and a lost executor does not
+    replay the whole training lineage.
+    """
     return RandomForestRegressor(
         featuresCol=features,
         labelCol=label,
         numTrees=num_trees,
         maxDepth=max_depth,
         seed=seed,
+        cacheNodeIds=True,
+        checkpointInterval=10,
+        maxMemoryInMB=1024,
     )
 
 
@@ -45,11 +54,25 @@ def build_pipeline(feature_cols: Sequence[str] | None, **forest_params) -> tuple
     return Pipeline(stages=[assembler, rf]), assembler, rf
 
 
+def spread_for_training(df: DataFrame, key: str = "id") -> DataFrame:
+    """Hash-partitions a small training table over all cores.
+
+    Tree learners run one task per partition and level; a table that AQE
+    packed into fewer partitions than there are cores would leave cores idle.
+    Hashing by key keeps the assignment of rows to partitions deterministic.
+    Larger tables already have enough partitions and pass unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if key in df.columns and df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def train_forest(df: DataFrame, feature_cols: Sequence[str], label: str = "label", num_trees: int = 200,
                  max_depth: int = 10, seed: int = 0) -> PipelineModel:
     """Fits assembler + forest on rows with a non-null label."""
     pipeline, _, _ = build_pipeline(feature_cols, label=label, num_trees=num_trees, max_depth=max_depth, seed=seed)
-    return pipeline.fit(df.where(F.col(label).isNotNull()))
+    return pipeline.fit(spread_for_training(df.where(F.col(label).isNotNull())))
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -117,6 +140,8 @@ def cross_validate(df: DataFrame, depths: Sequence[int] = (5, 10), trees: Sequen
     sets = feature_sets or {"A": FEATURE_SET_A, "B": FEATURE_SET_B}
     pipeline, assembler, rf = build_pipeline(list(sets.values())[0], label=label, num_trees=15, max_depth=6, seed=seed)
     maps, candidates = param_grid(assembler, rf, depths, trees, sets)
+    # Candidates are fitted `parallelism` at a time, which keeps the cores busy,
+    # so the input is not spread further.
     data = df.where(F.col(label).isNotNull()).withColumn("_fold", fold_column(fold_key, folds))
     cv = CrossValidator(
         estimator=pipeline,
