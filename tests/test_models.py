@@ -123,3 +123,22 @@ def test_saved_models_score_like_the_fitted_ones(spark, base, tmp_folder):
     later = spark.newSession()
     loaded = modeling.score_with_models(later, base, f"{tmp_folder}/models", f"{tmp_folder}/out")
     assert {(r.id, round(r.prediction, 12)) for r in loaded.collect()} == in_memory
+
+
+def test_words_sharing_contexts_lie_closer_than_random_words(spark, fitted):
+    src, model = fitted
+    vec = {r.word: np.array(r.vector) for r in modeling.word_vectors(model).collect()}
+
+    def cos(a, b):
+        n = np.linalg.norm(vec[a]) * np.linalg.norm(vec[b])
+        return float(vec[a] @ vec[b] / n) if n else 0.0
+
+    context = []
+    for row in modeling.training_corpus(src).collect():
+        words = [w for w in row.sentence if w]
+        context += [cos(words[i], words[j]) for i in range(len(words)) for j in range(max(0, i - 5), min(len(words), i + 6))
+                    if words[i] != words[j]]
+    rng = np.random.default_rng(0)
+    vocab = sorted(vec)
+    random_pairs = [cos(vocab[i], vocab[j]) for i, j in rng.integers(0, len(vocab), size=(len(context), 2))]
+    assert np.mean(context) > np.mean(random_pairs)
