@@ -12,12 +12,14 @@ re-tokenized for every pair that names it.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relevo.functions.text import (
+    ENGLISH_STOP_WORDS,
     MISSING_TEXT,
     NO_BRAND,
     fill_missing_text,
@@ -30,6 +32,16 @@ from relevo.operators.skew import SALT, salted_left_join
 DEFAULT_SALT_BY = ("id", "logged_at")
 
 
+def _marker_tokens(marker: str, drop_stop_words: bool = False):
+    """The tokens of a marker text (the `tokenize` rule applied in Python) as a literal array,
+    so the fill is a constant rather than an expression evaluated per row."""
+    text = re.sub(r"[ \t\n\x0b\f\r]+$", "", marker.lower())
+    tokens = [] if (text == "" and marker != "") else re.split(r"[ \t\n\x0b\f\r]", text)
+    if drop_stop_words:
+        tokens = [t for t in tokens if t.lower() not in ENGLISH_STOP_WORDS]
+    return F.array(*[F.lit(t) for t in tokens]).cast("array<string>")
+
+
 def descriptions_side(descriptions: DataFrame, text: bool = True, tokens: bool = False,
                       missing: str = MISSING_TEXT) -> DataFrame:
     """product_uid with the description text and/or its stop-word-free tokens."""
@@ -63,9 +75,7 @@ def attach_descriptions(pairs: DataFrame, side: DataFrame, splits: Mapping | Non
     if "description" in side.columns:
         fills["description"] = F.coalesce(F.col("description"), F.lit(missing))
     if "description_tokens" in side.columns:
-        fills["description_tokens"] = F.coalesce(
-            F.col("description_tokens"), remove_stop_words(tokenize(F.lit(missing)))
-        )
+        fills["description_tokens"] = F.coalesce(F.col("description_tokens"), _marker_tokens(missing, True))
     return joined.withColumns(fills)
 
 
@@ -77,7 +87,7 @@ def attach_brands(pairs: DataFrame, side: DataFrame, splits: Mapping | None = No
     if "brand" in side.columns:
         fills["brand"] = F.coalesce(F.col("brand"), F.lit(no_brand))
     if "brand_tokens" in side.columns:
-        fills["brand_tokens"] = F.coalesce(F.col("brand_tokens"), tokenize(F.lit(no_brand)))
+        fills["brand_tokens"] = F.coalesce(F.col("brand_tokens"), _marker_tokens(no_brand))
     return joined.withColumns(fills)
 
 

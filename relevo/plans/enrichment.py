@@ -69,10 +69,11 @@ def zero_match_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Kept pairs whose phrase matches nothing in title, brand or description on any row."""
     rows = inputs(spark, base_dir).lexical_rows()
     total = F.col("title_match") + F.col("brand_match") + F.col("description_match")
-    per_id = rows.groupBy("id").agg(
+    # A kept id names one product, so grouping by (product_uid, id) reuses the
+    # join's partitioning on product_uid instead of shuffling again by id.
+    per_id = rows.groupBy("product_uid", "id").agg(
         F.max(total).alias("best"),
         F.any_value("labelled").alias("labelled"),
-        F.any_value("product_uid").alias("product_uid"),
         F.any_value("search_term").alias("search_term"),
     )
     return per_id.where(F.col("best") == 0).select("id", "labelled", "product_uid", "search_term")

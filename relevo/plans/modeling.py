@@ -43,14 +43,39 @@ def fit_pair_embeddings(src: SearchInputs, seed: int = 42) -> Word2VecModel:
     return fit_embeddings(training_corpus(src), seed=seed)
 
 
-def pair_feature_rows(src: SearchInputs, embeddings: Word2VecModel, labelled: bool | None = None,
-                      pairs: DataFrame | None = None, splits: dict | None = None,
-                      keep: tuple[str, ...] = ()) -> DataFrame:
-    """Enriched kept pairs (or the given `pairs`) with all eight features and the parsed `label`."""
+def fit_field_embeddings(src: SearchInputs, seed: int = 42) -> dict[str, Word2VecModel]:
+    """One model per field (query, title, brand), each on that field's labelled tokens alone.
+
+    The fields then live in unrelated vector spaces, so their cosines compare
+    unrelated coordinates; the shared model is the default for that reason.
+    """
+    kept = src.kept_pairs(labelled=True)
+    corpora = {
+        "query_tokens": kept.select(tokenize("search_term").alias("sentence")),
+        "title_tokens": kept.select(tokenize("product_title").alias("sentence")),
+        "brand_tokens": src.enriched(kept, descriptions=False, text=False, tokens=True).select(
+            F.col("brand_tokens").alias("sentence")
+        ),
+    }
+    return {field: fit_embeddings(corpus, seed=seed) for field, corpus in corpora.items()}
+
+
+def pair_feature_rows(src: SearchInputs, embeddings: Word2VecModel | dict[str, Word2VecModel],
+                      labelled: bool | None = None, pairs: DataFrame | None = None,
+                      splits: dict | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Enriched kept pairs (or the given `pairs`) with all eight features and the parsed `label`.
+
+    `embeddings` is one shared model or a model per token column.
+    """
     base = src.lexical_rows(labelled) if pairs is None else src.lexical_rows_of(pairs, splits=splits)
-    rows = embed_tokens(base, embeddings, "query_tokens", "query_vector")
-    rows = embed_tokens(rows, embeddings, "title_tokens", "title_vector")
-    rows = embed_tokens(rows, embeddings, "brand_tokens", "brand_vector")
+
+    def model_for(field: str) -> Word2VecModel:
+        return embeddings[field] if isinstance(embeddings, dict) else embeddings
+
+    rows = base
+    for field, out in (("query_tokens", "query_vector"), ("title_tokens", "title_vector"),
+                       ("brand_tokens", "brand_vector")):
+        rows = embed_tokens(rows, model_for(field), field, out)
     return vector_features(rows).select(*PAIR_FEATURE_COLUMNS, "label", *keep)
 
 

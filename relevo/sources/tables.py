@@ -83,3 +83,22 @@ def load_search_tables(spark: SparkSession, base_dir: str) -> SearchTables:
         descriptions=read_table(spark, base_dir, DESCRIPTIONS),
         attributes=read_table(spark, base_dir, ATTRIBUTES),
     )
+
+
+def apply_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Imposes names and types on a table by column position, in one projection of casts.
+
+    Casts that cannot be made give null (a float-like key such as '100001.0'
+    is read through double first).
+    """
+    if len(df.columns) != len(schema.fields):
+        raise ValueError(f"table has {len(df.columns)} columns, schema {len(schema.fields)}")
+    renamed = df.toDF(*schema.names)
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, (T.LongType, T.IntegerType)):
+            cols.append(F.coalesce(c.try_cast(f.dataType), c.try_cast("double").try_cast(f.dataType)).alias(f.name))
+        else:
+            cols.append(c.try_cast(f.dataType).alias(f.name))
+    return renamed.select(*cols)

@@ -37,3 +37,18 @@ def test_prediction_sink(spark, tmp_folder):
     write_predictions(df, f"{tmp_folder}/p")
     write_predictions(df, f"{tmp_folder}/p")
     assert sorted(map(tuple, read_predictions(spark, f"{tmp_folder}/p").collect())) == [(1, 2.123456789012345), (2, 1.0)]
+
+
+def test_apply_schema_by_position_and_cast_key(spark):
+    from relevo.operators.catalog import cast_key, fill_missing
+    from relevo.sources.tables import apply_schema
+
+    raw = spark.createDataFrame([("100001.0", "x", "2"), ("7", None, "bad"), (None, "z", None)], "a string, b string, c string")
+    schema = T.StructType([T.StructField("product_uid", T.LongType()), T.StructField("name", T.StringType()),
+                           T.StructField("n", T.IntegerType())])
+    typed = apply_schema(raw, schema).collect()
+    assert [tuple(r) for r in typed] == [(100001, "x", 2), (7, None, None), (None, "z", None)]
+    keys = cast_key(spark.createDataFrame([(100001.0,), (2.5,), (None,)], "product_uid double")).collect()
+    assert [r.product_uid for r in keys] == [100001, None, None]
+    filled = fill_missing(spark.createDataFrame([(None,), ("acme",)], "brand string")).collect()
+    assert [r.brand for r in filled] == ["empty", "acme"]

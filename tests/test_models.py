@@ -142,3 +142,11 @@ def test_words_sharing_contexts_lie_closer_than_random_words(spark, fitted):
     vocab = sorted(vec)
     random_pairs = [cos(vocab[i], vocab[j]) for i, j in rng.integers(0, len(vocab), size=(len(context), 2))]
     assert np.mean(context) > np.mean(random_pairs)
+
+
+def test_per_field_embeddings_give_finite_features(spark, fitted):
+    src, _ = fitted
+    models = modeling.fit_field_embeddings(src)
+    assert set(models) == {"query_tokens", "title_tokens", "brand_tokens"}
+    rows = modeling.pair_feature_rows(src, models, labelled=True).collect()
+    assert rows and all(math.isfinite(r.title_cosine) and math.isfinite(r.brand_distance) for r in rows)
