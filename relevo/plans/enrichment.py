@@ -11,8 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relevo.functions.text import token_match_score
-from relevo.operators.catalog import product_text_status
+from relevo.functions.text import NO_BRAND, token_match_score, tokenize
+from relevo.operators.catalog import concat_attributes, product_text_status
 from relevo.operators.enrich import attach_brands, attach_descriptions, brands_side, descriptions_side
 from relevo.operators.features import FEATURE_SET_A, LEXICAL_FEATURES, with_pair_tokens
 from relevo.operators.pairs import parse_relevance, unlabelled_rows
@@ -52,6 +52,29 @@ def brand_match_score(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select("id", "brand", score.alias("brand_match"))
 
 
+def brand_text_match_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word-match score of each kept pair's phrase against all brand-like attribute values of its product.
+
+    Uses the per-product text of every attribute whose name mentions brand
+    (any case), so 'mfg brand name' and compatible-brand rows count too; a
+    product without such rows gets the 'empty' marker. The per-product table
+    has one row per product, so pairs are not multiplied.
+    """
+    src = inputs(spark, base_dir)
+    texts = concat_attributes(src.attributes, ("brand",)).select(
+        "product_uid", "brand_text", tokenize("brand_text").alias("brand_text_tokens")
+    )
+    joined = salted_left_join(src.kept_pairs(), texts, "product_uid", src.product_splits, ("id",)).drop("_salt")
+    rows = with_pair_tokens(joined).withColumns(
+        {
+            "brand_text": F.coalesce("brand_text", F.lit(NO_BRAND)),
+            "brand_text_tokens": F.coalesce("brand_text_tokens", F.array(F.lit(NO_BRAND))),
+        }
+    )
+    score = token_match_score("query_tokens", "brand_text_tokens", ignore_case=False)
+    return rows.select("id", "brand_text", score.alias("brand_text_match"))
+
+
 def description_match_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word-match score of each kept pair's search phrase against its stop-word-free description."""
     src = inputs(spark, base_dir)

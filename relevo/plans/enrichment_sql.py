@@ -9,6 +9,7 @@ from relevo.plans.duckdb_text import (
     ENRICHED,
     KEPT,
     LEXICAL,
+    fill_missing,
     is_missing,
     match_score,
     parse_relevance,
@@ -57,6 +58,18 @@ FROM (SELECT k.id, k.search_term, coalesce(b.brand, 'empty') AS brand
       FROM kept k LEFT JOIN brands b ON b.product_uid = k.product_uid)
 """
 
+BRAND_TEXT_MATCH_SCORE = with_ctes(ALL_ROWS, KEPT) + f"""
+, texts AS (
+    SELECT product_uid, string_agg({fill_missing('value')}, ' ' ORDER BY {fill_missing('value')}) AS brand_text
+    FROM product_attributes
+    WHERE product_uid IS NOT NULL AND contains(lower(name), 'brand')
+    GROUP BY product_uid
+)
+SELECT id, brand_text, {match_score(tokenize('search_term'), tokenize('brand_text'))} AS brand_text_match
+FROM (SELECT k.id, k.search_term, coalesce(t.brand_text, 'empty') AS brand_text
+      FROM kept k LEFT JOIN texts t ON t.product_uid = k.product_uid)
+"""
+
 DESCRIPTION_MATCH_SCORE = with_ctes(ALL_ROWS, KEPT, DESCS) + f"""
 SELECT id, {match_score(tokenize('search_term'), remove_stop_words(tokenize('description')))} AS description_match
 FROM (SELECT k.id, k.search_term, coalesce(d.description, 'nan') AS description
