@@ -26,21 +26,27 @@ def default_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+# Keys with fewer rows than this fit one task comfortably and are never split.
+MIN_ROWS_PER_PART = 100_000
+
+
 def hot_key_splits(df: DataFrame, key: str, partitions: int | None = None,
-                   max_splits: int | None = None) -> dict:
+                   max_splits: int | None = None, min_rows_per_part: int = MIN_ROWS_PER_PART) -> dict:
     """Maps each hot key to the number of parts its rows should be cut into.
 
-    A key is hot when it holds more rows than total / partitions; it gets
-    ceil(rows * partitions / total) parts, at most `max_splits`. Counting
-    uses partial aggregation, so only one row per key and task is shuffled.
+    A key is hot when it holds more rows than an average shuffle partition
+    (total / partitions) and more than `min_rows_per_part`; it gets one part
+    per such share, at most `max_splits`. Counting uses partial aggregation,
+    so only one row per key and task is shuffled; tables too small to hold a
+    hot key stop after the total count.
     """
     parts = partitions or default_partitions(df)
     cap = max_splits or parts
     keyed = df.select(key).where(F.col(key).isNotNull())
     total = keyed.count()
-    if total == 0 or parts <= 1:
+    if total == 0 or parts <= 1 or total <= min_rows_per_part:
         return {}
-    threshold = total / parts
+    threshold = max(total / parts, float(min_rows_per_part))
     hot = (
         keyed.groupBy(key)
         .agg(F.count(F.lit(1)).alias("n"))

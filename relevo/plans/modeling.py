@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Word2VecModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -137,11 +137,11 @@ def score_pairs(spark: SparkSession, base_dir: str, output_dir: str | None = Non
     """Trains on all labelled pairs and writes `id,prediction` CSV for every unlabelled row."""
     src = inputs(spark, base_dir)
     embeddings, model, features = fit_models(src, num_trees, max_depth, seed)
+    report = Observation("scored_rows")
     scored = predict(model, features.where(~F.col("labelled"))).select("id", "prediction")
     out = output_dir or scratch_path(spark, "predictions")
-    write_predictions(scored, out)
-    scored_rows = read_predictions(spark, out).count()
-    return ScoringRun(out, scored_rows, embeddings, model)
+    write_predictions(scored.observe(report, F.count(F.lit(1)).alias("rows")), out)
+    return ScoringRun(out, report.get["rows"], embeddings, model)
 
 
 def train_and_score(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from relevo.operators.pairs import parse_relevance
@@ -28,10 +28,14 @@ def ingest_table(spark: SparkSession, name: str, csv_path: str, output_path: str
         blank = F.lit(True)
         for c in typed.columns:
             blank = blank & F.col(c).isNull()
-    counted = typed.withColumn("_blank", blank)
-    stats = counted.agg(F.count(F.lit(1)).alias("read"), F.count(F.when(F.col("_blank"), 1)).alias("dropped")).first()
+    # The counts are observed while the table is written, so the file is read once.
+    stats = Observation(f"ingest_{name}")
+    counted = typed.withColumn("_blank", blank).observe(
+        stats, F.count(F.lit(1)).alias("read"), F.count(F.when(F.col("_blank"), 1)).alias("dropped")
+    )
     counted.where(~F.col("_blank")).drop("_blank").write.mode("overwrite").parquet(output_path)
-    return stats["read"], stats["dropped"], stats["read"] - stats["dropped"]
+    read, dropped = stats.get["read"], stats.get["dropped"]
+    return read, dropped, read - dropped
 
 
 def ingest_inputs(spark: SparkSession, csv_paths: Mapping[str, str], output_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ def test_hot_keys_found_and_bounded(spark):
     # Key 1 holds half of the rows; the others are spread thinly.
     rows = [(i, 1 if i % 2 == 0 else i) for i in range(400)]
     df = spark.createDataFrame(rows, "id long, k long")
-    splits = hot_key_splits(df, "k", partitions=8)
+    splits = hot_key_splits(df, "k", partitions=8, min_rows_per_part=1)
     assert set(splits) == {1}
     assert 2 <= splits[1] <= 8
 
@@ -34,7 +34,7 @@ def test_salted_join_equals_plain_join(spark):
 def test_enrichment_with_forced_splits_equals_unsalted(spark, data_dir):
     t = load_search_tables(spark, f"{data_dir}/odd")
     kept = earliest_copies(label_pairs(t.train_pairs, t.test_pairs))
-    hot = hot_key_splits(label_pairs(t.train_pairs, t.test_pairs), "product_uid", partitions=400)
+    hot = hot_key_splits(label_pairs(t.train_pairs, t.test_pairs), "product_uid", partitions=400, min_rows_per_part=1)
     assert hot, "the popular products should be found at this partition count"
     cols = ["id", "description", "brand"]
     salted = enrich(kept, t.descriptions, t.attributes, splits=hot).select(cols)
