@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -44,7 +45,13 @@ def fit_embeddings(corpus: DataFrame, input_col: str = "sentence", size: int = V
         inputCol=input_col,
         outputCol="_w2v_unused",
     )
-    return w2v.fit(corpus.select(input_col))
+    # Word2Vec reads its input twice (vocabulary, then sentences), so the
+    # sentences are kept for the fit; lost blocks are recomputed from lineage.
+    sentences_df = corpus.select(input_col).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return w2v.fit(sentences_df)
+    finally:
+        sentences_df.unpersist()
 
 
 def word_vectors(model: Word2VecModel) -> DataFrame:

@@ -150,3 +150,20 @@ def test_per_field_embeddings_give_finite_features(spark, fitted):
     assert set(models) == {"query_tokens", "title_tokens", "brand_tokens"}
     rows = modeling.pair_feature_rows(src, models, labelled=True).collect()
     assert rows and all(math.isfinite(r.title_cosine) and math.isfinite(r.brand_distance) for r in rows)
+
+
+def test_tuned_and_per_set_forests_beat_the_training_mean(spark, base):
+    src = inputs(spark, base)
+    feats = modeling.labelled_training_rows(
+        modeling.feature_table(src, modeling.fit_pair_embeddings(src), labelled=True)
+    ).withColumn("side", holdout_side("id"))
+    mean = feats.where("side = 'train'").agg(F.avg("label")).first()[0]
+    holdout = feats.where("side = 'holdout'")
+    baseline = rmse_value(holdout.withColumn("prediction", F.lit(mean)))
+    comparison = modeling.feature_set_comparison(spark, base).collect()
+    assert [r.feature_set for r in comparison] == ["A", "B", "all"]
+    assert all(r.holdout_rmse < baseline for r in comparison)
+    assert {(r.n_train, r.n_holdout) for r in comparison} == {(feats.count() - holdout.count(), holdout.count())}
+    rows, error = modeling.evaluate_holdout(spark, base)
+    assert error < baseline
+    assert all(math.isfinite(r.prediction) and 1 <= r.prediction <= 3 for r in rows.collect())
