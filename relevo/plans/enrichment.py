@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from relevo.functions.text import NO_BRAND, token_match_score, tokenize
 from relevo.operators.catalog import concat_attributes, product_text_status
-from relevo.operators.enrich import attach_brands, attach_descriptions, brands_side, descriptions_side
+from relevo.operators.enrich import attach_brands, attach_descriptions, brands_side, descriptions_side, enrich
 from relevo.operators.features import FEATURE_SET_A, LEXICAL_FEATURES, with_pair_tokens
 from relevo.operators.pairs import parse_relevance, unlabelled_rows
 from relevo.operators.skew import salted_left_join
@@ -162,11 +162,19 @@ def preview_pairs(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """The first `n` enriched labelled rows by id, brand and description.
 
     Enrichment never drops an id, so the first rows come from the `n`
-    smallest ids; only those pairs are enriched.
+    smallest ids (a top-n, reduced per task). The catalogue is first cut to
+    those pairs' products by a broadcast semi-join on at most `n` keys, so
+    the descriptions are not shuffled to enrich a handful of pairs.
     """
     src = inputs(spark, base_dir)
     first_ids = src.kept_pairs(labelled=True).orderBy("id").limit(n)
-    rows = src.enriched(first_ids)
+    products = F.broadcast(first_ids.select("product_uid").distinct())
+    rows = enrich(
+        first_ids,
+        src.descriptions.join(products, "product_uid", "left_semi"),
+        src.attributes.join(products, "product_uid", "left_semi"),
+        splits={},
+    )
     return rows.orderBy("id", "brand", "description").limit(n).select(
         "id", "product_uid", "search_term", "product_title", "description", "brand"
     )
