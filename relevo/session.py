@@ -8,15 +8,25 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings that suit these jobs at any scale: adaptive execution re-plans joins
-# and partition counts from runtime sizes and splits skewed shuffle partitions.
+# and partition counts from runtime sizes and splits skewed shuffle partitions
+# (a second line of defence behind the salted joins).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
 }
 
 
+def apply_recommended_conf(spark: SparkSession, overwrite: bool = False) -> None:
+    """Sets the recommended SQL settings that the session has not set yet (all of them with `overwrite`)."""
+    for key, value in RECOMMENDED_CONF.items():
+        if overwrite or spark.conf.get(key, None) in (None, ""):
+            spark.conf.set(key, value)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 
