@@ -1,20 +1,23 @@
 """Keyed tables kept current by merging batches of new rows (upsert).
 
-A table is a folder of numbered versions (`version=N`, Parquet). A merge
-reads the current version, lets each key keep its latest row by an order
-column, and writes the next version, so readers never see a half-written
-table and merging the same batch twice gives the same content.
+A table is a folder of numbered versions (`version=N/attempt=A`, Parquet).
+A merge reads the current version, lets each key keep its latest row by an
+order column, and writes the next version, so readers never see a
+half-written table and merging the same batch twice gives the same content.
+Nothing is deleted: a failed write is superseded by the next attempt.
 """
 
 from __future__ import annotations
 
 import re
+import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"/version=(\d+)/")
+_VERSION = re.compile(r"/version=(\d+)/attempt=([^/]+)/")
 
 
 def latest_per_key(df: DataFrame, key: str = "id", order: str = "logged_at", prefer: str | None = None) -> DataFrame:
@@ -27,21 +30,27 @@ def latest_per_key(df: DataFrame, key: str = "id", order: str = "logged_at", pre
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def current_version(spark: SparkSession, table_dir: str) -> int | None:
-    """The newest version number of a table, from the file listing alone (no job)."""
+def _latest(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:
+    """The newest (version, attempt) of a table, from the file listing alone (no job)."""
     try:
         files = spark.read.parquet(table_dir).inputFiles()
     except AnalysisException:
         return None
-    versions = [int(m.group(1)) for f in files if (m := _VERSION.search(f))]
-    return max(versions) if versions else None
+    found = [(int(m.group(1)), m.group(2)) for f in files if (m := _VERSION.search(f))]
+    return max(found) if found else None
+
+
+def current_version(spark: SparkSession, table_dir: str) -> int | None:
+    latest = _latest(spark, table_dir)
+    return None if latest is None else latest[0]
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    version = current_version(spark, table_dir)
-    if version is None:
+    latest = _latest(spark, table_dir)
+    if latest is None:
         return None
-    return spark.read.parquet(f"{table_dir.rstrip('/')}/version={version}")
+    version, attempt = latest
+    return spark.read.parquet(f"{table_dir.rstrip('/')}/version={version}/attempt={attempt}")
 
 
 def merge_into(spark: SparkSession, table_dir: str, updates: DataFrame, key: str = "id",
@@ -54,5 +63,6 @@ def merge_into(spark: SparkSession, table_dir: str, updates: DataFrame, key: str
     combined = incoming if current is None else current.withColumn("_src", F.lit(0)).unionByName(incoming)
     merged = latest_per_key(combined, key, order, prefer="_src").drop("_src")
     version = (current_version(spark, table_dir) or 0) + 1
-    merged.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/version={version}")
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    merged.write.parquet(f"{table_dir.rstrip('/')}/version={version}/attempt={attempt}")
     return version

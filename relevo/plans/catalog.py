@@ -76,12 +76,12 @@ def validate_attributes(spark: SparkSession, base_dir: str, quarantine_dir: str
     Rows are first counted per distinct (name, product_uid, value), so a
     popular name is reduced map-side before its final group; `repeated` is
     the rows beyond the first of each combination. Blank and keyless rows are
-    written as Parquet to `quarantine_dir` (a fresh folder under the session's
-    checkpoint directory by default).
+    written as Parquet to `quarantine_dir`, which must not exist yet (a fresh
+    folder under the session's checkpoint directory by default).
     """
     attrs = _attributes(spark, base_dir)
     target = quarantine_dir or scratch_path(spark, "attribute_quarantine")
-    attrs.where(F.col("product_uid").isNull()).write.mode("overwrite").parquet(target)
+    attrs.where(F.col("product_uid").isNull()).write.parquet(target)
 
     combos = attrs.groupBy("name", "product_uid", "value").agg(F.count(F.lit(1)).alias("n"))
     blank = F.col("product_uid").isNull() & F.col("value").isNull() & F.col("name").isNull()

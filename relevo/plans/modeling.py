@@ -188,11 +188,11 @@ def evaluate_holdout(spark: SparkSession, base_dir: str, output_dir: str | None
         "id", F.col("label").alias("relevance"), "prediction", "query_length"
     )
     out = output_dir or scratch_path(spark, "holdout_predictions")
-    scored.write.mode("overwrite").parquet(f"{out}/rows")
+    scored.write.parquet(f"{out}/rows")
     rows = spark.read.parquet(f"{out}/rows")
     write_predictions(rows, f"{out}/csv")
     error = rows.agg(rmse(rows, "relevance").alias("rmse"))
-    error.write.mode("overwrite").json(f"{out}/rmse")
+    error.write.json(f"{out}/rmse")
     return rows, error.first()["rmse"]
 
 
@@ -243,8 +243,8 @@ def forest_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def save_models(embeddings: Word2VecModel, model: PipelineModel, model_dir: str) -> None:
-    embeddings.write().overwrite().save(f"{model_dir}/word_vectors")
-    model.write().overwrite().save(f"{model_dir}/forest")
+    embeddings.write().save(f"{model_dir}/word_vectors")
+    model.write().save(f"{model_dir}/forest")
 
 
 def score_with_models(spark: SparkSession, base_dir: str, model_dir: str, output_dir: str) -> DataFrame:

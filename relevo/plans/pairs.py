@@ -243,15 +243,15 @@ def validate_pairs(spark: SparkSession, base_dir: str, output_dir: str | None =
     """Lists pair rows that break an input rule, and splits the log into quarantine and clean rows.
 
     Failing rows with their problem codes go to `<output_dir>/quarantine`,
-    clean rows to `<output_dir>/clean` (Parquet); the returned table is read
-    back from the quarantine output.
+    clean rows to `<output_dir>/clean` (Parquet; the folders must not exist
+    yet); the returned table is read back from the quarantine output.
     """
     src = inputs(spark, base_dir)
     rows = src.all_rows().withColumn("source", F.when(F.col("labelled"), "train").otherwise("test"))
     checked = pair_problems(rows)
     target = output_dir or scratch_path(spark, "pair_validation")
-    checked.where(F.size("problems") > 0).write.mode("overwrite").parquet(f"{target}/quarantine")
-    checked.where(F.size("problems") == 0).drop("problems").write.mode("overwrite").parquet(f"{target}/clean")
+    checked.where(F.size("problems") > 0).write.parquet(f"{target}/quarantine")
+    checked.where(F.size("problems") == 0).drop("problems").write.parquet(f"{target}/clean")
     quarantined = spark.read.parquet(f"{target}/quarantine")
     return quarantined.select("source", "id", "logged_at", "problems")
 

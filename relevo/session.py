@@ -60,5 +60,5 @@ def materialize(df, name: str):
     a lost executor then re-reads the table instead of recomputing the joins.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)

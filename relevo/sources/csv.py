@@ -54,14 +54,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str
 
 
 def write_csv(df: DataFrame, path: str, encoding: str = "ISO-8859-1", single_file: bool = False) -> None:
-    """Writes a table as CSV with a header, replacing any old output.
+    """Writes a table as CSV with a header to a folder that must not exist yet.
 
-    Values are written untrimmed, null as an empty field and the empty string
-    as a quoted empty field, so a round trip keeps both apart.
+    Existing output is never deleted: a job that replaces its result writes a
+    new folder and points readers at it. Values are written untrimmed, null
+    as an empty field and the empty string as a quoted empty field, so a
+    round trip keeps both apart.
     """
     out = df.repartition(1) if single_file else df
     (
-        out.write.mode("overwrite")
+        out.write.mode("errorifexists")
         .option("header", True)
         .option("encoding", encoding)
         .option("quote", '"')
@@ -77,7 +79,7 @@ def write_csv(df: DataFrame, path: str, encoding: str = "ISO-8859-1", single_fil
 
 
 def write_predictions(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Writes `id,prediction` as CSV with a header, replacing any old output."""
+    """Writes `id,prediction` as CSV with a header to a new folder."""
     write_csv(df.select("id", "prediction"), path, encoding="UTF-8", single_file=single_file)
 
 

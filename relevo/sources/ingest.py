@@ -33,13 +33,13 @@ def ingest_table(spark: SparkSession, name: str, csv_path: str, output_path: str
     counted = typed.withColumn("_blank", blank).observe(
         stats, F.count(F.lit(1)).alias("read"), F.count(F.when(F.col("_blank"), 1)).alias("dropped")
     )
-    counted.where(~F.col("_blank")).drop("_blank").write.mode("overwrite").parquet(output_path)
+    counted.where(~F.col("_blank")).drop("_blank").write.parquet(output_path)
     read, dropped = stats.get["read"], stats.get["dropped"]
     return read, dropped, read - dropped
 
 
 def ingest_inputs(spark: SparkSession, csv_paths: Mapping[str, str], output_dir: str) -> DataFrame:
-    """Ingests every named source file to `<output_dir>/<name>`; returns one report row per table."""
+    """Ingests every named source file to `<output_dir>/<name>` (new folders); returns one report row per table."""
     rows = []
     for name, path in csv_paths.items():
         read, dropped, written = ingest_table(spark, name, path, f"{output_dir.rstrip('/')}/{name}")

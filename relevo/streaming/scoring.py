@@ -10,7 +10,7 @@ from relevo.operators.model import predict
 from relevo.operators.skew import hot_key_splits
 from relevo.plans.common import inputs
 from relevo.plans.modeling import pair_feature_rows
-from relevo.streaming.pairs import dedupe_pairs_stream, read_batches
+from relevo.streaming.pairs import dedupe_pairs_stream, latest_attempts, read_batches
 
 
 def score_pairs_stream(spark: SparkSession, base_dir: str, source_dir: str, output_dir: str,
@@ -36,4 +36,4 @@ def stream_predictions(spark: SparkSession, output_dir: str) -> DataFrame:
     written = read_batches(spark, output_dir)
     if written is None:
         return spark.createDataFrame([], "id bigint, prediction double")
-    return written.select("id", "prediction")
+    return latest_attempts(written).select("id", "prediction")

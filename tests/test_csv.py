@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 
 from relevo.operators.catalog import drop_blank_rows, normalize_values
@@ -35,7 +37,8 @@ def test_round_trip_keeps_text_exactly(spark, tmp_folder):
 def test_prediction_sink(spark, tmp_folder):
     df = spark.createDataFrame([(1, 2.123456789012345), (2, 1.0)], "id long, prediction double")
     write_predictions(df, f"{tmp_folder}/p")
-    write_predictions(df, f"{tmp_folder}/p")
+    with pytest.raises(AnalysisException):
+        write_predictions(df, f"{tmp_folder}/p")
     assert sorted(map(tuple, read_predictions(spark, f"{tmp_folder}/p").collect())) == [(1, 2.123456789012345), (2, 1.0)]
 
 
