@@ -61,11 +61,16 @@ def holdout_side(key: Column | str, train_share: int = 70, seed: int = 42) -> Co
     return F.when(holdout_bucket(key, seed) < train_share, "train").otherwise("holdout")
 
 
-def split_holdout(df: DataFrame, key: str = "id", train_share: int = 70, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """Splits rows into disjoint train and hold-out sides by a hash of `key`.
+def split_holdout(df: DataFrame, key: str | None = "id", train_share: int = 70, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """Splits rows into disjoint train and hold-out sides.
 
-    Unlike randomSplit, the sides do not depend on partitioning, and all rows
-    of one key land on the same side.
+    With a key the sides come from a hash of the key: they do not depend on
+    partitioning and all rows of one key land on the same side. Without one,
+    Spark's seeded randomSplit is used, which repeats only for the same
+    partitioning of the input.
     """
+    if key is None:
+        train, holdout = df.randomSplit([train_share / 100, 1 - train_share / 100], seed)
+        return train, holdout
     side = holdout_side(key, train_share, seed)
     return df.where(side == "train"), df.where(side == "holdout")
