@@ -91,6 +91,31 @@ def attach_brands(pairs: DataFrame, side: DataFrame, splits: Mapping | None = No
     return joined.withColumns(fills)
 
 
+def enrich_with_sides(pairs: DataFrame, descriptions: DataFrame | None, brands: DataFrame | None,
+                      splits: Mapping | None = None, salt_by: Sequence[str] = DEFAULT_SALT_BY) -> DataFrame:
+    """Like `enrich`, with prepared sides from `descriptions_side` and `brands_side`."""
+    out = pairs
+    if descriptions is not None:
+        out = attach_descriptions(out, descriptions, splits, salt_by)
+    if brands is not None:
+        out = attach_brands(out, brands, splits, salt_by)
+    return out.drop(SALT)
+
+
+def restrict_to_products(side: DataFrame, pairs: DataFrame, max_keys: int = 1_000_000) -> DataFrame:
+    """The rows of a catalogue side whose product appears in `pairs`.
+
+    When the pairs name at most `max_keys` products (counted first), their
+    keys are broadcast and the side is cut map-side by a semi-join, so a
+    small set of pairs does not shuffle the whole catalogue; beyond that the
+    side is returned whole and the join shuffles as usual.
+    """
+    products = pairs.select("product_uid").where(F.col("product_uid").isNotNull()).distinct()
+    if products.count() > max_keys:
+        return side
+    return side.join(F.broadcast(products), "product_uid", "left_semi")
+
+
 def enrich(pairs: DataFrame, descriptions: DataFrame | None, attributes: DataFrame | None,
            splits: Mapping | None = None, text: bool = True, tokens: bool = False,
            salt_by: Sequence[str] = DEFAULT_SALT_BY) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relevo.operators.enrich import enrich
+from relevo.operators.enrich import enrich, enrich_with_sides
 from relevo.operators.features import lexical_features
 from relevo.operators.pairs import (
     earliest_copies,
@@ -64,9 +64,13 @@ class SearchInputs:
         return hot_key_splits(self.all_rows(), "product_uid")
 
     def enriched(self, pairs: DataFrame, descriptions: bool = True, brands: bool = True,
-                 text: bool = True, tokens: bool = False, splits: dict | None = None) -> DataFrame:
+                 text: bool = True, tokens: bool = False, splits: dict | None = None,
+                 sides: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
         """Attaches catalogue text to `pairs`; hot products are split as found in the pair tables
-        unless `splits` is given."""
+        unless `splits` is given. `sides` are prepared (description, brand) tables to join instead
+        of deriving them from the inputs."""
+        if sides is not None:
+            return enrich_with_sides(pairs, sides[0], sides[1], splits or {})
         return enrich(
             pairs,
             self.descriptions if descriptions else None,
@@ -80,9 +84,10 @@ class SearchInputs:
         """Kept pairs enriched with tokens and the four lexical features, plus `label`."""
         return self.lexical_rows_of(self.kept_pairs(labelled), text=text)
 
-    def lexical_rows_of(self, pairs: DataFrame, text: bool = False, splits: dict | None = None) -> DataFrame:
+    def lexical_rows_of(self, pairs: DataFrame, text: bool = False, splits: dict | None = None,
+                        sides: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
         """Given pairs (common layout) enriched with tokens and lexical features, plus `label`."""
-        rows = self.enriched(pairs, text=text, tokens=True, splits=splits)
+        rows = self.enriched(pairs, text=text, tokens=True, splits=splits, sides=sides)
         return lexical_features(rows).withColumn("label", parse_relevance("relevance"))
 
 

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from relevo.functions.text import NO_BRAND, token_match_score, tokenize
 from relevo.operators.catalog import concat_attributes, product_text_status
-from relevo.operators.enrich import attach_brands, attach_descriptions, brands_side, descriptions_side, enrich
+from relevo.operators.enrich import (
+    attach_brands,
+    attach_descriptions,
+    brands_side,
+    descriptions_side,
+    enrich_with_sides,
+    restrict_to_products,
+)
 from relevo.operators.features import FEATURE_SET_A, LEXICAL_FEATURES, with_pair_tokens
 from relevo.operators.pairs import parse_relevance, unlabelled_rows
 from relevo.operators.skew import salted_left_join
@@ -168,11 +175,10 @@ def preview_pairs(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """
     src = inputs(spark, base_dir)
     first_ids = src.kept_pairs(labelled=True).orderBy("id").limit(n)
-    products = F.broadcast(first_ids.select("product_uid").distinct())
-    rows = enrich(
+    rows = enrich_with_sides(
         first_ids,
-        src.descriptions.join(products, "product_uid", "left_semi"),
-        src.attributes.join(products, "product_uid", "left_semi"),
+        restrict_to_products(descriptions_side(src.descriptions), first_ids),
+        restrict_to_products(brands_side(src.attributes), first_ids),
         splits={},
     )
     return rows.orderBy("id", "brand", "description").limit(n).select(

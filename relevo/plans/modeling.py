@@ -62,12 +62,17 @@ def fit_field_embeddings(src: SearchInputs, seed: int = 42) -> dict[str, Word2Ve
 
 def pair_feature_rows(src: SearchInputs, embeddings: Word2VecModel | dict[str, Word2VecModel],
                       labelled: bool | None = None, pairs: DataFrame | None = None,
-                      splits: dict | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+                      splits: dict | None = None, keep: tuple[str, ...] = (),
+                      sides: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Enriched kept pairs (or the given `pairs`) with all eight features and the parsed `label`.
 
-    `embeddings` is one shared model or a model per token column.
+    `embeddings` is one shared model or a model per token column; `sides`
+    are prepared catalogue tables (see `SearchInputs.enriched`).
     """
-    base = src.lexical_rows(labelled) if pairs is None else src.lexical_rows_of(pairs, splits=splits)
+    if pairs is None:
+        base = src.lexical_rows(labelled)
+    else:
+        base = src.lexical_rows_of(pairs, splits=splits, sides=sides)
 
     def model_for(field: str) -> Word2VecModel:
         return embeddings[field] if isinstance(embeddings, dict) else embeddings

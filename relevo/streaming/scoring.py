@@ -6,10 +6,12 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Word2VecModel
 from pyspark.sql import DataFrame, SparkSession
 
+from relevo.operators.enrich import brands_side, descriptions_side, restrict_to_products
 from relevo.operators.model import predict
 from relevo.operators.skew import hot_key_splits
 from relevo.plans.common import inputs
 from relevo.plans.modeling import pair_feature_rows
+from relevo.session import materialize
 from relevo.streaming.pairs import dedupe_pairs_stream, latest_attempts, read_batches
 
 
@@ -18,14 +20,20 @@ def score_pairs_stream(spark: SparkSession, base_dir: str, source_dir: str, outp
                        copy_delay_hours: float = 6.0) -> None:
     """Scores the first copy of every pair landing under `source_dir` with fixed models.
 
-    The catalogue tables under `base_dir` are joined as static tables; each
-    micro-batch is enriched, embedded and scored exactly like the batch job.
+    The catalogue under `base_dir` is tokenized once when the stream starts
+    and written to the checkpoint folder; each micro-batch cuts it to its own
+    products (a broadcast semi-join on the batch's product keys, behind a
+    size check) and is then enriched, embedded and scored exactly like the
+    batch job.
     """
     src = inputs(spark, base_dir)
+    descriptions = materialize(descriptions_side(src.descriptions, text=False, tokens=True), "stream_descriptions")
+    brands = materialize(brands_side(src.attributes, text=False, tokens=True), "stream_brands")
 
     def score(first: DataFrame) -> DataFrame:
         splits = hot_key_splits(first, "product_uid")
-        features = pair_feature_rows(src, embeddings, pairs=first, splits=splits, keep=("logged_at",))
+        sides = (restrict_to_products(descriptions, first), restrict_to_products(brands, first))
+        features = pair_feature_rows(src, embeddings, pairs=first, splits=splits, keep=("logged_at",), sides=sides)
         return predict(model, features).select("id", "prediction", "logged_at")
 
     dedupe_pairs_stream(spark, source_dir, output_dir, checkpoint_dir, copy_delay_hours, transform=score)
