@@ -79,13 +79,6 @@ def concat_attributes(attributes: DataFrame, name_contains: Sequence[str] = ("br
     return grouped.select(key, F.array_join(repeated, " ").alias("brand_text"), "n_values")
 
 
-def description_texts(descriptions: DataFrame, missing: str = MISSING_TEXT) -> DataFrame:
-    """Description rows with a usable key; a null or missing-value text becomes `missing`."""
-    return descriptions.where(F.col("product_uid").isNotNull()).select(
-        "product_uid", fill_missing_text(F.col("product_description"), missing).alias("description")
-    )
-
-
 def description_tokens(descriptions: DataFrame, text_col: str = "product_description") -> DataFrame:
     """Tokens of each description row with English stop words removed, and their count."""
     tokens = remove_stop_words(tokenize(F.col(text_col)))

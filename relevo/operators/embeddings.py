@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.ml.feature import Word2Vec, Word2VecModel
@@ -19,15 +18,6 @@ VECTOR_SIZE = 10
 MAX_BROADCAST_WORDS = 2_000_000
 
 
-def sentences(df: DataFrame, token_cols: Sequence[str], out: str = "sentence") -> DataFrame:
-    """One row per (input row, token column): the training sentences for word vectors."""
-    parts = [df.select(F.col(c).alias(out)) for c in token_cols]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
-
-
 # Sentences per training partition when the partition count is chosen automatically.
 SENTENCES_PER_PARTITION = 1_000_000
 

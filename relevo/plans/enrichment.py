@@ -6,7 +6,6 @@ and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from relevo.operators.enrich import (
     restrict_to_products,
 )
 from relevo.operators.features import FEATURE_SET_A, LEXICAL_FEATURES, with_pair_tokens
+from relevo.operators.model import assemble_features
 from relevo.operators.pairs import parse_relevance, unlabelled_rows
 from relevo.operators.skew import salted_left_join
 from relevo.plans.common import inputs, numeric_label
@@ -230,8 +230,7 @@ def feature_label_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
 def assemble_feature_set_a(spark: SparkSession, base_dir: str) -> DataFrame:
     """The lexical features packed in model order, with the parsed label of labelled rows."""
     rows = inputs(spark, base_dir).lexical_rows()
-    assembler = VectorAssembler(inputCols=list(FEATURE_SET_A), outputCol="feature_vector")
-    packed = assembler.transform(rows)
+    packed = assemble_features(rows, FEATURE_SET_A, "feature_vector")
     return packed.select(
         "id",
         "labelled",
