@@ -53,6 +53,20 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(f"{table_dir.rstrip('/')}/version={version}/attempt={attempt}")
 
 
+def _write_version(df: DataFrame, table_dir: str, version: int) -> int:
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(f"{table_dir.rstrip('/')}/version={version}/attempt={attempt}")
+    return version
+
+
+def create_table(spark: SparkSession, table_dir: str, rows: DataFrame, key: str = "id",
+                 order: str = "logged_at") -> int:
+    """Creates a keyed table (version 1) from `rows`, keeping the latest row of each key.
+
+    `table_dir` must not hold a table yet."""
+    return _write_version(latest_per_key(rows, key, order), table_dir, 1)
+
+
 def merge_into(spark: SparkSession, table_dir: str, updates: DataFrame, key: str = "id",
                order: str = "logged_at") -> int:
     """Merges `updates` into the table: new keys are inserted, existing keys take an update
@@ -62,7 +76,4 @@ def merge_into(spark: SparkSession, table_dir: str, updates: DataFrame, key: str
     incoming = updates.withColumn("_src", F.lit(1))
     combined = incoming if current is None else current.withColumn("_src", F.lit(0)).unionByName(incoming)
     merged = latest_per_key(combined, key, order, prefer="_src").drop("_src")
-    version = (current_version(spark, table_dir) or 0) + 1
-    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    merged.write.parquet(f"{table_dir.rstrip('/')}/version={version}/attempt={attempt}")
-    return version
+    return _write_version(merged, table_dir, (current_version(spark, table_dir) or 0) + 1)

@@ -48,3 +48,23 @@ def test_earliest_copy_wins(spark):
     df = spark.createDataFrame(rows, "id long, logged_at string").withColumn("logged_at", F.to_timestamp("logged_at"))
     kept = {r.id: str(r.logged_at) for r in earliest_copies(df).collect()}
     assert kept == {7: "2026-01-01 00:00:00", 8: "2026-01-03 00:00:00"}
+
+
+def test_upsert_inserts_new_keys_updates_only_later_rows_and_is_idempotent(spark, tmp_folder):
+    from datetime import datetime
+
+    from relevo.operators.upsert import create_table, merge_into, read_current
+
+    def rows(spec):
+        return spark.createDataFrame([(i, s, datetime(2026, 1, d)) for i, s, d in spec],
+                                     "id long, score double, logged_at timestamp")
+
+    table = f"{tmp_folder}/scores"
+    # Made-up scores: id 1 has two copies in the first batch; id 2 gets an older update.
+    create_table(spark, table, rows([(1, 1.0, 1), (1, 2.0, 3), (2, 5.0, 5)]))
+    update = rows([(2, 9.0, 4), (3, 7.0, 6), (1, 4.0, 9)])
+    merge_into(spark, table, update)
+    once = sorted(map(tuple, read_current(spark, table).collect()))
+    merge_into(spark, table, update)
+    assert sorted(map(tuple, read_current(spark, table).collect())) == once
+    assert [(i, s) for i, s, _ in once] == [(1, 4.0), (2, 5.0), (3, 7.0)]
