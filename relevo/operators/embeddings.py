@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relevo.operators.skew import hot_key_splits, salted_left_join
+from relevo.operators.skew import MIN_ROWS_PER_PART, hot_key_splits, salted_left_join
 
 VECTOR_SIZE = 10
 # Above this many words the fitted vectors are joined to the tokens with a
@@ -69,7 +69,8 @@ def _embed_broadcast(df: DataFrame, model: Word2VecModel, col: str, out: str) ->
     return embedded.withColumn(out, vector_to_array(tmp)).drop(tmp)
 
 
-def _embed_shuffle(df: DataFrame, model: Word2VecModel, col: str, out: str) -> DataFrame:
+def _embed_shuffle(df: DataFrame, model: Word2VecModel, col: str, out: str,
+                   min_rows_per_part: int = MIN_ROWS_PER_PART) -> DataFrame:
     """Means of word vectors computed once per distinct sentence, joined back by sentence.
 
     Popular sentences (a brand shared by many products, say) are salted on
@@ -81,14 +82,14 @@ def _embed_shuffle(df: DataFrame, model: Word2VecModel, col: str, out: str) -> D
     distinct = keyed.select(key, F.col(col).alias("_tokens")).dropDuplicates([key])
     words = distinct.select(key, F.size("_tokens").alias("_n"), F.explode("_tokens").alias("word"))
     vectors = word_vectors(model)
-    word_splits = hot_key_splits(words, "word")
+    word_splits = hot_key_splits(words, "word", min_rows_per_part=min_rows_per_part)
     joined = salted_left_join(words, vectors, "word", word_splits, (key,))
     sums = joined.groupBy(key).agg(
         F.first("_n").alias("_n"),
         *[F.sum(F.coalesce(F.col("vector")[i], F.lit(0.0))).alias(f"_d{i}") for i in range(size)],
     )
     means = sums.select(key, F.array(*[F.col(f"_d{i}") / F.col("_n") for i in range(size)]).alias(out))
-    splits = hot_key_splits(keyed, key)
+    splits = hot_key_splits(keyed, key, min_rows_per_part=min_rows_per_part)
     zeros = F.array(*[F.lit(0.0) for _ in range(size)])
     result = salted_left_join(keyed, means, key, splits, tuple(df.columns))
     return result.withColumn(out, F.coalesce(F.col(out), zeros)).drop(key, "_salt")

@@ -60,6 +60,19 @@ def test_shuffle_path_equals_broadcast_path_on_pairs(spark, fitted):
     assert all(np.allclose(small[k], large[k], rtol=1e-9, atol=1e-12) for k in small)
 
 
+def test_shuffle_path_with_salted_popular_sentences(spark, fitted):
+    src, model = fitted
+    # Brand tokens repeat across many pairs ('empty', 'nan', popular brands), so with a threshold of
+    # one row per part the popular sentences and words are salted.
+    rows = src.enriched(src.kept_pairs(), descriptions=False, text=False, tokens=True).select(
+        "id", "logged_at", "brand_tokens"
+    )
+    plain = sorted((r.id, tuple(r.v)) for r in _embed_broadcast(rows, model, "brand_tokens", "v").collect())
+    salted = sorted((r.id, tuple(r.v)) for r in _embed_shuffle(rows, model, "brand_tokens", "v", 1).collect())
+    assert [i for i, _ in plain] == [i for i, _ in salted]
+    assert all(np.allclose(a, b, rtol=1e-9, atol=1e-12) for (_, a), (_, b) in zip(plain, salted))
+
+
 def test_pair_features_are_finite_and_bounded(spark, fitted, base):
     src, model = fitted
     feats = modeling.pair_feature_rows(src, model).collect()
