@@ -55,3 +55,18 @@ def test_apply_schema_by_position_and_cast_key(spark):
     assert [r.product_uid for r in keys] == [100001, None, None]
     filled = fill_missing(spark.createDataFrame([(None,), ("acme",)], "brand string")).collect()
     assert [r.brand for r in filled] == ["empty", "acme"]
+
+
+def test_command_line_features_and_ingest(spark, data_dir, tmp_folder):
+    from relevo.cli import main
+
+    assert main(["features", "--tables", f"{data_dir}/sf0.001", "--out", f"{tmp_folder}/features"]) == 0
+    written = spark.read.parquet(f"{tmp_folder}/features")
+    assert written.columns == ["id", "labelled", "title_match", "brand_match", "description_match", "query_length"]
+    assert written.count() > 0
+    sample = f"{tmp_folder}/attributes.csv"
+    with open(sample, "wb") as f:
+        f.write(SAMPLE.encode("iso-8859-1"))
+    assert main(["ingest", "--source", f"product_attributes={sample}", "--out", f"{tmp_folder}/typed"]) == 0
+    rows = spark.read.parquet(f"{tmp_folder}/typed/product_attributes").count()
+    assert rows == 3
