@@ -21,6 +21,7 @@ from relevo.operators.features import ALL_FEATURES, FEATURE_SETS, vector_feature
 from relevo.operators.model import cross_validate, predict, rmse, train_forest
 from relevo.operators.pairs import holdout_side
 from relevo.plans.common import SearchInputs, inputs
+from relevo.plans.pairs import utc_day
 from relevo.session import materialize, scratch_path
 from relevo.sources.csv import read_predictions, write_predictions
 
@@ -155,6 +156,30 @@ def train_and_score(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_predictions(spark, run.predictions_path)
 
 
+def prediction_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC search day of the unlabelled pairs: how the predictions are spread.
+
+    Columns: day, scored_rows, mean_prediction, std_prediction, share_above_2_5,
+    and the training labels' mean and standard deviation for comparison. A day
+    whose predictions drift from the training distribution points at changed
+    searches or catalogue text. Rows without a search time form the null day.
+    """
+    src = inputs(spark, base_dir)
+    _, model, features = fit_models(src)
+    labels = labelled_training_rows(features)
+    label_mean = labels.select(F.avg("label")).scalar()
+    label_std = labels.select(F.stddev_pop("label")).scalar()
+    scored = predict(model, features.where(~F.col("labelled"))).select("id", "prediction")
+    days = src.kept_pairs(labelled=False).select("id", utc_day("searched_at").alias("day"))
+    per_day = scored.join(days, "id", "left").groupBy("day").agg(
+        F.count(F.lit(1)).alias("scored_rows"),
+        F.avg("prediction").alias("mean_prediction"),
+        F.stddev_pop("prediction").alias("std_prediction"),
+        (F.count(F.when(F.col("prediction") > 2.5, 1)) / F.count(F.lit(1))).alias("share_above_2_5"),
+    )
+    return per_day.withColumns({"label_mean": label_mean, "label_std": label_std})
+
+
 _GRID_SCHEMA = T.StructType(
     [
         T.StructField("max_depth", T.IntegerType()),

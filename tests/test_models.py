@@ -180,3 +180,11 @@ def test_tuned_and_per_set_forests_beat_the_training_mean(spark, base):
     rows, error = modeling.evaluate_holdout(spark, base)
     assert error < baseline
     assert all(math.isfinite(r.prediction) and 1 <= r.prediction <= 3 for r in rows.collect())
+
+
+def test_prediction_profile_accounts_for_every_scored_row(spark, base):
+    profile = modeling.prediction_profile(spark, base).collect()
+    run_rows = modeling.train_and_score(spark, base).count()
+    assert sum(r.scored_rows for r in profile) == run_rows
+    assert all(1 <= r.mean_prediction <= 3 and 0 <= r.share_above_2_5 <= 1 for r in profile)
+    assert len({(r.label_mean, r.label_std) for r in profile}) == 1
