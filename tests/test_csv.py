@@ -13,7 +13,7 @@ from relevo.sources.tables import ATTRIBUTE_SCHEMA
 SAMPLE = 'product_uid,name,value\n1,"12"" café, x",N/A\n,,\n2,"l1\nl2",None\n3,b,\n'
 
 
-def test_fixture_file(spark, tmp_folder):
+def test_latin1_file_with_quotes_and_line_breaks(spark, tmp_folder):
     path = f"{tmp_folder}/attributes.csv"
     with open(path, "wb") as f:
         f.write(SAMPLE.encode("iso-8859-1"))

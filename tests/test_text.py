@@ -1,4 +1,4 @@
-"""Text functions: fixture edge cases, parity with Spark ML and Python, and properties."""
+"""Text functions: edge cases, parity with Spark ML and Python, and properties."""
 
 from __future__ import annotations
 

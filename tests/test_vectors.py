@@ -1,4 +1,4 @@
-"""Vector measures: fixture cases, NumPy parity and properties."""
+"""Vector measures: edge cases, NumPy parity and properties."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ CASES = [
 ]
 
 
-def test_fixture_cases(spark):
+def test_edge_cases(spark):
     df = spark.createDataFrame([(a, b) for a, b, _, _ in CASES], "a array<double>, b array<double>")
     got = df.select(cosine_similarity("a", "b").alias("c"), euclidean_distance("a", "b").alias("d")).collect()
     for (_, _, cos, dist), row in zip(CASES, got):
