@@ -59,8 +59,14 @@ def word_vectors(model: Word2VecModel) -> DataFrame:
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
+_VOCABULARY_SIZES: dict[str, int] = {}
+
+
 def vocabulary_size(model: Word2VecModel) -> int:
-    return model.getVectors().count()
+    """Number of words of a fitted model, counted once per model."""
+    if model.uid not in _VOCABULARY_SIZES:
+        _VOCABULARY_SIZES[model.uid] = model.getVectors().count()
+    return _VOCABULARY_SIZES[model.uid]
 
 
 def _embed_broadcast(df: DataFrame, model: Word2VecModel, col: str, out: str) -> DataFrame:
