@@ -102,18 +102,27 @@ def enrich_with_sides(pairs: DataFrame, descriptions: DataFrame | None, brands:
     return out.drop(SALT)
 
 
-def restrict_to_products(side: DataFrame, pairs: DataFrame, max_keys: int = 1_000_000) -> DataFrame:
-    """The rows of a catalogue side whose product appears in `pairs`.
+def product_keys(pairs: DataFrame, max_keys: int = 1_000_000) -> DataFrame | None:
+    """The distinct products of `pairs` when there are at most `max_keys` of them (counted), else None."""
+    products = pairs.select("product_uid").where(F.col("product_uid").isNotNull()).distinct()
+    return products if products.count() <= max_keys else None
+
 
-    When the pairs name at most `max_keys` products (counted first), their
-    keys are broadcast and the side is cut map-side by a semi-join, so a
-    small set of pairs does not shuffle the whole catalogue; beyond that the
-    side is returned whole and the join shuffles as usual.
+def restrict_to_products(side: DataFrame, pairs: DataFrame | None = None, max_keys: int = 1_000_000,
+                         keys: DataFrame | None = None) -> DataFrame:
+    """The rows of a catalogue side whose product appears in `pairs` (or in `keys`).
+
+    When the pairs name at most `max_keys` products, their keys are broadcast
+    and the side is cut map-side by a semi-join, so a small set of pairs does
+    not shuffle the whole catalogue; beyond that the side is returned whole
+    and the join shuffles as usual. Pass `keys` from `product_keys` to cut
+    several sides with one count.
     """
-    products = pairs.select("product_uid").where(F.col("product_uid").isNotNull()).distinct()
-    if products.count() > max_keys:
+    if keys is None:
+        keys = product_keys(pairs, max_keys) if pairs is not None else None
+    if keys is None:
         return side
-    return side.join(F.broadcast(products), "product_uid", "left_semi")
+    return side.join(F.broadcast(keys), "product_uid", "left_semi")
 
 
 def enrich(pairs: DataFrame, descriptions: DataFrame | None, attributes: DataFrame | None,

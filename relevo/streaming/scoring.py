@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Word2VecModel
 from pyspark.sql import DataFrame, SparkSession
 
-from relevo.operators.enrich import brands_side, descriptions_side, restrict_to_products
+from relevo.operators.enrich import brands_side, descriptions_side, product_keys, restrict_to_products
 from relevo.operators.model import predict
 from relevo.operators.skew import hot_key_splits
 from relevo.plans.common import inputs
@@ -32,7 +32,8 @@ def score_pairs_stream(spark: SparkSession, base_dir: str, source_dir: str, outp
 
     def score(first: DataFrame) -> DataFrame:
         splits = hot_key_splits(first, "product_uid")
-        sides = (restrict_to_products(descriptions, first), restrict_to_products(brands, first))
+        keys = product_keys(first)
+        sides = (restrict_to_products(descriptions, keys=keys), restrict_to_products(brands, keys=keys))
         features = pair_feature_rows(src, embeddings, pairs=first, splits=splits, keep=("logged_at",), sides=sides)
         return predict(model, features).select("id", "prediction", "logged_at")
 
