@@ -68,3 +68,15 @@ def test_upsert_inserts_new_keys_updates_only_later_rows_and_is_idempotent(spark
     merge_into(spark, table, update)
     assert sorted(map(tuple, read_current(spark, table).collect())) == once
     assert [(i, s) for i, s, _ in once] == [(1, 4.0), (2, 5.0), (3, 7.0)]
+
+
+def test_restrict_to_products_cuts_small_key_sets_and_passes_large_ones(spark):
+    from relevo.operators.enrich import product_keys, restrict_to_products
+
+    side = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (None, "d")], "product_uid long, v string")
+    pairs = spark.createDataFrame([(10, 1), (11, 1), (12, 3), (13, None)], "id long, product_uid long")
+    cut = sorted(r.v for r in restrict_to_products(side, pairs).collect())
+    assert cut == ["a", "c"]
+    assert product_keys(pairs, max_keys=1) is None
+    whole = sorted(r.v for r in restrict_to_products(side, pairs, max_keys=1).collect())
+    assert whole == ["a", "b", "c", "d"]
