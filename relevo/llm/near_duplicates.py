@@ -158,7 +158,7 @@ def comparison_groups(bands: DataFrame, clusters: DataFrame) -> DataFrame:
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n"))
     large = sizes.where(F.col("n") > LARGEST_GROUP)
     whole = clusters.join(large, "cluster", "left_anti").select("doc_id", "cluster", F.lit(0).cast("long").alias("part"))
-    members = bands.join(clusters, "doc_id").join(large, "cluster")
+    members = clusters.join(large, "cluster").join(bands, "doc_id")
     common = members.groupBy("cluster", "band").agg(F.count("*").alias("sharing"))
     members = materialize(members.join(common, ["cluster", "band"]), "large-clusters")
     typical = members.groupBy("cluster", "doc_id").agg(F.sum("sharing").alias("weight"))
@@ -200,7 +200,8 @@ def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80
         linked = pd.DataFrame({"a": rows["doc_id"], "b": rows["doc_id"].to_numpy()[groups]})
         return linked[linked["a"] != linked["b"]]
 
-    compared = texts.where(F.length("text") > 0).join(groups, "doc_id")
+    # One plan at every size: documents and groups meet by a shuffle, never by a broadcast.
+    compared = texts.where(F.length("text") > 0).join(groups.hint("merge"), "doc_id")
     links = compared.groupBy("cluster", "part").applyInPandas(compare, "a long, b long")
     components = connected_components(links)
     named = equal.join(components, equal["first_id"] == components["node"], "left").select(
