@@ -116,6 +116,28 @@ def find_secrets(documents: DataFrame, text: str = "text", odds: float = 1e9) ->
     return rows.mapInArrow(scan, f"{others}, secrets array<struct<kind:string,start:long,end:long>>")
 
 
+def redact(documents: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
+    """Replaces every secret in the texts by a mark; overlapping ones by a single mark. Null texts stay null."""
+
+    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for value, spans in zip(batch.column("text").to_pylist(), batch.column("secrets").to_pylist()):
+                parts, at = [], 0
+                for span in spans:
+                    if span["start"] >= at:
+                        parts += [value[at : span["start"]], mark]
+                    at = max(at, span["end"])
+                texts.append("".join([*parts, value[at:]]) if spans else value)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(texts, pa.string())], names=names)
+
+    others = [c for c in documents.columns if c not in (text, "secrets")]
+    found = find_secrets(documents, text).select(*others, F.col(text).alias("text"), "secrets")
+    names = [*others, text]
+    schema = ", ".join(f"`{name}` {documents.schema[name].dataType.simpleString()}" for name in names)
+    return found.mapInArrow(replace, schema)
+
+
 def spans_text(spans: F.Column) -> F.Column:
     """kind:start:end of each span, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
