@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from relevo.functions.keys import whole_number
 from relevo.functions.text import MISSING_TEXT, fill_missing_text, is_missing_text, remove_stop_words, tokenize
 
 BRAND_ATTRIBUTE = "MFG Brand Name"
@@ -18,21 +19,8 @@ def drop_blank_rows(df: DataFrame) -> DataFrame:
 
 
 def cast_key(df: DataFrame, col: str = "product_uid") -> DataFrame:
-    """Turns a float- or text-typed key (100001.0, '100001.0') back into a 64-bit integer.
-
-    A key that is not a whole number becomes null and then never joins.
-    """
-    c = F.col(col)
-    text = c.cast("string")
-    exact = F.when(text.rlike(r"^[+-]?\d+$"), text.try_cast("bigint"))
-    as_double = c.try_cast("double")
-    whole = F.when(as_double == F.floor(as_double), as_double.try_cast("bigint"))
-    return df.withColumn(col, F.coalesce(exact, whole))
-
-
-def fill_missing(df: DataFrame, col: str = "brand", value: str = "empty") -> DataFrame:
-    """Replaces nulls left by a left join with a marker text."""
-    return df.withColumn(col, F.coalesce(F.col(col), F.lit(value)))
+    """Turns a float- or text-typed key (100001.0, '100001.0') back into a 64-bit integer."""
+    return df.withColumn(col, whole_number(col))
 
 
 def normalize_values(attributes: DataFrame, col: str = "value", missing: str = MISSING_TEXT) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 
 from pyspark import StorageLevel
 from pyspark.ml.feature import Word2Vec, Word2VecModel
@@ -18,27 +17,21 @@ VECTOR_SIZE = 10
 MAX_BROADCAST_WORDS = 2_000_000
 
 
-# Sentences per training partition when the partition count is chosen automatically.
-SENTENCES_PER_PARTITION = 1_000_000
-
 
 def fit_embeddings(corpus: DataFrame, input_col: str = "sentence", size: int = VECTOR_SIZE,
-                   min_count: int = 0, window: int = 5, seed: int = 42, num_partitions: int | None = None,
+                   min_count: int = 0, window: int = 5, seed: int = 42, num_partitions: int = 1,
                    max_iter: int = 1) -> Word2VecModel:
     """Trains skip-gram word vectors; every word is kept with the default `min_count` of 0.
 
     The vocabulary and the vectors live on the driver (words x size doubles);
-    large corpora need a higher `min_count`. Without `num_partitions`, up to
-    a million sentences train in one partition (exactly repeatable), larger
-    corpora in one partition per million sentences, at most one per core.
+    large corpora need a higher `min_count`. The vectors depend on
+    `num_partitions`, which is therefore a setting and never follows from the
+    corpus or the machine; raise it to train a large corpus in parallel.
     """
     # Word2Vec reads its input twice (vocabulary, then sentences), so the
     # sentences are kept for the fit; lost blocks are recomputed from lineage.
     sentences_df = corpus.select(input_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if num_partitions is None:
-            cores = corpus.sparkSession.sparkContext.defaultParallelism
-            num_partitions = max(1, min(cores, math.ceil(sentences_df.count() / SENTENCES_PER_PARTITION)))
         w2v = Word2Vec(
             vectorSize=size,
             minCount=min_count,

@@ -24,6 +24,9 @@ def assemble_features(df: DataFrame, cols: Sequence[str], out: str = FEATURES) -
     return VectorAssembler(inputCols=list(cols), outputCol=out).transform(df.drop(out))
 
 
+TRAINING_PARTITIONS = 8
+
+
 def forest(label: str = "label", num_trees: int = 200, max_depth: int = 10, seed: int = 0,
            features: str = FEATURES) -> RandomForestRegressor:
     """The relevance forest: variance impurity, 32 bins, bootstrap, seeded.
@@ -54,18 +57,17 @@ def build_pipeline(feature_cols: Sequence[str] | None, **forest_params) -> tuple
     return Pipeline(stages=[assembler, rf]), assembler, rf
 
 
-def spread_for_training(df: DataFrame, key: str = "id") -> DataFrame:
-    """Hash-partitions a small training table over all cores.
+def spread_for_training(df: DataFrame, key: str = "id", partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+    """Deals training rows to a fixed number of partitions by key and orders them there.
 
-    Tree learners run one task per partition and level; a table that AQE
-    packed into fewer partitions than there are cores would leave cores idle.
-    Hashing by key keeps the assignment of rows to partitions deterministic.
-    Larger tables already have enough partitions and pass unchanged.
+    Tree learners draw their samples per partition and in row order, so the
+    same rows give the same forest on any machine and from any input layout.
+    Raise `partitions` for training tables of many gigabytes.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if key in df.columns and df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
+    if key not in df.columns:
+        return df
+    order = [c for c, kind in df.dtypes if kind in ("bigint", "int", "double", "string", "boolean") and c != key]
+    return df.repartition(partitions, key).sortWithinPartitions(key, *order)
 
 
 def train_forest(df: DataFrame, feature_cols: Sequence[str], label: str = "label", num_trees: int = 200,

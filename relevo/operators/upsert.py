@@ -9,7 +9,6 @@ Nothing is deleted: a failed write is superseded by the next attempt.
 
 from __future__ import annotations
 
-import re
 import time
 import uuid
 
@@ -17,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"/version=(\d+)/attempt=([^/]+)/")
+_COMMIT = "version int, attempt string"
 
 
 def latest_per_key(df: DataFrame, key: str = "id", order: str = "logged_at", prefer: str | None = None) -> DataFrame:
@@ -31,13 +30,13 @@ def latest_per_key(df: DataFrame, key: str = "id", order: str = "logged_at", pre
 
 
 def _latest(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:
-    """The newest (version, attempt) of a table, from the file listing alone (no job)."""
+    """The newest committed (version, attempt); versions without a commit record were never finished."""
     try:
-        files = spark.read.parquet(table_dir).inputFiles()
+        commits = spark.read.schema(_COMMIT).parquet(f"{table_dir.rstrip('/')}/commits")
     except AnalysisException:
         return None
-    found = [(int(m.group(1)), m.group(2)) for f in files if (m := _VERSION.search(f))]
-    return max(found) if found else None
+    newest = commits.agg(F.max(F.struct("version", "attempt"))).first()[0]
+    return None if newest is None else (newest["version"], newest["attempt"])
 
 
 def current_version(spark: SparkSession, table_dir: str) -> int | None:
@@ -56,6 +55,9 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
 def _write_version(df: DataFrame, table_dir: str, version: int) -> int:
     attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     df.write.parquet(f"{table_dir.rstrip('/')}/version={version}/attempt={attempt}")
+    # Only now do readers see the version.
+    record = df.sparkSession.range(1).select(F.lit(version).alias("version"), F.lit(attempt).alias("attempt"))
+    record.write.mode("append").parquet(f"{table_dir.rstrip('/')}/commits")
     return version
 
 

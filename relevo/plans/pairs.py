@@ -9,7 +9,6 @@ from relevo.functions.text import normalize_phrase, query_length, token_match_sc
 from relevo.operators.features import with_pair_tokens
 from relevo.operators.pairs import earliest_copies, holdout_side, labelled_rows, parse_relevance
 from relevo.operators.skew import hot_key_splits, salted_left_join
-from relevo.operators.sketches import frequent_items
 from relevo.plans.common import inputs
 from relevo.session import scratch_path
 
@@ -195,10 +194,11 @@ def unseen_query_words(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_products_by_searches(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
     """The `n` products named by the most distinct ids, with share and first title."""
-    kept = inputs(spark, base_dir).kept_pairs().where(F.col("product_uid").isNotNull())
-    total = kept.select(F.count(F.lit(1))).scalar()
-    per_product = kept.groupBy("product_uid").agg(
-        F.count(F.lit(1)).alias("pairs"),
+    # An id that names two products counts for both.
+    rows = inputs(spark, base_dir).all_rows()
+    total = rows.select(F.count_distinct("id")).scalar()
+    per_product = rows.where(F.col("product_uid").isNotNull()).groupBy("product_uid").agg(
+        F.count_distinct("id").alias("pairs"),
         F.min_by("product_title", "id").alias("product_title"),
     )
     top = per_product.orderBy(F.desc("pairs"), F.asc("product_uid")).limit(n)
@@ -275,9 +275,14 @@ def approx_query_length_quantiles(spark: SparkSession, base_dir: str, accuracy:
     return rows.agg(q.alias("q")).select(*[F.col("q")[i].cast("int").alias(c) for i, c in enumerate(("q25", "q50", "q75", "q99"))])
 
 
+# Products that the frequency estimate tracks; the error of a count is a small multiple of rows / TOP_TRACKED.
+TOP_TRACKED = 20_000
+
+
 def approx_top_products(spark: SparkSession, base_dir: str, min_share: float = 0.01) -> DataFrame:
     """Products that may carry `min_share` of all pair rows, by bounded-memory counting."""
     rows = inputs(spark, base_dir).all_rows().select("product_uid")
-    return frequent_items(rows, "product_uid", min_share).select(
-        "product_uid", F.col("est_count").alias("est_pairs")
-    )
+    total = rows.select(F.count(F.lit(1))).scalar()
+    top = rows.agg(F.explode(F.call_function("approx_top_k", F.col("product_uid"), F.lit(TOP_TRACKED // 10), F.lit(TOP_TRACKED))).alias("top"))
+    found = top.select(F.col("top.item").alias("product_uid"), F.col("top.count").alias("est_pairs"))
+    return found.where(F.col("product_uid").isNotNull() & (F.col("est_pairs") >= min_share * total))

@@ -112,13 +112,13 @@ SELECT (SELECT count(*) FROM flagged) AS test_tokens,
         WHERE NOT EXISTS (SELECT 1 FROM flagged f WHERE f.id = r.id AND NOT f.unseen)) AS pairs_all_unseen
 """
 
-TOP_PRODUCTS_BY_SEARCHES = with_ctes(ALL_ROWS, KEPT) + """
+TOP_PRODUCTS_BY_SEARCHES = with_ctes(ALL_ROWS) + """
 , per_product AS (
-    SELECT product_uid, count(*) AS pairs, arg_min(product_title, id) AS product_title
-    FROM kept WHERE product_uid IS NOT NULL GROUP BY product_uid
+    SELECT product_uid, count(DISTINCT id) AS pairs, arg_min(product_title, id) AS product_title
+    FROM all_rows WHERE product_uid IS NOT NULL GROUP BY product_uid
 )
 SELECT (row_number() OVER (ORDER BY pairs DESC, product_uid))::INTEGER AS rank, product_uid, product_title,
-       pairs, pairs / (SELECT count(*) FROM kept WHERE product_uid IS NOT NULL) AS share
+       pairs, pairs / (SELECT count(DISTINCT id) FROM all_rows) AS share
 FROM per_product ORDER BY pairs DESC, product_uid LIMIT 20
 """
 

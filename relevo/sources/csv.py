@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from relevo.functions.keys import whole_number
 from relevo.functions.text import MISSING_VALUE_TEXTS
 
 # ISO 8601 with microseconds and the zone offset, so timestamps survive a round trip.
@@ -50,7 +53,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str
         c = F.col(name)
         return F.when(c.isin(missing), F.lit(None)).otherwise(c) if missing else c
 
-    return raw.select(*[clean(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    present = raw.select(*[clean(f.name).alias(f.name) for f in schema.fields])
+    # Integer columns may be written as decimals, which blank lines in an export cause.
+    whole = (T.LongType, T.IntegerType)
+    return present.select(
+        *[(whole_number(f.name) if isinstance(f.dataType, whole) else F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields]
+    )
 
 
 def write_csv(df: DataFrame, path: str, encoding: str = "ISO-8859-1", single_file: bool = False) -> None:
@@ -79,9 +87,18 @@ def write_csv(df: DataFrame, path: str, encoding: str = "ISO-8859-1", single_fil
 
 
 def write_predictions(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Writes `id,prediction` as CSV with a header to a new folder."""
-    write_csv(df.select("id", "prediction"), path, encoding="UTF-8", single_file=single_file)
+    """Publishes `id,prediction` rows under `path` in place of the last ones.
+
+    Each call writes CSV files to a new run=<time> folder and then a record in
+    `published`. Readers follow the newest record, so they see either the old
+    or the new predictions in full, and nothing is deleted.
+    """
+    run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    write_csv(df.select("id", "prediction"), f"{path}/run={run}", encoding="UTF-8", single_file=single_file)
+    df.sparkSession.range(1).select(F.lit(run).alias("run")).write.mode("append").parquet(f"{path}/published")
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("header", True).schema(PREDICTION_SCHEMA).csv(path)
+    """The predictions published last under `path`."""
+    run = spark.read.schema("run string").parquet(f"{path}/published").agg(F.max("run")).first()[0]
+    return spark.read.option("header", True).schema(PREDICTION_SCHEMA).csv(f"{path}/run={run}")

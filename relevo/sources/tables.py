@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from relevo.functions.keys import whole_number
+
 TRAIN_PAIRS = "train_pairs"
 TEST_PAIRS = "test_pairs"
 DESCRIPTIONS = "product_descriptions"
@@ -88,8 +90,7 @@ def load_search_tables(spark: SparkSession, base_dir: str) -> SearchTables:
 def apply_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Imposes names and types on a table by column position, in one projection of casts.
 
-    Casts that cannot be made give null (a float-like key such as '100001.0'
-    is read through double first).
+    Casts that cannot be made give null; integers may be written as decimals ('100001.0').
     """
     if len(df.columns) != len(schema.fields):
         raise ValueError(f"table has {len(df.columns)} columns, schema {len(schema.fields)}")
@@ -98,7 +99,7 @@ def apply_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     for f in schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, (T.LongType, T.IntegerType)):
-            cols.append(F.coalesce(c.try_cast(f.dataType), c.try_cast("double").try_cast(f.dataType)).alias(f.name))
+            cols.append(whole_number(f.name).try_cast(f.dataType).alias(f.name))
         else:
             cols.append(c.try_cast(f.dataType).alias(f.name))
     return renamed.select(*cols)

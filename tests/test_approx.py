@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from relevo.functions.text import normalize_phrase, query_length
-from relevo.operators.sketches import frequent_items, misra_gries_counts
 from relevo.plans import pairs
 from relevo.plans.common import inputs
 
@@ -48,13 +47,3 @@ def test_heavy_products_found_and_estimated(spark, data_dir, folder):
     assert {k for k, c in exact.items() if k is not None and c >= 0.01 * total} <= set(got)
     assert all(exact[k] >= 0.005 * total for k in got)
     assert all(abs(got[k] - exact[k]) <= 0.001 * total for k in got)
-
-
-def test_misra_gries_with_one_key_holding_a_third(spark):
-    # Made-up key column: key 7 holds a third of the rows, the rest are spread thinly.
-    n = 30_000
-    df = spark.range(n).select(F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") + 100).alias("k")).repartition(6)
-    counts = {r.k: r.est_count for r in misra_gries_counts(df, "k", k=99).collect()}
-    assert n / 3 - n / 100 <= counts[7] <= n / 3
-    heavy = {r.k for r in frequent_items(df, "k", min_share=0.2, k=99).collect()}
-    assert heavy == {7}

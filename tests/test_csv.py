@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import pytest
-from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relevo.operators.catalog import drop_blank_rows, normalize_values
@@ -34,16 +33,15 @@ def test_round_trip_keeps_text_exactly(spark, tmp_folder):
     assert [r.t for r in back] == texts
 
 
-def test_prediction_sink(spark, tmp_folder):
+def test_predictions_replace_the_last_ones(spark, tmp_folder):
     df = spark.createDataFrame([(1, 2.123456789012345), (2, 1.0)], "id long, prediction double")
+    write_predictions(df.withColumn("prediction", F.lit(3.0)), f"{tmp_folder}/p")
     write_predictions(df, f"{tmp_folder}/p")
-    with pytest.raises(AnalysisException):
-        write_predictions(df, f"{tmp_folder}/p")
     assert sorted(map(tuple, read_predictions(spark, f"{tmp_folder}/p").collect())) == [(1, 2.123456789012345), (2, 1.0)]
 
 
 def test_apply_schema_by_position_and_cast_key(spark):
-    from relevo.operators.catalog import cast_key, fill_missing
+    from relevo.operators.catalog import cast_key
     from relevo.sources.tables import apply_schema
 
     raw = spark.createDataFrame([("100001.0", "x", "2"), ("7", None, "bad"), (None, "z", None)], "a string, b string, c string")
@@ -53,8 +51,13 @@ def test_apply_schema_by_position_and_cast_key(spark):
     assert [tuple(r) for r in typed] == [(100001, "x", 2), (7, None, None), (None, "z", None)]
     keys = cast_key(spark.createDataFrame([(100001.0,), (2.5,), (None,)], "product_uid double")).collect()
     assert [r.product_uid for r in keys] == [100001, None, None]
-    filled = fill_missing(spark.createDataFrame([(None,), ("acme",)], "brand string")).collect()
-    assert [r.brand for r in filled] == ["empty", "acme"]
+
+
+def test_csv_keys_written_as_decimals(spark, tmp_folder):
+    with open(f"{tmp_folder}/decimal.csv", "w") as f:
+        f.write("product_uid,n\n100001.0,1\n2.5,2\n7,3\n")
+    schema = T.StructType([T.StructField("product_uid", T.LongType()), T.StructField("n", T.IntegerType())])
+    assert [tuple(r) for r in read_csv(spark, f"{tmp_folder}/decimal.csv", schema).collect()] == [(100001, 1), (None, 2), (7, 3)]
 
 
 def test_command_line_features_and_ingest(spark, data_dir, tmp_folder):
