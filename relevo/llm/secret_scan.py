@@ -75,9 +75,11 @@ def evidence_table(counts: pd.DataFrame) -> np.ndarray:
     for name in ("secret", "ordinary"):
         table = np.zeros(N_CLASSES**2)
         table[counts["pair"]] = counts[name]
-        # Random strings draw on their whole alphabet, so unseen pairs are likelier there.
-        table = table.reshape(N_CLASSES, N_CLASSES) + (1.0 if name == "secret" else 0.1)
-        tables.append(np.log(table / table.sum(axis=1, keepdims=True)))
+        table = table.reshape(N_CLASSES, N_CLASSES)
+        shares = (table + 1 / N_CLASSES) / (table.sum(axis=1, keepdims=True) + 1)
+        # Random strings draw on their whole alphabet, so pairs that neither sample has are likelier there.
+        even = 0.1 if name == "secret" else 0.02
+        tables.append(np.log((1 - even) * shares + even / N_CLASSES))
     return tables[0] - tables[1]
 
 
