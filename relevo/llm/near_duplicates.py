@@ -34,7 +34,7 @@ BINS = BANDS * BAND_SIZE
 LARGEST_GROUP = 4000
 HUBS = 64
 
-word_hashes = Memo(xxhash.xxh3_64_intdigest)
+word_hashes = Memo(xxhash.xxh3_64_intdigest, limit=200_000)
 
 
 def mix(values: np.ndarray, seed: int) -> np.ndarray:

@@ -164,7 +164,7 @@ def load_encoder(path: str) -> Memo:
     """Token ids of a word as little-endian 32-bit bytes; one memory per Python worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
-    return Memo(lambda word: array("I", tokenizer.encode(word, add_special_tokens=False).ids).tobytes())
+    return Memo(lambda word: array("I", tokenizer.encode(word, add_special_tokens=False).ids).tobytes(), limit=400_000)
 
 
 def cut_documents(

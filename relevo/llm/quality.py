@@ -22,7 +22,7 @@ from relevo.llm.memo import Memo
 
 FEATURES = 1 << 18
 
-feature_of = Memo(lambda token: xxhash.xxh32_intdigest(token) % FEATURES)
+feature_of = Memo(lambda token: xxhash.xxh32_intdigest(token) % FEATURES, limit=200_000)
 
 UPPER, SPACE = (np.array([chr(b) in chars for b in range(256)]) for chars in ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", " \t\r\n"))
 SYMBOL = np.array([33 <= b < 127 and not chr(b).isalnum() and chr(b) not in ".,;:'\"()?-" for b in range(256)])
