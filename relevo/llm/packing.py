@@ -13,12 +13,15 @@ from __future__ import annotations
 
 import os
 import random
+import re
+import unicodedata
 import zlib
 from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import cache
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,7 +30,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from relevo.llm.memo import Memo
-from relevo.llm.token_counts import worker_file
+from relevo.llm.token_counts import byte_letters, worker_file
 from relevo.session import materialize
 
 Packing = list[list[int]]
@@ -35,6 +38,9 @@ Packing = list[list[int]]
 SHARD_PIECES = 4096
 WELL_FILLED = 0.97
 
+# The split rule of lower-case vocabularies with word ends: short forms, letters, single digits, other signs.
+PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_²³¹¼½¾]+|[\d²³¹¼½¾]|(?:[^\w\s]|_)+")
+
 
 def best_fit(packing: Packing, pieces: list[int], lengths: list[int], capacity: int) -> Packing:
     """Puts each piece, longest first, into the sequence it fills best, or into a new one."""
@@ -111,9 +117,10 @@ def pack_shards(pieces: DataFrame, capacity: int, islands: int, epochs: int) ->
         first = arrivals[0]
         elites = [groups_of(part["bin"]) for part in arrivals if part["bin"].iloc[0] >= 0]
         packing = evolve(first["length"].tolist(), capacity, elites, seed=shard * 1000 + island)
+        bins = np.empty(len(first), np.int32)
         for number, group in enumerate(packing):
-            first.loc[group, "bin"] = number
-        return first.assign(island=island)[schema.names]
+            bins[group] = number
+        return first.assign(island=island, bin=bins)[schema.names]
 
     def elite(rows: pd.DataFrame) -> pd.DataFrame:
         counts = rows.groupby("island")["bin"].max()
@@ -159,12 +166,48 @@ def pack(pieces: DataFrame, capacity: int, islands: int = 2, epochs: int = 2, sh
     return placed.withColumn("offset", offset).drop("piece_key")
 
 
+class TextEncoder:
+    """Token ids of a text as little-endian 32-bit bytes.
+
+    Texts are normalized and split here, and only parts not met before go to the
+    vocabulary's merge rules: the library's own way through these steps costs
+    several times the merging.
+    """
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(path)
+        self.merge = self.tokenizer.model.tokenize
+        self.letters = dict(enumerate(byte_letters()))
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # Special tokens, and characters whose case and class depend on the version of Unicode.
+        self.unusual = re.compile("|".join([r"[^\x00-\x1b\x20-\u052f\u2000-\u2027]", *special]))
+        self.parts = Memo(self.encode_part, limit=400_000)
+        self.words = Memo(self.encode_usual, limit=400_000)
+
+    def encode_part(self, part: str) -> bytes:
+        tokens = self.merge(part.encode().decode("latin-1").translate(self.letters))
+        return array("I", [token.id for token in tokens]).tobytes()
+
+    def encode_usual(self, word: str) -> bytes:
+        # The vocabulary lower-cases letter by letter, so a capital sigma never becomes a final one.
+        plain = unicodedata.normalize("NFC", word).replace("\u03a3", "\u03c3").lower()
+        return b"".join([self.parts[part] for part in PIECES.findall(plain)])
+
+    def encode_any(self, word: str) -> bytes:
+        if self.unusual.search(word):
+            return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        return self.words[word]
+
+    def encode(self, text: str) -> bytes:
+        usual = not self.unusual.search(text)
+        return b"".join(map(self.words.__getitem__ if usual else self.encode_any, text.split(" ")))
+
+
 @cache
-def load_encoder(path: str) -> Memo:
-    """Token ids of a word as little-endian 32-bit bytes; one memory per Python worker."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(path)
-    return Memo(lambda word: array("I", tokenizer.encode(word, add_special_tokens=False).ids).tobytes(), limit=400_000)
+def load_encoder(path: str) -> TextEncoder:
+    """One encoder per Python worker, kept between tasks."""
+    return TextEncoder(path)
 
 
 def cut_documents(
@@ -172,17 +215,17 @@ def cut_documents(
 ) -> DataFrame:
     """Tokenizes texts and cuts those above the capacity into pieces: key, piece, start, length, ids_crc32.
 
-    The vocabulary must drop white space, so that words can be encoded one by
-    one. Every text ends with `end_id`; a null or empty text is only that token.
+    The vocabulary must be a lower-case one with word ends that drops white
+    space, so that words can be encoded one by one. Every text ends with `end_id`; a null or empty text is only that token.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = load_encoder(worker_file(vocabulary))
+        encoder = load_encoder(worker_file(vocabulary))
         end = array("I", [end_id]).tobytes()
         for batch in batches:
             rows = []
             for name, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = b"".join(map(words.__getitem__, (value.as_py() or "").split(" "))) + end
+                ids = encoder.encode(value.as_py() or "") + end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start : start + 4 * capacity]
                     rows.append((name, piece, start // 4, len(part) // 4, zlib.crc32(part)))

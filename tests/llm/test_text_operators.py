@@ -40,6 +40,18 @@ def test_token_counts_equal_the_library(spark, odd, data_dir):
     assert token_counts.count_tokens(odd.limit(0), path).count() == 0
 
 
+def test_packing_encodes_like_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, encoder = Tokenizer.from_file(path), packing.load_encoder(path)
+    # Made-up texts with short forms, odd white space, case rules, signs of several scripts and special tokens.
+    texts = [
+        "", " ", "  a  b ", "The cat's THEY'LL 'S don't.\nNext_line 12345 ½²", "ΑΣΟΣ Σ İI e\u0301 Å", "\x1c\x1f\x85\u200b\xa0x",
+        "漢字 한글 😀👍 Привет", "a<|endoftext|>b <|startoftext|> <|EndOfText|>",
+    ]
+    for text in texts:
+        assert encoder.encode(text) == array("I", library.encode(text, add_special_tokens=False).ids).tobytes(), text
+
+
 def test_packing_places_every_token_once(spark, odd):
     path = vocabulary("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
