@@ -42,6 +42,12 @@ def _parser() -> argparse.ArgumentParser:
         job = jobs.add_parser(name, help=text)
         job.add_argument("--tables", required=True, help="folder holding the four input tables")
         job.add_argument("--out", required=True, help="output folder (must not exist)")
+        if name != "features":
+            job.add_argument("--save-model", metavar="DIR", help="new folder for the fitted models")
+        if name == "score":
+            job.add_argument("--model", metavar="DIR", help="score with the models saved there instead of training")
+        if name == "tune":
+            job.add_argument("--parallelism", type=int, default=4, help="candidates fitted at the same time")
     return parser
 
 
@@ -53,12 +59,19 @@ def main(argv: list[str] | None = None) -> int:
         sources = dict(item.split("=", 1) for item in args.source)
         report = [row.asDict() for row in ingest_inputs(spark, sources, args.out).collect()]
         print(json.dumps(report))
+    elif args.job == "score" and args.model:
+        scored = modeling.score_with_models(spark, args.tables, args.model, args.out)
+        print(json.dumps({"predictions": args.out, "scored_rows": scored.count()}))
     elif args.job == "score":
         run = modeling.score_pairs(spark, args.tables, output_dir=args.out)
+        if args.save_model:
+            modeling.save_models(run.embeddings, run.model, args.save_model)
         print(json.dumps({"predictions": run.predictions_path, "scored_rows": run.scored_rows}))
     elif args.job == "tune":
-        _, error = modeling.evaluate_holdout(spark, args.tables, output_dir=args.out)
-        print(json.dumps({"holdout": args.out, "rmse": error}))
+        tuned = modeling.evaluate_holdout(spark, args.tables, output_dir=args.out, parallelism=args.parallelism)
+        if args.save_model:
+            modeling.save_models(tuned.embeddings, tuned.model, args.save_model)
+        print(json.dumps({"holdout": args.out, "rmse": tuned.rmse}))
     elif args.job == "features":
         enrichment.lexical_features(spark, args.tables).write.parquet(args.out)
         print(json.dumps({"features": args.out}))

@@ -83,20 +83,22 @@ def query_length(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(_col(text), F.lit(_WORD_RUN)), F.lit(0)).cast("int")
 
 
-def tokenize(text: Column | str) -> Column:
+def tokenize(text: Column | str, drop_empty: bool = False) -> Column:
     """Lower-cases and splits at every single ASCII white-space character.
 
     Leading and interior empty tokens stay, trailing ones go, exactly like
     Spark ML's Tokenizer. Null or white-space-only text gives [], while the
-    empty string gives [''].
+    empty string gives ['']. An empty token matches every other token;
+    `drop_empty` leaves such tokens out.
     """
     t = _col(text)
     stripped = F.regexp_replace(F.lower(t), _TRAILING_ASCII_SPACE, "")
-    return (
+    tokens = (
         F.when(t.isNull(), empty_tokens())
         .when((stripped == "") & (t != ""), empty_tokens())
         .otherwise(F.split(stripped, _ASCII_SPACE))
     )
+    return F.filter(tokens, lambda token: token != "") if drop_empty else tokens
 
 
 def remove_stop_words(tokens: Column | str, words: tuple[str, ...] | list[str] | None = None) -> Column:
@@ -135,4 +137,4 @@ def token_match_score(a: Column | str, b: Column | str, ignore_case: bool = True
 
 def normalize_phrase(text: Column | str) -> Column:
     """A phrase as its non-empty tokens joined by one space."""
-    return F.array_join(F.filter(tokenize(text), lambda t: t != ""), " ")
+    return F.array_join(tokenize(text, drop_empty=True), " ")

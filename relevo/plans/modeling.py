@@ -104,12 +104,9 @@ def average_word_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     src = inputs(spark, base_dir)
     model = fit_pair_embeddings(src)
     rows = src.enriched(src.kept_pairs(), descriptions=False, text=False, tokens=True)
-    fields = [
-        rows.select("id", F.lit("search_term").alias("field"), tokenize("search_term").alias("tokens")),
-        rows.select("id", F.lit("product_title").alias("field"), tokenize("product_title").alias("tokens")),
-        rows.select("id", F.lit("brand").alias("field"), F.col("brand_tokens").alias("tokens")),
-    ]
-    stacked = fields[0].unionByName(fields[1]).unionByName(fields[2])
+    tokens = {"search_term": tokenize("search_term"), "product_title": tokenize("product_title"), "brand": F.col("brand_tokens")}
+    fields = [F.struct(F.lit(name).alias("field"), value.alias("tokens")) for name, value in tokens.items()]
+    stacked = rows.select("id", F.inline(F.array(*fields)))
     return embed_tokens(stacked, model, "tokens", "vector").select("id", "field", "vector")
 
 
@@ -191,6 +188,16 @@ _GRID_SCHEMA = T.StructType(
 )
 
 
+@dataclass
+class TunedRun:
+    """The hold-out rows with their predictions, the error on them, and the models that made them."""
+
+    rows: DataFrame
+    rmse: float
+    embeddings: Word2VecModel
+    model: PipelineModel
+
+
 def _search(src: SearchInputs, parallelism: int = 4):
     embeddings = fit_pair_embeddings(src)
     features = feature_table(src, embeddings, labelled=True)
@@ -198,7 +205,7 @@ def _search(src: SearchInputs, parallelism: int = 4):
     train = labelled.where(F.col("side") == "train")
     holdout = labelled.where(F.col("side") == "holdout")
     sets = {"A": FEATURE_SETS["A"], "B": FEATURE_SETS["B"]}
-    return cross_validate(train, feature_sets=sets, parallelism=parallelism), train, holdout
+    return cross_validate(train, feature_sets=sets, parallelism=parallelism), embeddings, holdout
 
 
 def grid_search_cv(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -211,9 +218,9 @@ def grid_search_cv(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, _GRID_SCHEMA)
 
 
-def evaluate_holdout(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> tuple[DataFrame, float]:
+def evaluate_holdout(spark: SparkSession, base_dir: str, output_dir: str | None = None, parallelism: int = 4) -> TunedRun:
     """Predicts the 30% hold-out with the refit best candidate; writes predictions and the RMSE."""
-    result, _, holdout = _search(inputs(spark, base_dir))
+    result, embeddings, holdout = _search(inputs(spark, base_dir), parallelism)
     scored = result.model.transform(holdout.drop("features")).select(
         "id", F.col("label").alias("relevance"), "prediction", "query_length"
     )
@@ -223,18 +230,18 @@ def evaluate_holdout(spark: SparkSession, base_dir: str, output_dir: str | None
     write_predictions(rows, f"{out}/csv")
     error = rows.agg(rmse(rows, "relevance").alias("rmse"))
     error.write.json(f"{out}/rmse")
-    return rows, error.first()["rmse"]
+    return TunedRun(rows, error.first()["rmse"], embeddings, result.model.bestModel)
 
 
 def holdout_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hold-out rows with their grade and the tuned model's prediction."""
-    rows, _ = evaluate_holdout(spark, base_dir)
+    rows = evaluate_holdout(spark, base_dir).rows
     return rows.select("id", "relevance", "prediction")
 
 
 def holdout_error_by_query_length(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hold-out RMSE of the tuned model per query word count."""
-    rows, _ = evaluate_holdout(spark, base_dir)
+    rows = evaluate_holdout(spark, base_dir).rows
     return rows.groupBy("query_length").agg(
         F.count(F.lit(1)).alias("rows"),
         rmse(rows, "relevance").alias("rmse"),

@@ -12,12 +12,12 @@ from relevo.operators.skew import hot_key_splits
 from relevo.plans.common import inputs
 from relevo.plans.modeling import pair_feature_rows
 from relevo.session import materialize
-from relevo.streaming.pairs import dedupe_pairs_stream, latest_attempts, read_batches
+from relevo.streaming.pairs import dedupe_pairs_stream, first_deliveries, read_batches
 
 
 def score_pairs_stream(spark: SparkSession, base_dir: str, source_dir: str, output_dir: str,
                        checkpoint_dir: str, embeddings: Word2VecModel, model: PipelineModel,
-                       copy_delay_hours: float = 6.0) -> None:
+                       copy_delay_hours: float = 6.0, max_files_per_trigger: int = 1) -> None:
     """Scores the first copy of every pair landing under `source_dir` with fixed models.
 
     The catalogue under `base_dir` is tokenized once when the stream starts
@@ -37,7 +37,8 @@ def score_pairs_stream(spark: SparkSession, base_dir: str, source_dir: str, outp
         features = pair_feature_rows(src, embeddings, pairs=first, splits=splits, keep=("logged_at",), sides=sides)
         return predict(model, features).select("id", "prediction", "logged_at")
 
-    dedupe_pairs_stream(spark, source_dir, output_dir, checkpoint_dir, copy_delay_hours, transform=score)
+    dedupe_pairs_stream(spark, source_dir, output_dir, checkpoint_dir, copy_delay_hours, transform=score,
+                        max_files_per_trigger=max_files_per_trigger)
 
 
 def stream_predictions(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -45,4 +46,4 @@ def stream_predictions(spark: SparkSession, output_dir: str) -> DataFrame:
     written = read_batches(spark, output_dir)
     if written is None:
         return spark.createDataFrame([], "id bigint, prediction double")
-    return latest_attempts(written).select("id", "prediction")
+    return first_deliveries(written).select("id", "prediction")

@@ -6,15 +6,17 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from relevo.functions.text import tokenize
 from relevo.operators.embeddings import _embed_broadcast, _embed_shuffle, embed_tokens
 from relevo.operators.features import ALL_FEATURES
-from relevo.operators.model import rmse_value
+from relevo.operators.model import predict, rmse_value
 from relevo.operators.pairs import holdout_side
 from relevo.plans import modeling
 from relevo.plans.common import inputs
+from relevo.session import scratch_path
 
 
 @pytest.fixture(scope="module")
@@ -177,9 +179,14 @@ def test_tuned_and_per_set_forests_beat_the_training_mean(spark, base):
     assert [r.feature_set for r in comparison] == ["A", "B", "all"]
     assert all(r.holdout_rmse < baseline for r in comparison)
     assert {(r.n_train, r.n_holdout) for r in comparison} == {(feats.count() - holdout.count(), holdout.count())}
-    rows, error = modeling.evaluate_holdout(spark, base)
-    assert error < baseline
-    assert all(math.isfinite(r.prediction) and 1 <= r.prediction <= 3 for r in rows.collect())
+    tuned = modeling.evaluate_holdout(spark, base)
+    assert tuned.rmse < baseline
+    assert all(math.isfinite(r.prediction) and 1 <= r.prediction <= 3 for r in tuned.rows.collect())
+    folder = scratch_path(spark, "tuned-models")
+    modeling.save_models(tuned.embeddings, tuned.model, folder)
+    loaded = PipelineModel.load(f"{folder}/forest")
+    results = [{r.id: r.prediction for r in predict(model, holdout).collect()} for model in (tuned.model, loaded)]
+    assert results[0] == results[1]
 
 
 def test_prediction_profile_accounts_for_every_scored_row(spark, base):

@@ -62,6 +62,12 @@ def test_match_score_cases(spark):
     assert got == [s for _, _, s in MATCH_CASES]
 
 
+def test_tokenize_can_leave_out_empty_tokens(spark):
+    df = spark.createDataFrame([(1, " a  b "), (2, ""), (3, None)], "id int, t string")
+    got = {r.id: r.tokens for r in df.select("id", tokenize("t", drop_empty=True).alias("tokens")).collect()}
+    assert got == {1: ["a", "b"], 2: [], 3: []}
+
+
 def test_tokenizer_parity_on_real_phrases(spark, data_dir):
     pairs = spark.read.parquet(f"{data_dir}/sf0.01/test_pairs.parquet").where(F.col("search_term").isNotNull())
     titles = pairs.select(F.col("product_title").alias("t"))
