@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relevo.llm.components import connected_components
@@ -147,41 +147,65 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return groups
 
 
-def comparison_groups(bands: DataFrame, clusters: DataFrame) -> DataFrame:
-    """(doc_id, cluster, part): which documents are compared with each other.
+def comparison_groups(members: DataFrame, largest: int) -> DataFrame:
+    """(doc_id, cluster, part): which documents of large clusters are compared first.
 
-    A cluster of up to LARGEST_GROUP documents is one part. A larger one is cut
-    several times, each time along another band, so that similar documents
-    tend to stay together; every part also gets the cluster's HUBS most typical
-    documents, through which copies of one original meet.
+    `members` has a row (doc_id, cluster, n, number, band) for each band of a
+    document. A cluster is cut several times, each time along another band, so
+    that similar documents tend to stay together; every part also gets the
+    cluster's HUBS most typical documents, through which copies of one original
+    meet.
     """
-    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n"))
-    large = sizes.where(F.col("n") > LARGEST_GROUP)
-    whole = clusters.join(large, "cluster", "left_anti").select("doc_id", "cluster", F.lit(0).cast("long").alias("part"))
-    members = clusters.join(large, "cluster").join(bands, "doc_id")
     common = members.groupBy("cluster", "band").agg(F.count("*").alias("sharing"))
     members = materialize(members.join(common, ["cluster", "band"]), "large-clusters")
     typical = members.groupBy("cluster", "doc_id").agg(F.sum("sharing").alias("weight"))
     rank = F.row_number().over(Window.partitionBy("cluster").orderBy(F.desc("weight"), "doc_id"))
     hubs = typical.withColumn("rank", rank).where(F.col("rank") <= HUBS).select("cluster", F.col("doc_id").alias("hub"))
     # A band shared by too many documents is spread by document.
-    spread = F.ceil(F.col("sharing") / (LARGEST_GROUP // 2))
-    slot = F.when(F.col("sharing") > LARGEST_GROUP // 2, F.xxhash64("band", F.pmod(F.xxhash64("doc_id"), spread)))
-    slots = F.ceil(2 * F.col("n") / LARGEST_GROUP)
+    spread = F.ceil(F.col("sharing") / (largest // 2))
+    slot = F.when(F.col("sharing") > largest // 2, F.xxhash64("band", F.pmod(F.xxhash64("doc_id"), spread)))
+    slots = F.ceil(2 * F.col("n") / largest)
     slot = F.coalesce(slot, F.pmod(F.xxhash64("band"), slots))
     parts = members.where(F.col("number") < 8).select("doc_id", "cluster", F.xxhash64("number", slot).alias("part"))
     with_hubs = parts.select("cluster", "part").distinct().join(hubs, "cluster").select(F.col("hub").alias("doc_id"), "cluster", "part")
-    return whole.unionByName(parts).unionByName(with_hubs).distinct()
+    return parts.unionByName(with_hubs).distinct()
+
 
+def remaining_groups(members: DataFrame, components: DataFrame, largest: int) -> DataFrame:
+    """(doc_id, cluster, part): comparisons still due between documents that agree in a band but are not connected.
+
+    In each such band all documents outside its most frequent component meet all
+    documents of the band, block by block. Bands within one component need
+    nothing more, so this stays small when most copies are connected already.
+    """
+    named = members.join(components, members["doc_id"] == components["node"], "left").select(
+        "doc_id", "band", F.coalesce("component", "doc_id").alias("component")
+    )
+    sizes = named.groupBy("band", "component").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n")).where("n > main.n")
+    blocks, other_blocks = (F.ceil(4 * n / largest) for n in (F.col("n"), F.col("n") - F.col("main.n")))
+    placed = named.join(mixed.withColumn("blocks", blocks).withColumn("other_blocks", other_blocks), "band")
 
-def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
+    def dealt(own: str, across: str) -> tuple[Column, Column]:
+        return F.pmod(F.xxhash64("doc_id"), own).alias(own), F.explode(F.sequence(F.lit(0), F.col(across) - 1)).alias(across)
+
+    everyone = placed.select("doc_id", "band", *dealt("blocks", "other_blocks"))
+    others = placed.where("component != main.component").select("doc_id", "band", *dealt("other_blocks", "blocks"))
+    part = F.xxhash64("blocks", "other_blocks").alias("part")
+    return everyone.unionByName(others).select("doc_id", F.col("band").alias("cluster"), part).distinct()
+
+
+def group_near_duplicates(
+    documents: DataFrame, size: int = 5, percent: int = 80, text: str = "text", largest: int = LARGEST_GROUP
+) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of `documents`.
 
     Documents are linked when `percent` of their shingles of `size` words are
     common; component_id is the smallest doc_id reachable over links and kept
     marks that document. Null and empty texts are linked with nothing. Rows that
     repeat a doc_id count as versions of one document. Other columns are left
-    out; join them by doc_id. An empty table gives an empty result.
+    out; join them by doc_id. An empty table gives an empty result. Clusters of
+    over `largest` different texts are compared in parts, without losing links.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))
     described = materialize(describe(texts, size), "sketches")
@@ -193,17 +217,28 @@ def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80
     least = bands.groupBy("band").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).where("n > 1")
     candidates = bands.join(least, "band").select(F.col("doc_id").alias("a"), F.col("least").alias("b"))
     clusters = connected_components(candidates).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
-    groups = comparison_groups(bands, materialize(clusters, "clusters"))
+    clusters = materialize(clusters, "clusters")
+    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n"))
+    large = materialize(sizes.where(F.col("n") > largest), "large-cluster-sizes")
+    whole = clusters.join(large, "cluster", "left_anti").select("doc_id", "cluster", F.lit(0).cast("long").alias("part"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         groups = linked_groups([shingle_set(value, size) for value in rows["text"]], percent)
         linked = pd.DataFrame({"a": rows["doc_id"], "b": rows["doc_id"].to_numpy()[groups]})
         return linked[linked["a"] != linked["b"]]
 
-    # One plan at every size: documents and groups meet by a shuffle, never by a broadcast.
-    compared = texts.where(F.length("text") > 0).join(groups.hint("merge"), "doc_id")
-    links = compared.groupBy("cluster", "part").applyInPandas(compare, "a long, b long")
-    components = connected_components(links)
+    def links_within(groups: DataFrame) -> DataFrame:
+        # One plan at every size: documents and groups meet by a shuffle, never by a broadcast.
+        compared = texts.where(F.length("text") > 0).join(groups.hint("merge"), "doc_id")
+        return compared.groupBy("cluster", "part").applyInPandas(compare, "a long, b long")
+
+    if large.isEmpty():
+        components = connected_components(links_within(whole))
+    else:
+        members = materialize(clusters.join(large, "cluster").join(bands, "doc_id"), "large-cluster-bands")
+        links = materialize(links_within(whole.unionByName(comparison_groups(members, largest))), "links")
+        more = links_within(remaining_groups(members, connected_components(links), largest))
+        components = connected_components(links.unionByName(more))
     named = equal.join(components, equal["first_id"] == components["node"], "left").select(
         "set_hash", F.coalesce("component", "first_id").alias("component_id")
     )

@@ -130,7 +130,7 @@ def test_personal_data_positions(spark):
 
 @pytest.mark.parametrize("largest", [4000, 8])
 def test_near_duplicates_equal_all_pairs(spark, odd, largest, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "LARGEST_GROUP", largest)
+    monkeypatch.setattr(near_duplicates, "HUBS", 1)
     dice = random.Random(5)
     texts = list(ODD)
     for _ in range(12):
@@ -140,6 +140,9 @@ def test_near_duplicates_equal_all_pairs(spark, odd, largest, monkeypatch):
             for _ in range(dice.randrange(4)):
                 copy[dice.randrange(120)] = f"e{dice.randrange(10**6)}"
             texts.append(" ".join(copy))
+    # A long chain: each text is similar to its neighbours only.
+    chain = [f"c{i}" for i in range(600)]
+    texts += [" ".join(chain[at : at + 200]) for at in range(0, 400, 10)]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     sets = [set(near_duplicates.shingle_set(t, 3).tolist()) for t in texts]
     group = list(range(len(texts)))
@@ -148,7 +151,7 @@ def test_near_duplicates_equal_all_pairs(spark, odd, largest, monkeypatch):
             if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
-    found = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(rows, 3, 85).collect()}
+    found = {r.doc_id: r.component_id for r in near_duplicates.group_near_duplicates(rows, 3, 85, largest=largest).collect()}
     assert found == dict(enumerate(group))
     assert near_duplicates.group_near_duplicates(rows.limit(0)).count() == 0
 
