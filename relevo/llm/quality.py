@@ -20,19 +20,32 @@ from pyspark.sql import functions as F
 from relevo.llm.decontamination import words_of
 from relevo.llm.memo import Memo
 
-FEATURES = 1 << 18
+FEATURES = 1 << 20
 
-feature_of = Memo(lambda token: xxhash.xxh32_intdigest(token) % FEATURES, limit=200_000)
+# Beginnings of words, in bytes, are features too: they carry over to inflections and compounds not met in training.
+BEGINNINGS = (4, 5, 6)
+
+
+def feature_of(token: bytes) -> int:
+    return xxhash.xxh32_intdigest(token) % FEATURES
+
+
+def features_of_word(word: bytes) -> bytes:
+    beginnings = [b"\x00" + word[:size] for size in BEGINNINGS if len(word) >= size]
+    return np.array([*map(feature_of, [word, *beginnings])], np.int32).tobytes()
+
+
+word_features = Memo(features_of_word, limit=200_000)
 
 UPPER, SPACE = (np.array([chr(b) in chars for b in range(256)]) for chars in ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", " \t\r\n"))
 SYMBOL = np.array([33 <= b < 127 and not chr(b).isalnum() and chr(b) not in ".,;:'\"()?-" for b in range(256)])
 
 
 def features_of(text: str | None) -> np.ndarray:
-    """Numbers of a text's distinct features: its words, and levels of its symbols, capitals and variety."""
+    """Numbers of a text's distinct features: its words, their beginnings, and levels of its symbols, capitals and variety."""
     raw = (text or "").encode()
     if not raw:
-        return np.array([feature_of[b"\x00empty"]], np.int32)
+        return np.array([feature_of(b"\x00 empty")], np.int32)
     words = words_of(text)
     distinct = set(words)
     counts = np.bincount(np.frombuffer(raw, np.uint8), minlength=256)
@@ -42,29 +55,33 @@ def features_of(text: str | None) -> np.ndarray:
         "capitals": counts[UPPER].sum() / visible,
         "variety": len(distinct) / max(1, len(words)) ** 0.8,
     }
-    found = {feature_of[word] for word in distinct}
+    found = []
     for name, value in levels.items():
         # Halving steps; a text has every level up to its own, so neighbouring levels share weights.
         top = 12 + max(-12, min(6, int(np.floor(np.log2(value))))) if value > 0 else -1
-        found.update(feature_of[f"\x00{name} {level}".encode()] for level in range(top + 1))
-    return np.fromiter(found, np.int32, len(found))
+        found.extend(feature_of(f"\x00 {name} {level}".encode()) for level in range(top + 1))
+    words_found = np.frombuffer(b"".join(map(word_features.__getitem__, distinct)), np.int32)
+    return np.unique(np.concatenate([words_found, np.array(found, np.int32)]))
 
 
 class GradeModel:
     """Shared weights and ordered thresholds, fitted by gradient steps on the likelihood of the grades."""
 
-    def __init__(self, rows: list[np.ndarray], grades: np.ndarray, n_grades: int, rounds: int = 400, sure: float = 5.0):
+    def __init__(self, rows: list[np.ndarray], grades: np.ndarray, n_grades: int, rounds: int = 400, sure: float = 6.0):
         self.weights = np.zeros(FEATURES)
         self.thresholds = np.arange(n_grades - 1, dtype=float)
         if not rows:
             return
         at = np.concatenate(rows)
         owner = np.repeat(np.arange(len(rows)), [len(row) for row in rows])
-        # Most words say nothing about quality, and together they would outweigh those that do. Only features
-        # whose documents have a mean grade far from the average, by its standard error, get a weight.
+        # Most words say nothing about quality, and together they would outweigh those that do. Only features get a
+        # weight whose documents lie above some threshold far more or less often than all do, by the standard error.
         counts = np.bincount(at, minlength=FEATURES)
-        means = np.bincount(at, grades[owner], minlength=FEATURES) / np.maximum(counts, 1)
-        telling = np.abs(means - grades.mean()) * np.sqrt(counts) >= sure * max(grades.std(), 1e-9)
+        telling = np.zeros(FEATURES, bool)
+        for cut in range(1, n_grades):
+            above = (grades >= cut).astype(float)
+            shares = np.bincount(at, above[owner], minlength=FEATURES) / np.maximum(counts, 1)
+            telling |= np.abs(shares - above.mean()) * np.sqrt(counts) >= sure * max(above.std(), 1e-9)
         used = telling[at]
         numbers, at = np.unique(at[used], return_inverse=True)
         owner = owner[used]
