@@ -68,23 +68,25 @@ class GradeModel:
     """Shared weights and ordered thresholds, fitted by gradient steps on the likelihood of the grades."""
 
     def __init__(self, rows: list[np.ndarray], grades: np.ndarray, n_grades: int, rounds: int = 400, sure: float = 6.0):
-        self.weights = np.zeros(FEATURES)
+        self.weights = np.zeros(FEATURES, np.float32)
         self.thresholds = np.arange(n_grades - 1, dtype=float)
         if not rows:
             return
-        at = np.concatenate(rows)
-        owner = np.repeat(np.arange(len(rows)), [len(row) for row in rows])
         # Most words say nothing about quality, and together they would outweigh those that do. Only features get a
         # weight whose documents lie above some threshold far more or less often than all do, by the standard error.
-        counts = np.bincount(at, minlength=FEATURES)
+        held = np.zeros((n_grades, FEATURES), np.int32)
+        for row, grade in zip(rows, grades):
+            held[grade, row] += 1
+        counts = held.sum(axis=0)
         telling = np.zeros(FEATURES, bool)
         for cut in range(1, n_grades):
-            above = (grades >= cut).astype(float)
-            shares = np.bincount(at, above[owner], minlength=FEATURES) / np.maximum(counts, 1)
-            telling |= np.abs(shares - above.mean()) * np.sqrt(counts) >= sure * max(above.std(), 1e-9)
-        used = telling[at]
-        numbers, at = np.unique(at[used], return_inverse=True)
-        owner = owner[used]
+            overall = (grades >= cut).mean()
+            shares = held[cut:].sum(axis=0) / np.maximum(counts, 1)
+            telling |= np.abs(shares - overall) * np.sqrt(counts) >= sure * max(np.sqrt(overall * (1 - overall)), 1e-9)
+        telling &= counts > 0
+        rows = [row[telling[row]] for row in rows]
+        owner = np.repeat(np.arange(len(rows)), [len(row) for row in rows])
+        numbers, at = np.unique(np.concatenate(rows), return_inverse=True)
         weights, cuts = np.zeros(len(numbers)), self.thresholds
         slopes = np.full(len(numbers), 1e-8), np.full(n_grades - 1, 1e-8)
         for _ in range(rounds):
@@ -131,8 +133,9 @@ def fit_grades(documents: DataFrame, ratings: DataFrame, n_grades: int, rows: in
     # The sample's size is bounded, so it can go to every executor.
     rated = documents.select("doc_id", "text").join(F.broadcast(sample.select("doc_id", "grade")), "doc_id")
     rated = rated.select(F.col("grade").cast("int").alias("grade"), "text")
-    found = rated.mapInArrow(read, "grade int, features array<int>").toPandas()
-    return GradeModel(list(found["features"]), found["grade"].to_numpy(dtype=int), n_grades)
+    found = rated.mapInArrow(read, "grade int, features array<int>").toArrow()
+    # Views of the Arrow table: lists of Python integers would take ten times its memory.
+    return GradeModel([row.values.to_numpy() for row in found["features"]], found["grade"].to_numpy().astype(int), n_grades)
 
 
 def grade_documents(documents: DataFrame, model: GradeModel, least: float = 0.35) -> DataFrame:
