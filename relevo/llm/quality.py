@@ -1,10 +1,10 @@
 """Grades documents with an ordinal regression on hashed text.
 
-Ratings are ordered grades. One weight per hashed text feature gives a document
-its score, and ordered thresholds cut the scores into grades: the chance of a
-grade above j is the logistic function of the score minus threshold j. From
-these come the expected grade and the chance of the best grade, by which
-documents are selected.
+Ratings are ordered grades, which a document climbs step by step: the chance to
+get from grade j past it is a logistic function of weights that the hashed text
+features have at this step. Each step has its own weights, since what makes a
+text poor is not what makes it toxic. The products of these chances give the
+expected grade and the chance of the best grade, by which documents are selected.
 """
 
 from __future__ import annotations
@@ -39,13 +39,16 @@ word_features = Memo(features_of_word, limit=200_000)
 
 UPPER, SPACE = (np.array([chr(b) in chars for b in range(256)]) for chars in ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", " \t\r\n"))
 SYMBOL = np.array([33 <= b < 127 and not chr(b).isalnum() and chr(b) not in ".,;:'\"()?-" for b in range(256)])
+LEVELS = {name: [feature_of(f"\x00 {name} {level}".encode()) for level in range(73)] for name in ("symbols", "capitals", "variety")}
+EMPTY = feature_of(b"\x00 empty")
+MEASURED = [EMPTY, *(number for levels in LEVELS.values() for number in levels)]
 
 
 def features_of(text: str | None) -> np.ndarray:
     """Numbers of a text's distinct features: its words, their beginnings, and levels of its symbols, capitals and variety."""
     raw = (text or "").encode()
     if not raw:
-        return np.array([feature_of(b"\x00 empty")], np.int32)
+        return np.array([EMPTY], np.int32)
     words = words_of(text)
     distinct = set(words)
     counts = np.bincount(np.frombuffer(raw, np.uint8), minlength=256)
@@ -57,62 +60,62 @@ def features_of(text: str | None) -> np.ndarray:
     }
     found = []
     for name, value in levels.items():
-        # Halving steps; a text has every level up to its own, so neighbouring levels share weights.
-        top = 12 + max(-12, min(6, int(np.floor(np.log2(value))))) if value > 0 else -1
-        found.extend(feature_of(f"\x00 {name} {level}".encode()) for level in range(top + 1))
+        # Four steps to each halving; a text has every level up to its own, so neighbouring levels share weights.
+        top = 48 + max(-48, min(24, int(np.floor(4 * np.log2(value))))) if value > 0 else -1
+        found.extend(LEVELS[name][: top + 1])
     words_found = np.frombuffer(b"".join(map(word_features.__getitem__, distinct)), np.int32)
     return np.unique(np.concatenate([words_found, np.array(found, np.int32)]))
 
 
 class GradeModel:
-    """Shared weights and ordered thresholds, fitted by gradient steps on the likelihood of the grades."""
+    """Weights of the features for each step from a grade to the next, fitted by gradient steps on the likelihood of the grades."""
 
-    def __init__(self, rows: list[np.ndarray], grades: np.ndarray, n_grades: int, rounds: int = 400, sure: float = 6.0):
-        self.weights = np.zeros(FEATURES, np.float32)
-        self.thresholds = np.arange(n_grades - 1, dtype=float)
-        if not rows:
-            return
-        # Most words say nothing about quality, and together they would outweigh those that do. Only features get a
-        # weight whose documents lie above some threshold far more or less often than all do, by the standard error.
+    def __init__(self, rows: list[np.ndarray], grades: np.ndarray, n_grades: int, rounds: int = 300, sure: float = 3.0, shrink: float = 0.1):
+        self.weights = np.zeros((n_grades - 1, FEATURES), np.float32)
+        self.base = np.zeros(n_grades - 1)
         held = np.zeros((n_grades, FEATURES), np.int32)
         for row, grade in zip(rows, grades):
             held[grade, row] += 1
-        counts = held.sum(axis=0)
-        telling = np.zeros(FEATURES, bool)
-        for cut in range(1, n_grades):
-            overall = (grades >= cut).mean()
-            shares = held[cut:].sum(axis=0) / np.maximum(counts, 1)
-            telling |= np.abs(shares - overall) * np.sqrt(counts) >= sure * max(np.sqrt(overall * (1 - overall)), 1e-9)
-        telling &= counts > 0
+        for step in range(n_grades - 1):
+            reached = [row for row, grade in zip(rows, grades) if grade >= step]
+            passed = (grades[grades >= step] > step).astype(float)
+            if reached:
+                self.fit_step(step, reached, passed, held[step], held[step:].sum(axis=0), rounds, sure, shrink)
+
+    def fit_step(
+        self, step: int, rows: list[np.ndarray], passed: np.ndarray, failed: np.ndarray, counts: np.ndarray, rounds: int, sure: float, shrink: float
+    ) -> None:
+        """Logistic regression of who gets past a grade; `failed` and `counts` are the documents with each feature."""
+        share = 1 - passed.mean()
+        self.base[step] = np.log((passed.sum() + 0.5) / (len(rows) - passed.sum() + 0.5))
+        if share in (0, 1):
+            return
+        # Most words say nothing about quality, and together they would outweigh those that do. So a feature needs a share
+        # of failures that chance rarely gives, by the likelihood ratio, which also holds for words in very few documents.
+        own = failed / np.maximum(counts, 1)
+        surprise = failed * np.log(np.maximum(own, 1e-12) / share) + (counts - failed) * np.log(np.maximum(1 - own, 1e-12) / (1 - share))
+        # Words only count against a document: long ones have more of the harmless words, which must not make up for the others.
+        free = np.isin(np.arange(FEATURES), MEASURED)
+        telling = (2 * surprise >= sure**2) & ((own > share) | free)
         rows = [row[telling[row]] for row in rows]
         owner = np.repeat(np.arange(len(rows)), [len(row) for row in rows])
         numbers, at = np.unique(np.concatenate(rows), return_inverse=True)
-        weights, cuts = np.zeros(len(numbers)), self.thresholds
-        slopes = np.full(len(numbers), 1e-8), np.full(n_grades - 1, 1e-8)
+        weights, base = np.zeros(len(numbers)), self.base[step : step + 1]
+        slopes = np.full(len(numbers), 1e-8), np.full(1, 1e-8)
         for _ in range(rounds):
-            scores = np.bincount(owner, weights[at], minlength=len(rows))
-            chances = 1 / (1 + np.exp(-np.clip(scores[:, None] - cuts, -30, 30)))
-            # Probability of the own grade: chance above the threshold below it, minus chance above its own.
-            bounds = np.concatenate([np.ones((len(rows), 1)), chances, np.zeros((len(rows), 1))], axis=1)
-            each = np.arange(len(rows))
-            own = np.maximum(bounds[each, grades] - bounds[each, grades + 1], 1e-12)
-            density = chances * (1 - chances)
-            pull = np.where(np.arange(n_grades - 1) == grades[:, None] - 1, density, 0)
-            pull -= np.where(np.arange(n_grades - 1) == grades[:, None], density, 0)
-            pull /= own[:, None]
-            steps = (
-                np.bincount(at, pull.sum(axis=1)[owner], minlength=len(numbers)) / len(rows) - 1e-5 * weights,
-                -pull.mean(axis=0),
-            )
-            for value, slope, step in zip((weights, cuts), slopes, steps):
-                slope += step**2
-                value += 0.6 * step / np.sqrt(slope)
-            cuts.sort()
-        self.weights[numbers] = weights
+            scores = base + np.bincount(owner, weights[at], minlength=len(rows))
+            missed = passed - 1 / (1 + np.exp(-np.clip(scores, -30, 30)))
+            pulls = np.bincount(at, missed[owner], minlength=len(numbers)) - shrink * weights, missed.sum(keepdims=True)
+            for value, slope, pull in zip((weights, base), slopes, pulls):
+                slope += pull**2
+                value += 0.6 * pull / np.sqrt(slope)
+            np.minimum(weights, 0, out=weights, where=~free[numbers])
+        self.weights[step, numbers] = weights
 
     def chances(self, features: np.ndarray) -> np.ndarray:
         """The chance of a grade above 0, above 1, and so on."""
-        return 1 / (1 + np.exp(-np.clip(self.weights[features].sum() - self.thresholds, -30, 30)))
+        scores = self.weights[:, features].sum(axis=1) + self.base
+        return np.cumprod(1 / (1 + np.exp(-np.clip(scores, -30, 30))))
 
 
 def fit_grades(documents: DataFrame, ratings: DataFrame, n_grades: int, rows: int = 10_000) -> GradeModel:

@@ -8,6 +8,7 @@ import re
 import zlib
 from array import array
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -157,8 +158,6 @@ def test_near_duplicates_equal_all_pairs(spark, odd, largest, monkeypatch):
 
 
 def test_sketches_estimate_similarity():
-    import numpy as np
-
     one = np.arange(1000, dtype=np.uint64)
     other = np.arange(200, 1200, dtype=np.uint64)
     same = (near_duplicates.sketch(near_duplicates.mix(one, 1)) == near_duplicates.sketch(near_duplicates.mix(other, 1))).mean()
@@ -166,6 +165,18 @@ def test_sketches_estimate_similarity():
     assert len(near_duplicates.sketch(one[:1])) == near_duplicates.BINS
 
 
+def test_few_ratings_tell_toxic_words():
+    dice = random.Random(7)
+    plain = [f"{a}{b}" for a in ("stone", "river", "cloud", "table", "green") for b in ("", "s", "like", "ward")]
+    # Made-up texts of very different lengths: the toxic ones hold one word that no other has, the poor ones many signs.
+    texts = [dice.choices(plain, k=dice.choice([20, 60, 400])) for _ in range(120)]
+    grades = [{0: 1, 5: 0, 7: 0}.get(number % 12, 2) for number in range(120)]
+    added = [[["%$#@"] * len(words), ["vilest"], []][grade] for words, grade in zip(texts, grades)]
+    rows = [quality.features_of(" ".join(words + more)) for words, more in zip(texts, added)]
+    model = quality.GradeModel(rows[:60], np.array(grades[:60]), 3)
+    assert [model.chances(row)[-1] >= 0.35 for row in rows[60:]] == [grade == 2 for grade in grades[60:]]
+
+
 def test_grades_on_held_out_documents(spark, odd, data_dir):
     base = f"{data_dir}/sf0.1"
     documents = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
@@ -173,7 +184,7 @@ def test_grades_on_held_out_documents(spark, odd, data_dir):
     model = quality.fit_grades(documents, ratings.where("doc_id % 2 = 0"), 3)
     graded = quality.grade_documents(documents, model).join(ratings.where("doc_id % 2 = 1"), "doc_id")
     shares = {r.grade: r.share for r in graded.groupBy("grade").agg(F.avg(F.col("accepted").cast("int")).alias("share")).collect()}
-    assert shares[2] > 0.98 and shares[0] < 0.1
+    assert shares[2] > 0.98 and shares[0] < 0.1 and shares[1] < 0.25
     assert quality.grade_documents(odd, model).count() == len(ODD)
     untrained = quality.fit_grades(documents, ratings.limit(0), 3)
     assert quality.grade_documents(odd.limit(0), untrained).count() == 0
