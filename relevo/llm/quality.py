@@ -73,6 +73,7 @@ class GradeModel:
     def __init__(self, rows: list[np.ndarray], grades: np.ndarray, n_grades: int, rounds: int = 300, sure: float = 3.0, shrink: float = 0.1):
         self.weights = np.zeros((n_grades - 1, FEATURES), np.float32)
         self.base = np.zeros(n_grades - 1)
+        self.trained = len(rows) > 0
         held = np.zeros((n_grades, FEATURES), np.int32)
         for row, grade in zip(rows, grades):
             held[grade, row] += 1
@@ -122,8 +123,8 @@ def fit_grades(documents: DataFrame, ratings: DataFrame, n_grades: int, rows: in
     """Fits the model to rated documents: `ratings` has doc_id and an integer grade from 0 to n_grades - 1.
 
     At most `rows` ratings are used, those with the smallest hash of their
-    doc_id. Null grades are left out. Without ratings every document gets the
-    same chances.
+    doc_id. Null grades are left out. Without ratings of these documents the model
+    is untrained and rejects none.
     """
     sample = ratings.where(F.col("grade").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
 
@@ -145,7 +146,8 @@ def grade_documents(documents: DataFrame, model: GradeModel, least: float = 0.35
     """Adds expected_grade, best_chance and accepted (best_chance >= least) to every document.
 
     A null text counts as empty and is graded like one. Repeated rows are graded
-    each; columns with the three new names are replaced.
+    each; columns with the three new names are replaced. An untrained model has
+    no ground to reject any document: it accepts all, with null grades and chances.
     """
 
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,6 +158,9 @@ def grade_documents(documents: DataFrame, model: GradeModel, least: float = 0.35
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], names=names)
 
     kept = [c for c in documents.columns if c not in ("expected_grade", "best_chance", "accepted")]
+    if not model.trained:
+        unknown = F.lit(None).cast("double")
+        return documents.select(*kept, unknown.alias("expected_grade"), unknown.alias("best_chance"), F.lit(True).alias("accepted"))
     rows = documents.select(*kept, F.col("text").alias("expected_grade"))
     others = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema[:-1])
     graded = rows.mapInArrow(grade, f"{others}expected_grade double, best_chance double")

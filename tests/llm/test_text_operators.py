@@ -186,5 +186,11 @@ def test_grades_on_held_out_documents(spark, odd, data_dir):
     shares = {r.grade: r.share for r in graded.groupBy("grade").agg(F.avg(F.col("accepted").cast("int")).alias("share")).collect()}
     assert shares[2] > 0.98 and shares[0] < 0.1 and shares[1] < 0.25
     assert quality.grade_documents(odd, model).count() == len(ODD)
-    untrained = quality.fit_grades(documents, ratings.limit(0), 3)
-    assert quality.grade_documents(odd.limit(0), untrained).count() == 0
+
+
+def test_without_ratings_no_document_is_rejected(spark, odd):
+    ratings = spark.createDataFrame([(1, None), (-5, 2)], "doc_id long, grade int")
+    for unusable in (ratings.limit(0), ratings.where("grade is null"), ratings.where("doc_id < 0")):
+        untrained = quality.fit_grades(odd, unusable, 3)
+        assert quality.grade_documents(odd, untrained).where("accepted").count() == len(ODD)
+        assert quality.grade_documents(odd.limit(0), untrained).count() == 0
