@@ -129,6 +129,18 @@ def test_personal_data_positions(spark):
     assert spans == {1: ",".join(f"{k}:{at}:{at + n}" for at, k, n in wanted), 2: "", 3: ""}
 
 
+def test_common_national_numbers_are_likely_personal(spark):
+    # Made-up phone numbers, order numbers and dates; the national form is more frequent than any other.
+    texts = [f"Ring ({200 + i}) 555-{1000 + i} soon" for i in range(300)]
+    texts += [f"order {10**9 + 7919 * i} of 2024-{i % 12 + 1:02}-{i % 28 + 1:02}" for i in range(200)]
+    texts += [f"write to a{i}@b.example or +1 (212) 555-{1000 + i}" for i in range(50)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = personal_data.find_personal_data(rows).select("doc_id", personal_data.spans_text(F.col("personal")).alias("s"))
+    spans = {r.doc_id: r.s for r in found.collect()}
+    assert all(spans[i] == "likely:5:19" for i in range(300))
+    assert not any(spans[i] for i in range(300, 500))
+
+
 @pytest.mark.parametrize("largest", [4000, 8])
 def test_near_duplicates_equal_all_pairs(spark, odd, largest, monkeypatch):
     monkeypatch.setattr(near_duplicates, "HUBS", 1)
