@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup time u var wbr".split())
 HIDDEN = set("script style head title template noscript svg iframe object select textarea button".split())
+# All that can stand in a head; anything else ends a head that is still open.
+HEAD = set("base link meta noscript script style template title".split())
 # Words in tags, classes and ids that tell page furniture from articles.
 FURNITURE = set(
     "nav navbar menu breadcrumb breadcrumbs header masthead footer sidebar aside notice cookie cookies consent banner ad ads "
@@ -50,7 +52,13 @@ class BlockParser(HTMLParser):
             self.blocks.append((text, self.around, self.linked))
         self.parts, self.linked = [], 0
 
+    def leave_head(self) -> None:
+        if self.stack and self.stack[-1][0] == "head":
+            self.handle_endtag("head")
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in HEAD:
+            self.leave_head()
         if tag not in INLINE:
             self.flush()
         if tag in VOID:
@@ -76,6 +84,8 @@ class BlockParser(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.leave_head()
         if self.hidden:
             return
         if not self.parts:

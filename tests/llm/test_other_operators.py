@@ -12,6 +12,12 @@ import corpus_pipeline
 from relevo.llm import chat_format, html_text, neighbours
 
 
+def test_a_head_may_stay_open():
+    for begin in ("<body><p>", "<p>", "<img src=a>", "<b>", ""):
+        page = f"<html><head><meta charset=utf-8><title>Name</title><style>p {{}}</style>\n{begin}Some text.</html>"
+        assert [text for text, *_ in html_text.blocks_of(page)] == ["Some text."]
+
+
 def test_neighbour_recall_and_odd_vectors(spark):
     dice = np.random.default_rng(3)
     points = dice.normal(size=(3000, 16))
