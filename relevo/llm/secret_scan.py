@@ -2,8 +2,8 @@
 
 Two first-order Markov models over characters are counted from the corpus
 itself: one from values in the known forms of secrets (the labelled sample of
-random strings), one from all other text. A long identifier outside the known
-forms is reported when the random model explains it far better.
+random strings), one from all other text. An identifier of any length outside
+the known forms is reported when the random model explains it far better.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ ASSIGNMENT = re.compile(
 )
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX_RUN = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
-IDENTIFIER = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}")
 
 # Character classes: each identifier character is its own, 1 is any byte outside ASCII, 0 anything else.
 ALPHABET = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
@@ -42,6 +41,20 @@ def known_secrets(text: str) -> list[Span]:
     return found
 
 
+def secret_values(text: str) -> list[str]:
+    """The secrets themselves, without the names they are assigned to; overlapping ones are joined."""
+    spans = [m.span(2) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 12]
+    spans += [m.span() for form in (ACCESS_KEY, HEX_RUN) for m in form.finditer(text)]
+    values, at = [], 0
+    for start, end in sorted(spans):
+        if start < at:
+            values[-1] += text[at:end]
+        else:
+            values.append(text[start:end])
+        at = max(at, end)
+    return values
+
+
 def pair_counts(text: bytes) -> np.ndarray:
     classes = CLASSES[np.frombuffer(text, dtype=np.uint8)]
     return np.bincount(classes[:-1] * N_CLASSES + classes[1:], minlength=N_CLASSES**2)
@@ -57,8 +70,7 @@ def count_pairs(documents: DataFrame, text: str = "text") -> DataFrame:
             for value in batch.column(0):
                 if content := value.as_py():
                     ordinary += pair_counts(content.encode())
-                    values = [content[start:end] for kind, start, end in known_secrets(content) if kind]
-                    if values:
+                    if values := secret_values(content):
                         inside = pair_counts(" ".join(["", *values, ""]).encode())
                         secret += inside
                         ordinary -= np.minimum(inside, ordinary)
@@ -76,19 +88,38 @@ def evidence_table(counts: pd.DataFrame) -> np.ndarray:
         table = np.zeros(N_CLASSES**2)
         table[counts["pair"]] = counts[name]
         table = table.reshape(N_CLASSES, N_CLASSES)
-        shares = (table + 1 / N_CLASSES) / (table.sum(axis=1, keepdims=True) + 1)
+        # In a random string no character depends on the one before, so few samples are filled up by how frequent each is.
+        single = (table.sum(axis=0) + 1) / (table.sum() + N_CLASSES)
+        added = N_CLASSES * single if name == "secret" else np.full(N_CLASSES, 1 / N_CLASSES)
+        shares = (table + added) / (table.sum(axis=1, keepdims=True) + added.sum())
         # Random strings draw on their whole alphabet, so pairs that neither sample has are likelier there.
         even = 0.1 if name == "secret" else 0.02
         tables.append(np.log((1 - even) * shares + even / N_CLASSES))
     return tables[0] - tables[1]
 
 
+def random_runs(text: str, evidence: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """(start, end) of the runs of identifier characters whose evidence adds up to `least`."""
+    raw = text.encode()
+    classes = CLASSES[np.frombuffer(raw, dtype=np.uint8)]
+    edges = np.flatnonzero(np.diff(classes >= 2, prepend=False, append=False))
+    starts, ends = edges[::2], edges[1::2]
+    sums = np.concatenate([[0.0], np.cumsum(evidence[classes[:-1], classes[1:]])])
+    found = np.flatnonzero(sums[ends - 1] - sums[starts] >= least)
+    # Random strings hardly repeat a pair, rulers such as ===== do nothing else: each pair counts once.
+    pairs = classes[:-1] * N_CLASSES + classes[1:]
+    found = [i for i in found if evidence.ravel()[np.unique(pairs[starts[i] : ends[i] - 1])].sum() >= least]
+    if len(raw) == len(text):
+        return [(int(starts[i]), int(ends[i])) for i in found]
+    places = [len(raw[: starts[i]].decode()) for i in found]
+    return [(at, at + int(ends[i] - starts[i])) for at, i in zip(places, found)]
+
+
 def find_secrets(documents: DataFrame, text: str = "text", odds: float = 1e9) -> DataFrame:
     """Adds `secrets`, an array of (kind, start, end) in code points, to every document.
 
     Kinds are assign, access and hex for the known forms and random for
-    identifiers of 20 or more characters with a digit that the random model
-    explains at least `odds` times better. Spans of the known forms are always
+    identifiers that the random model explains at least `odds` times better. Spans of the known forms are always
     kept; a random span never overlaps them. Null and empty texts have none,
     repeated rows are searched each, and a column named `secrets` is replaced.
     """
@@ -97,12 +128,10 @@ def find_secrets(documents: DataFrame, text: str = "text", odds: float = 1e9) ->
 
     def search(content: str) -> list[dict]:
         found = known_secrets(content)
-        for match in IDENTIFIER.finditer(content):
-            start, end = match.span()
-            if all(end <= a or b <= start for _, a, b in found):
-                classes = CLASSES[np.frombuffer(match[0].encode(), dtype=np.uint8)]
-                if evidence[classes[:-1], classes[1:]].sum() >= least:
-                    found.append((3, start, end))
+        known = list(found)
+        for start, end in random_runs(content, evidence, least) if content else []:
+            if all(end <= a or b <= start for _, a, b in known):
+                found.append((3, start, end))
         found.sort(key=lambda span: (span[1], span[0]))
         return [{"kind": KINDS[kind], "start": start, "end": end} for kind, start, end in found]
 

@@ -114,9 +114,24 @@ def test_random_strings_are_secrets_and_names_are_not(spark, data_dir):
     documents = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text")
     # Made-up credentials and an ordinary identifier.
     extra = [(-1, 'x password="hunter2hunter2" y'), (-2, "id f3K9xQ27LmZp04VbTw81RyNc end"), (-3, "the_quick_brown_fox_jumps_2"), (-4, None)]
+    extra += [(-6, "key QzXvKpLmTwRbHjNcGdYf end"), (-7, "international responsibilities"), (-8, "=" * 80 + " " + "-=" * 40)]
     rows = secret_scan.find_secrets(documents.union(spark.createDataFrame(extra, documents.schema))).where("doc_id < 0")
     found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.secrets] for r in rows.collect()}
-    assert found == {-1: [("assign", 2, 26)], -2: [("random", 3, 27)], -3: [], -4: []}
+    assert found == {-1: [("assign", 2, 26)], -2: [("random", 3, 27)], -3: [], -4: [], -6: [("random", 4, 24)], -7: [], -8: []}
+
+
+def test_assigned_values_tell_short_random_strings(spark, data_dir):
+    documents = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").select("doc_id", "text")
+    # A made-up key of 16 characters after a sign of two bytes.
+    extra = spark.createDataFrame([(-1, "é key Zq7Xv2Kp9LmT4wRb end")], documents.schema)
+    found = secret_scan.find_secrets(documents.union(extra)).where("doc_id < 0").first().secrets
+    assert [(s.kind, s.start, s.end) for s in found] == [("random", 6, 22)]
+
+
+def test_assigned_values_are_samples_of_secrets():
+    # Made-up credentials; the second is also a hexadecimal one and counts once.
+    text = "token=Zq7Xv2Kp9LmT4wRb secret: 0123456789abcdef0123 password=short"
+    assert secret_scan.secret_values(text) == ["Zq7Xv2Kp9LmT4wRb", "0123456789abcdef0123"]
 
 
 def test_personal_data_positions(spark):
