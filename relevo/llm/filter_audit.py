@@ -1,86 +1,77 @@
 """Shows how text filters interact: what each removes, in every order in which they can run.
 
 The documents become a sparse matrix of word counts in compressed rows, cut into
-shards. Words are columns, numbered over the whole table. A row's sum is a
-document's number of words and its non-zero cells are its distinct words, by which
-two of the filters decide; the other filters' decisions are attached to the rows.
+shards. Words are columns, coded alike in all shards. A row's sum is a document's
+number of words and its non-zero cells are its distinct words, by which two of the
+filters decide; the other filters' decisions are attached to the rows.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
-from itertools import count, permutations
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from relevo.llm.row_numbers import number_rows
 from relevo.operators.skew import hot_key_splits, salted_left_join
 from relevo.session import materialize
 
 FILTERS = "ABCDE"
 # A shard ends with the row that brings it to this many cells.
 SHARD_CELLS = 1_000_000
-SHARD = "words array<binary>, starts array<int>, columns array<int>, counts array<int>"
 
 
-def word_shards(documents: DataFrame) -> DataFrame:
-    """Shards of the matrix whose columns are still numbered within the shard, by the words in `words`.
+def word_code(word: bytes) -> int:
+    """The column of a word. It follows from the word alone, so all shards agree without exchanging their words."""
+    return xxh3_64_intdigest(word) - (1 << 63)
 
-    `documents` has the column text and others, which each shard keeps in `rows`.
+
+def document_term_matrix(documents: DataFrame) -> DataFrame:
+    """The sparse matrix of word counts of the texts in `documents`, with a row for each shard.
+
+    `rows` holds the documents' columns other than text. Document i of a shard has
+    the cells from starts[i] to starts[i + 1] of `columns`, the codes of its words,
+    and `counts`. Words are runs of characters other than ASCII white space; their
+    case counts. `word_dictionary` tells which word a column stands for.
     """
     rows = documents.select(F.struct(*[c for c in documents.columns if c != "text"]).alias("row"), F.col("text").alias("text"))
     kind = rows.schema["row"].dataType.simpleString()
 
-    def shard(kept: list[pa.Array], starts: list[int], cells: list[Counter], columns: dict[bytes, int]) -> pa.RecordBatch:
-        wide = np.fromiter((columns[word] for cell in cells for word in cell), np.int32, starts[-1])
+    def shard(held: pa.Array, starts: list[int], cells: list[Counter]) -> pa.RecordBatch:
+        columns = np.fromiter((word_code(word) for cell in cells for word in cell), np.int64, starts[-1])
         counts = np.fromiter((n for cell in cells for n in cell.values()), np.int32, starts[-1])
-        lists = [pa.array([values]) for values in (list(columns), np.array(starts, np.int32), wide, counts)]
-        held = pa.concat_arrays(kept)
-        held = pa.ListArray.from_arrays(pa.array([0, len(held)], pa.int32()), held)
-        return pa.RecordBatch.from_arrays([held, *lists], names=["rows", "words", "starts", "columns", "counts"])
+        rows = pa.ListArray.from_arrays(pa.array([0, len(held)], pa.int32()), held)
+        lists = [pa.array([values]) for values in (np.array(starts, np.int32), columns, counts)]
+        return pa.RecordBatch.from_arrays([rows, *lists], names=["rows", "starts", "columns", "counts"])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def empty() -> tuple:
-            return [], [0], [], defaultdict(count().__next__)
-
-        kept, starts, cells, columns = empty()
         for batch in batches:
-            first = 0
+            first, starts, cells = 0, [0], []
             for at, value in enumerate(batch.column(1), 1):
                 cells.append(Counter((value.as_py() or "").encode().split()))
                 starts.append(starts[-1] + len(cells[-1]))
                 if starts[-1] >= SHARD_CELLS or at == batch.num_rows:
-                    kept.append(batch.column(0).slice(first, at - first))
-                    first = at
-                if starts[-1] >= SHARD_CELLS:
-                    yield shard(kept, starts, cells, columns)
-                    kept, starts, cells, columns = empty()
-        if cells:
-            yield shard(kept, starts, cells, columns)
+                    yield shard(batch.column(0).slice(first, at - first), starts, cells)
+                    first, starts, cells = at, [0], []
 
-    return rows.mapInArrow(build, f"rows array<{kind}>, {SHARD}")
+    return rows.mapInArrow(build, f"rows array<{kind}>, starts array<int>, columns array<long>, counts array<int>")
 
 
-def document_term_matrix(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The matrix of word counts and its dictionary.
+def word_dictionary(documents: DataFrame) -> DataFrame:
+    """(column, word) for every distinct word of the texts."""
 
-    The matrix has a row for each shard: `rows` holds the documents' columns other
-    than text, and row i has the cells from starts[i] to starts[i + 1] of
-    `columns` and `counts`. The dictionary has (word, column), numbered from 1 in
-    the order of the words' bytes. Words are runs of characters other than ASCII
-    white space; their case counts.
-    """
-    shards = materialize(word_shards(documents).withColumn("shard", F.monotonically_increasing_id()), "word-shards")
-    words = shards.select("shard", F.posexplode("words").alias("place", "word"))
-    dictionary = number_rows(words.select("word").distinct(), "column", "word")
-    numbered = words.join(dictionary, "word").groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("place", "column"))).alias("numbers"))
-    matrix = shards.drop("words").join(numbered, "shard", "left")
-    columns = F.transform("columns", lambda place: F.col("numbers")[place]["column"])
-    return matrix.withColumn("columns", columns).drop("numbers"), dictionary
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = list({word for value in batch.column(0) for word in (value.as_py() or "").encode().split()})
+            columns = [pa.array(map(word_code, words), pa.int64()), pa.array(map(bytes.decode, words), pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, names=["column", "word"])
+
+    return documents.select("text").mapInArrow(read, "column long, word string").distinct()
 
 
 def row_measures(matrix: DataFrame) -> DataFrame:
@@ -88,18 +79,15 @@ def row_measures(matrix: DataFrame) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(batch.num_rows):
-                starts, columns, counts = (batch.column(c)[at].values.to_numpy() for c in (1, 2, 3))
-                totals = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])[starts]
-                filled = np.concatenate([[0], np.cumsum(counts > 0, dtype=np.int64)])[starts]
-                if len(columns) != starts[-1]:
-                    raise ValueError("a shard's columns and row starts differ")
-                values = [pa.array(np.diff(values), pa.int64()) for values in (totals, filled)]
-                yield pa.RecordBatch.from_arrays([batch.column(0)[at].values, *values], names=["row", "n_words", "n_distinct"])
+            for rows, starts, counts in zip(*batch.columns):
+                starts, counts = starts.values.to_numpy(), counts.values.to_numpy()
+                sums, filled = (np.concatenate([[0], np.cumsum(cells, dtype=np.int64)])[starts] for cells in (counts, counts > 0))
+                values = [pa.array(np.diff(totals), pa.int64()) for totals in (sums, filled)]
+                yield pa.RecordBatch.from_arrays([rows.values, *values], names=["row", "n_words", "n_distinct"])
 
     kind = matrix.schema["rows"].dataType.elementType.simpleString()
-    rows = matrix.select("rows", "starts", "columns", "counts")
-    return rows.mapInArrow(measure, f"row {kind}, n_words long, n_distinct long").select("row.*", "n_words", "n_distinct")
+    measured = matrix.select("rows", "starts", "counts").mapInArrow(measure, f"row {kind}, n_words long, n_distinct long")
+    return measured.select("row.*", "n_words", "n_distinct")
 
 
 def later_copies(documents: DataFrame) -> DataFrame:
@@ -126,8 +114,7 @@ def failed_filters(documents: DataFrame) -> DataFrame:
         F.sha2(text, 256).alias("digest"),
         text.alias("text"),
     )
-    matrix, _ = document_term_matrix(rows)
-    measured = later_copies(row_measures(materialize(matrix, "document-term-matrix")))
+    measured = later_copies(materialize(row_measures(document_term_matrix(rows)), "row-measures"))
     words = F.col("n_words")
     fails = [words < 50, 100 * F.col("n_distinct") < 65 * words, F.col("capitals"), F.col("symbols"), F.col("copied")]
     failed = sum((F.when(fail, 1 << at).otherwise(0) for at, fail in enumerate(fails)), F.lit(0))

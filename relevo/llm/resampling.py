@@ -93,38 +93,35 @@ def gumbel_noise(key: str, seed: int) -> Column:
     return F.floor(-1000 * F.log(-F.log(share)))
 
 
-def resample(
-    documents: DataFrame,
-    target: DataFrame,
-    percent: int = 10,
-    longest: int = 1,
-    buckets: int = 10_000,
-    least_words: int = 20,
-    seed: int = 2024,
+def score_documents(
+    documents: DataFrame, target: DataFrame, longest: int = 1, buckets: int = 10_000, seed: int = 2024, text: str = "text"
 ) -> DataFrame:
-    """Draws `percent` of the documents with at least `least_words` words so that they resemble `target`.
-
-    Every document keeps its columns and gets n_words, n_features, weight, score
-    and rank: 1 for the highest score, ties to the smaller doc_id, null if not
-    drawn. Columns with the new names are replaced. Null texts have no words and
-    a weight of 0. Repeated rows are scored and ranked each. A document without
-    doc_id has no score and is not drawn. An empty table gives an empty result,
-    and without a target rare words count for a document.
+    """Adds n_words, n_features, weight and score to every document; columns with these names are replaced.
+
+    Null texts have no words and a weight of 0. Repeated rows are scored each. A
+    document without doc_id has no score. Without target texts, rare words count
+    for a document.
+    """
+    source, wanted = (corpus_counts(rows.select(text), longest, buckets) for rows in (documents, target))
+    weighed = weigh_documents(documents.drop("score"), bucket_gains(source, wanted), longest, text)
+    return weighed.withColumn("score", F.col("weight") + gumbel_noise("doc_id", seed))
+
+
+def draw_highest(scored: DataFrame, percent: int = 10, least_words: int = 20) -> DataFrame:
+    """Draws `percent` of the scored documents that have at least `least_words` words.
+
+    Every row gets a rank: 1 for the highest score, ties to the smaller doc_id,
+    null if not drawn. A column `rank` is replaced. Rows without a score are not
+    drawn. All columns are sorted along, so leave out long texts and join them later.
     """
-    source = corpus_counts(documents.select("text"), longest, buckets)
-    gains = bucket_gains(source, corpus_counts(target.select("text"), longest, buckets))
-    weighed = weigh_documents(documents.drop("score", "rank"), gains, longest)
-    scored = weighed.withColumn("score", F.col("weight") + gumbel_noise("doc_id", seed))
     able = (F.col("n_words") >= least_words) & F.col("score").isNotNull()
-    ranked = number_rows(scored, "rank", F.desc(able), F.desc("score"), "doc_id")
+    ranked = number_rows(scored.drop("rank"), "rank", F.desc(able), F.desc("score"), "doc_id")
     drawn = ranked.where(able).count() * percent // 100
     return ranked.withColumn("rank", F.when(able & (F.col("rank") <= drawn), F.col("rank")))
 
 
 def documents_like_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A tenth of the documents, drawn to resemble the benchmark texts; the others have no rank."""
-    drawn = resample(
-        spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"),
-        spark.read.parquet(f"{sf_dir}/benchmark.parquet"),
-    )
-    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+    documents, benchmark = (spark.read.parquet(f"{sf_dir}/{name}.parquet") for name in ("documents", "benchmark"))
+    scored = score_documents(documents.select("doc_id", "text"), benchmark).drop("text")
+    return draw_highest(scored).select("doc_id", "n_features", "weight", "score", "rank")

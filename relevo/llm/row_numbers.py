@@ -11,12 +11,12 @@ from relevo.session import materialize
 def number_rows(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
     """Adds `name`, which counts the rows from 1 in the given order; rows that tie come in any order.
 
-    The table is sorted in ranges and written; the sizes of the ranges before a
-    row's own complete its number. Only these sizes, one for each task, are
-    broadcast.
+    The table is written, as sorting reads it twice, then sorted in ranges and
+    written again; the sizes of the ranges before a row's own complete its number.
+    Only these sizes, one for each task, are broadcast.
     """
     place = F.monotonically_increasing_id()  # the number of the range, then the place in it
-    placed = materialize(rows.orderBy(*order).withColumn(name, place), "sorted-rows")
+    placed = materialize(materialize(rows, "unsorted-rows").orderBy(*order).withColumn(name, place), "sorted-rows")
     within, part = F.col(name).bitwiseAND((1 << 33) - 1), F.shiftright(name, 33).cast("int")
     sizes = sorted(placed.groupBy(part.alias("_range")).count().collect())
     before, ranges = 0, []

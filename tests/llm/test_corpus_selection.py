@@ -10,8 +10,8 @@ import zlib
 from collections import Counter
 from itertools import combinations, permutations
 
-from relevo.llm.filter_audit import audit_filters, document_term_matrix
-from relevo.llm.resampling import resample
+from relevo.llm.filter_audit import audit_filters, document_term_matrix, word_dictionary
+from relevo.llm.resampling import draw_highest, score_documents
 from relevo.llm.row_numbers import number_rows
 from relevo.llm.similarity_join import join_similar
 
@@ -138,11 +138,9 @@ def test_filter_audit_equals_running_every_order(spark, monkeypatch):
 
 def test_document_term_matrix_can_be_read_back(spark):
     rows, documents = numbered(spark, made_up_texts(3, 40))
-    matrix, dictionary = document_term_matrix(documents.select("doc_id", "text"))
-    words = {r.column: bytes(r.word).decode() for r in dictionary.collect()}
-    assert sorted(words) == list(range(1, len(words) + 1))
+    words = {r.column: r.word for r in word_dictionary(documents).collect()}
     found = {}
-    for shard in matrix.collect():
+    for shard in document_term_matrix(documents.select("doc_id", "text")).collect():
         for document, start, end in zip(shard.rows, shard.starts, shard.starts[1:]):
             found[document.doc_id] = {words[c]: n for c, n in zip(shard.columns[start:end], shard.counts[start:end])}
     assert found == {name: Counter(re.findall(r"[^\x20\x09-\x0D]+", text or "")) for name, text, _ in rows}
@@ -176,12 +174,12 @@ def test_resampling_equals_plain_python(spark):
     target = [None, "", "Lara1 lasun2, lavel3; réDra4 " * 9]
     aims = spark.createDataFrame([(text,) for text in target], "text string")
     for longest, percent in ((1, 10), (3, 50)):
-        found = resample(documents.withColumn("rank", documents["source"]), aims, percent, longest)
+        found = draw_highest(score_documents(documents.withColumn("rank", documents["source"]), aims, longest), percent)
         assert found.columns[:3] == ["doc_id", "text", "source"]
         got = {r.doc_id: (r.n_features, r.weight, r.score, r["rank"]) for r in found.collect()}
         assert got == drawn_in_plain_python(rows, target, longest, percent)
-    assert resample(documents.limit(0), aims).collect() == []
-    assert resample(documents, aims.limit(0)).count() == len(rows)
+    assert draw_highest(score_documents(documents.limit(0), aims)).collect() == []
+    assert draw_highest(score_documents(documents, aims.limit(0))).count() == len(rows)
 
 
 def test_rows_are_numbered_without_gaps(spark):
