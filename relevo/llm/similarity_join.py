@@ -4,9 +4,10 @@ In a fixed order of all shingles, two sets with enough in common also share one
 of their first few shingles, so only documents that meet there are compared.
 The order puts frequent shingles last, which keeps those meetings small.
 
-Every set has a bitmap signature: each shingle sets one bit. Bits that differ
+Every set has bitmap signatures: each shingle sets one bit. Bits that differ
 between two signatures need different shingles, so they bound the overlap from
-above, and only pairs within that bound have their sorted sets intersected.
+above, and only pairs within that bound have their sorted sets intersected. A
+short signature rules out most pairs, one that grows with the set the others.
 First each document is compared with the smallest of those it meets. What is then
 still unconnected is compared in tiles, in which a document meets only the next
 larger ones, as far as sizes allow.
@@ -32,13 +33,25 @@ SIGNATURE_BITS = 1024
 TILE_ROWS = 4000
 
 
-def signature(elements: np.ndarray) -> np.ndarray:
-    """A bitmap with the bits set that the shingles hash to, as 64-bit integers."""
-    bits = np.zeros(SIGNATURE_BITS, np.uint8)
-    bits[elements % np.uint64(SIGNATURE_BITS)] = 1
+def signature(elements: np.ndarray, size: int = SIGNATURE_BITS) -> np.ndarray:
+    """A bitmap with the bits set that the shingles hash to, as 64-bit integers. `size` is a power of 2."""
+    bits = np.zeros(size, np.uint8)
+    bits[elements % np.uint64(size)] = 1
     return np.packbits(bits).view(np.int64)
 
 
+def long_signature(elements: np.ndarray) -> np.ndarray:
+    """A signature with at least one bit for each shingle."""
+    return signature(elements, max(SIGNATURE_BITS, 1 << len(elements).bit_length()))
+
+
+def differing_bits(one: np.ndarray, other: np.ndarray) -> int:
+    """How many bits differ, after the longer signature is folded to the length of the other."""
+    one, other = sorted((one.view(np.uint64), other.view(np.uint64)), key=len)
+    folded = np.bitwise_or.reduce(other.reshape(-1, len(one)), axis=0)
+    return int(np.bitwise_count(one ^ folded).sum())
+
+
 def frequent_shingles(texts: DataFrame, size: int, rows: int = 5_000, most: int = 100_000) -> np.ndarray:
     """Sorted hashes of the shingles that most documents of a sample hold.
 
@@ -60,40 +73,67 @@ def frequent_shingles(texts: DataFrame, size: int, rows: int = 5_000, most: int
 
 
 def describe(texts: DataFrame, size: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """(doc_id, n_shingles, set_hash, bits, leading) of rows (doc_id, text).
+    """(doc_id, n_shingles, set_hash, bits, long_bits, leading) of rows (doc_id, text).
 
     `leading` holds the first shingles in the common order, as many as a document
     of enough similarity cannot all lack. Empty sets have nulls.
     """
 
+    bounded = np.append(frequent, np.uint64(0))  # for elements after the last one
+
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, names, bits, leading = [], [], [], []
+            counts, names, bits, long_bits, leading = [], [], [], [], []
             for value in batch.column(1):
                 elements = shingle_set(value.as_py(), size)
                 counts.append(len(elements))
                 if len(elements):
-                    late = np.isin(elements, frequent, assume_unique=True)
+                    late = bounded[np.searchsorted(frequent, elements)] == elements
                     ordered = np.concatenate([elements[~late], elements[late]])
                     names.append(hashlib.blake2b(elements.tobytes(), digest_size=16).digest())
                     bits.append(signature(elements))
+                    long_bits.append(long_signature(elements))
                     leading.append(ordered[: len(elements) + percent * len(elements) // -100 + 1].view(np.int64))
                 else:
-                    names, bits, leading = [*names, None], [*bits, None], [*leading, None]
+                    for values in (names, bits, long_bits, leading):
+                        values.append(None)
             columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(names, pa.binary())]
-            lists = [pa.array(values, pa.list_(pa.int64())) for values in (bits, leading)]
-            yield pa.RecordBatch.from_arrays([*columns, *lists], names=["doc_id", "n_shingles", "set_hash", "bits", "leading"])
+            lists = [pa.array(values, pa.list_(pa.int64())) for values in (bits, long_bits, leading)]
+            names = ["doc_id", "n_shingles", "set_hash", "bits", "long_bits", "leading"]
+            yield pa.RecordBatch.from_arrays([*columns, *lists], names=names)
+
+    bitmaps = "bits array<long>, long_bits array<long>"
+    return texts.mapInArrow(apply, f"doc_id long, n_shingles long, set_hash binary, {bitmaps}, leading array<long>")
+
 
-    return texts.mapInArrow(apply, "doc_id long, n_shingles long, set_hash binary, bits array<long>, leading array<long>")
+def with_sets(pairs: DataFrame, sets: DataFrame, bits: str) -> DataFrame:
+    """Pairs (a, b) with the sizes and signatures of both: a, b, size_a, bits_a, size_b, bits_b."""
+    for side in "ab":
+        named = sets.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"size_{side}"), F.col(bits).alias(f"bits_{side}"))
+        pairs = pairs.join(named.hint("merge"), side)
+    return pairs
 
 
 def possible_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose signatures leave room for `percent` common shingles."""
-    one, other = (sets.select(F.col("doc_id").alias(c), F.struct("n_shingles", "bits").alias(f"set_{c}")) for c in "ab")
-    both = pairs.join(one.hint("merge"), "a").join(other.hint("merge"), "b")
-    differing = F.aggregate(F.zip_with("set_a.bits", "set_b.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-    sizes = F.col("set_a.n_shingles") + F.col("set_b.n_shingles")
-    return both.where((100 + percent) * differing <= (100 - percent) * sizes).select("a", "b")
+    """The pairs (a, b) whose short signatures leave room for `percent` common shingles."""
+    different = F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    n_different = F.aggregate(different, F.lit(0), lambda n, x: n + x)
+    within = (100 + percent) * n_different <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
+    return with_sets(pairs, sets, "bits").where(within).select("a", "b")
+
+
+def likely_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose long signatures leave room for `percent` common shingles."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["size_a"].to_numpy() + batch["size_b"].to_numpy()
+            bits = zip(batch["bits_a"], batch["bits_b"])
+            different = np.array([differing_bits(a.values.to_numpy(), b.values.to_numpy()) for a, b in bits], np.int64)
+            within = (100 + percent) * different <= (100 - percent) * sizes
+            yield batch.select(["a", "b"]).filter(pa.array(within, pa.bool_()))
+
+    return with_sets(pairs, sets, "long_bits").mapInArrow(apply, "a long, b long")
 
 
 def compare_tiles(tiles: DataFrame, percent: int) -> DataFrame:
@@ -180,7 +220,7 @@ def join_similar(documents: DataFrame, size: int = 5, percent: int = 80, text: s
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))
     described = materialize(describe(texts, size, percent, frequent_shingles(texts, size)), "shingle-sets")
     # Equal sets are compared once, under their smallest doc_id.
-    kept = F.min_by(F.struct("n_shingles", "bits", "leading"), "doc_id").alias("kept")
+    kept = F.min_by(F.struct("n_shingles", "bits", "long_bits", "leading"), "doc_id").alias("kept")
     equal = described.where("set_hash is not null").groupBy("set_hash").agg(F.min("doc_id").alias("doc_id"), kept)
     sets = materialize(equal.select("set_hash", "doc_id", "kept.*"), "distinct-shingle-sets")
 
@@ -189,14 +229,14 @@ def join_similar(documents: DataFrame, size: int = 5, percent: int = 80, text: s
     meetings = materialize(held.join(least.hint("merge"), "band").select("doc_id", "band", "least"), "shared-shingles")
 
     pairs = meetings.where("doc_id != least").select(F.col("doc_id").alias("a"), F.col("least").alias("b")).distinct()
-    likely = materialize(possible_links(pairs, sets, percent), "likely-links")
+    likely = materialize(likely_links(possible_links(pairs, sets, percent), sets, percent), "likely-links")
     links = materialize(confirmed_links(texts, likely.hint("merge"), size, percent), "links")
 
     components = materialize(connected_components(links), "linked-sets")
     tiles = remaining_groups(meetings, components, TILE_ROWS)
     tiles = tiles.join(sets.select("doc_id", "n_shingles", "bits").hint("merge"), "doc_id")
     tiles = tiles.join(components, tiles["doc_id"] == components["node"], "left").withColumn("component", F.coalesce("component", "doc_id"))
-    likely = materialize(compare_tiles(tiles, percent), "more-likely-links")
+    likely = materialize(likely_links(compare_tiles(tiles, percent), sets, percent), "more-likely-links")
     more = confirmed_links(texts, likely, size, percent)
 
     components = connected_components(links.unionByName(more))
