@@ -8,8 +8,10 @@ With the package zipped for the executors (`zip -r relevo.zip relevo`):
     spark-submit --py-files relevo.zip relevo/cli.py tune --tables /data/search --out /data/out/holdout
     spark-submit --py-files relevo.zip relevo/cli.py features --tables /data/search --out /data/out/features
 
-or `python -m relevo <job> ...` with the session settings in spark-defaults. Output folders must not
-exist yet; nothing is deleted.
+    spark-submit --py-files relevo.zip relevo/cli.py tune-and-score --tables /data/search --out /data/out/model
+
+or `python -m relevo <job> ...` with the session settings in spark-defaults. Nothing is deleted: score,
+tune and tune-and-score add a run to their output folder, the others need a new one.
 """
 
 from __future__ import annotations
@@ -37,16 +39,22 @@ def _parser() -> argparse.ArgumentParser:
     for name, text in (
         ("score", "train on labelled pairs and write a prediction for every unlabelled pair"),
         ("tune", "grid-search the forest, refit the best candidate and evaluate it on the hold-out"),
+        ("tune-and-score", "grid-search the forest and publish the best model with its predictions for all unlabelled pairs"),
         ("features", "write the four word-match features of every enriched pair"),
     ):
         job = jobs.add_parser(name, help=text)
         job.add_argument("--tables", required=True, help="folder holding the four input tables")
-        job.add_argument("--out", required=True, help="output folder (must not exist)")
-        if name != "features":
+        replaced = "; later readers find this run's results" if name in ("score", "tune", "tune-and-score") else " (must not exist)"
+        job.add_argument("--out", required=True, help=f"output folder{replaced}")
+        if name in ("score", "tune"):
             job.add_argument("--save-model", metavar="DIR", help="new folder for the fitted models")
         if name == "score":
             job.add_argument("--model", metavar="DIR", help="score with the models saved there instead of training")
-        if name == "tune":
+            job.add_argument("--vector-tasks", type=int, default=1, help="tasks that train word vectors; over 1 they are not repeatable")
+            job.add_argument("--forest-tasks", type=int, default=8, help="tasks that train the forest")
+        if name in ("score", "tune-and-score"):
+            job.add_argument("--min-count", type=int, default=0, help="rarer words count as unknown")
+        if name in ("tune", "tune-and-score"):
             job.add_argument("--parallelism", type=int, default=4, help="candidates fitted at the same time")
     return parser
 
@@ -63,7 +71,8 @@ def main(argv: list[str] | None = None) -> int:
         scored = modeling.score_with_models(spark, args.tables, args.model, args.out)
         print(json.dumps({"predictions": args.out, "scored_rows": scored.count()}))
     elif args.job == "score":
-        run = modeling.score_pairs(spark, args.tables, output_dir=args.out)
+        run = modeling.score_pairs(spark, args.tables, output_dir=args.out, min_count=args.min_count,
+                                   vector_tasks=args.vector_tasks, forest_tasks=args.forest_tasks)
         if args.save_model:
             modeling.save_models(run.embeddings, run.model, args.save_model)
         print(json.dumps({"predictions": run.predictions_path, "scored_rows": run.scored_rows}))
@@ -72,6 +81,9 @@ def main(argv: list[str] | None = None) -> int:
         if args.save_model:
             modeling.save_models(tuned.embeddings, tuned.model, args.save_model)
         print(json.dumps({"holdout": args.out, "rmse": tuned.rmse}))
+    elif args.job == "tune-and-score":
+        run = modeling.publish_tuned_model(spark, args.tables, args.out, args.min_count, args.parallelism)
+        print(json.dumps({"published": run}))
     elif args.job == "features":
         enrichment.lexical_features(spark, args.tables).write.parquet(args.out)
         print(json.dumps({"features": args.out}))

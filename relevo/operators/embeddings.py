@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-
 from pyspark import StorageLevel
 from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relevo.operators.skew import MIN_ROWS_PER_PART, hot_key_splits, salted_left_join
@@ -15,23 +14,44 @@ VECTOR_SIZE = 10
 # Above this many words the fitted vectors are joined to the tokens with a
 # shuffle instead of being broadcast to every task by Word2VecModel.transform.
 MAX_BROADCAST_WORDS = 2_000_000
+# Tasks that train word vectors at the same time. Spark lets the tasks of one
+# executor update the same vectors, so only a single task gives repeatable ones.
+TRAINING_TASKS = 1
+# Word2Vec keeps all words and vectors on the driver: about 300 bytes a word with 10 dimensions.
+MAX_DRIVER_WORDS = 10_000_000
+
 
+def check_vocabulary(corpus: DataFrame, input_col: str, min_count: int, max_words: int) -> None:
+    """Raises a ValueError if the words with at least `min_count` occurrences are too many for the driver."""
+    counts = corpus.select(F.explode(input_col).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    kept = counts.where(F.col("n") >= min_count).groupBy("n").agg(F.count(F.lit(1)).alias("words"))
+    above = kept.select("n", F.sum("words").over(Window.orderBy(F.desc("n"))).alias("words"))
+    total, enough = above.agg(F.max("words"), F.min(F.when(F.col("words") <= max_words, F.col("n")))).first()
+    if total is not None and total > max_words:
+        advice = f"min_count={enough}" if enough is not None else "a larger max_words"
+        raise ValueError(f"{total} words exceed the {max_words} that the driver may hold; use {advice}")
 
 
 def fit_embeddings(corpus: DataFrame, input_col: str = "sentence", size: int = VECTOR_SIZE,
-                   min_count: int = 0, window: int = 5, seed: int = 42, num_partitions: int = 1,
-                   max_iter: int = 1) -> Word2VecModel:
+                   min_count: int = 0, window: int = 5, seed: int = 42, num_partitions: int = TRAINING_TASKS,
+                   max_iter: int = 1, max_words: int = MAX_DRIVER_WORDS) -> Word2VecModel:
     """Trains skip-gram word vectors; every word is kept with the default `min_count` of 0.
 
-    The vocabulary and the vectors live on the driver (words x size doubles);
-    large corpora need a higher `min_count`. The vectors depend on
-    `num_partitions`, which is therefore a setting and never follows from the
-    corpus or the machine; raise it to train a large corpus in parallel.
+    Sentences are dealt to `num_partitions` training tasks by a hash of all
+    columns of the corpus and sorted there; columns besides `input_col`, such as
+    an id, only spread repeated sentences. With one task, equal rows give equal
+    vectors from any layout of the input. Raise it for a corpus too large for one
+    task, at the price of vectors that differ a little from run to run.
+
+    The vocabulary and its vectors are held by the driver. More than `max_words`
+    distinct words raise an error that names the `min_count` to use.
     """
-    # Word2Vec reads its input twice (vocabulary, then sentences), so the
-    # sentences are kept for the fit; lost blocks are recomputed from lineage.
-    sentences_df = corpus.select(input_col).persist(StorageLevel.MEMORY_AND_DISK)
+    dealt = corpus.repartition(num_partitions, *corpus.columns).sortWithinPartitions(*corpus.columns)
+    # The vocabulary is counted twice and the sentences are read once more, so
+    # they are kept for the fit; lost blocks are recomputed from lineage.
+    sentences_df = dealt.select(input_col).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        check_vocabulary(sentences_df, input_col, min_count, max_words)
         w2v = Word2Vec(
             vectorSize=size,
             minCount=min_count,

@@ -5,16 +5,20 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relevo.operators.features import FEATURE_SET_A, FEATURE_SET_B
 from relevo.operators.pairs import holdout_bucket
+from relevo.session import scratch_path
 
 FEATURES = "features"
 
@@ -25,6 +29,8 @@ def assemble_features(df: DataFrame, cols: Sequence[str], out: str = FEATURES) -
 
 
 TRAINING_PARTITIONS = 8
+# A grid search fits several candidates at a time, which keeps the cores busy with fewer tasks for each.
+SEARCH_PARTITIONS = 2
 
 
 def forest(label: str = "label", num_trees: int = 200, max_depth: int = 10, seed: int = 0,
@@ -71,10 +77,10 @@ def spread_for_training(df: DataFrame, key: str = "id", partitions: int = TRAINI
 
 
 def train_forest(df: DataFrame, feature_cols: Sequence[str], label: str = "label", num_trees: int = 200,
-                 max_depth: int = 10, seed: int = 0) -> PipelineModel:
-    """Fits assembler + forest on rows with a non-null label."""
+                 max_depth: int = 10, seed: int = 0, partitions: int = TRAINING_PARTITIONS) -> PipelineModel:
+    """Fits assembler + forest on rows with a non-null label, in `partitions` training tasks."""
     pipeline, _, _ = build_pipeline(feature_cols, label=label, num_trees=num_trees, max_depth=max_depth, seed=seed)
-    return pipeline.fit(spread_for_training(df.where(F.col(label).isNotNull())))
+    return pipeline.fit(spread_for_training(df.where(F.col(label).isNotNull()), partitions=partitions))
 
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -82,6 +88,37 @@ def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     return model.transform(df.drop(FEATURES))
 
 
+def leaf_values(forest_model: RandomForestRegressionModel, spark: SparkSession) -> list[np.ndarray]:
+    """The prediction of every leaf of each tree, in the order in which Spark numbers them.
+
+    They are read from the saved form of the model. Their number is bounded by its trees and depth.
+    """
+    path = scratch_path(spark, "forest")
+    forest_model.save(path)
+    leaves = spark.read.parquet(f"{path}/data").where("nodeData.leftChild < 0")
+    rows = leaves.select("treeID", "nodeData.id", "nodeData.prediction").toPandas().sort_values(["treeID", "id"])
+    return [tree["prediction"].to_numpy() for _, tree in rows.groupby("treeID")]
+
+
+def predict_with_spread(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Appends `prediction`, the mean of the single trees' predictions, and `uncertainty`, their standard deviation.
+
+    Trees that disagree about a row have seen few like it, so its prediction is uncertain.
+    """
+    values = leaf_values(model.stages[-1], df.sparkSession)
+
+    @F.pandas_udf("prediction double, uncertainty double")
+    def spread(leaves: pd.Series) -> pd.DataFrame:
+        reached = np.stack(leaves).astype(int) if len(leaves) else np.empty((0, len(values)), int)
+        trees = np.array([value[at] for value, at in zip(values, reached.T)])
+        return pd.DataFrame({"prediction": trees.mean(axis=0), "uncertainty": trees.std(axis=0)})
+
+    forest_model = model.stages[-1].copy().setLeafCol("_leaves")
+    assembled = model.stages[0].transform(df.drop(FEATURES)) if len(model.stages) > 1 else df
+    found = forest_model.transform(assembled).withColumn("_spread", spread(vector_to_array("_leaves")))
+    return found.drop("prediction", "_leaves", FEATURES).select("*", "_spread.*").drop("_spread")
+
+
 def rmse(df: DataFrame, label: str = "label", prediction: str = "prediction") -> Column:
     """Root mean squared error as an aggregate column."""
     return F.sqrt(F.avg(F.pow(F.col(label) - F.col(prediction), 2)))
@@ -133,18 +170,18 @@ class SearchResult:
 def cross_validate(df: DataFrame, depths: Sequence[int] = (5, 10), trees: Sequence[int] = (40, 100, 200),
                    feature_sets: Mapping[str, Sequence[str]] | None = None, folds: int = 2,
                    label: str = "label", seed: int = 0, parallelism: int = 4,
-                   fold_key: str = "id") -> SearchResult:
+                   fold_key: str = "id", partitions: int = SEARCH_PARTITIONS) -> SearchResult:
     """Grid search with k-fold cross-validation on keyed folds, then a refit of the best candidate.
 
     The lowest mean RMSE wins; ties go to fewer trees, then smaller depth,
-    then the earlier feature set.
+    then the earlier feature set. Rows are dealt to `partitions` tasks by key, so
+    equal rows give equal errors from any layout of the input.
     """
     sets = feature_sets or {"A": FEATURE_SET_A, "B": FEATURE_SET_B}
     pipeline, assembler, rf = build_pipeline(list(sets.values())[0], label=label, num_trees=15, max_depth=6, seed=seed)
     maps, candidates = param_grid(assembler, rf, depths, trees, sets)
-    # Candidates are fitted `parallelism` at a time, which keeps the cores busy,
-    # so the input is not spread further.
     data = df.where(F.col(label).isNotNull()).withColumn("_fold", fold_column(fold_key, folds))
+    data = spread_for_training(data, fold_key, partitions)
     cv = CrossValidator(
         estimator=pipeline,
         estimatorParamMaps=maps,

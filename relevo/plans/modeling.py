@@ -16,32 +16,32 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relevo.functions.text import tokenize
-from relevo.operators.embeddings import embed_tokens, fit_embeddings, word_vectors
+from relevo.operators.embeddings import TRAINING_TASKS, embed_tokens, fit_embeddings, word_vectors
 from relevo.operators.features import ALL_FEATURES, FEATURE_SETS, vector_features
-from relevo.operators.model import cross_validate, predict, rmse, train_forest
+from relevo.operators.model import TRAINING_PARTITIONS, cross_validate, predict, rmse, train_forest
 from relevo.operators.pairs import holdout_side
 from relevo.plans.common import SearchInputs, inputs
 from relevo.plans.pairs import utc_day
 from relevo.session import materialize, scratch_path
-from relevo.sources.csv import read_predictions, write_predictions
+from relevo.sources.csv import read_prediction_files, read_predictions, write_csv, write_predictions
+from relevo.sources.published import publish, published
 
 PAIR_FEATURE_COLUMNS = ("id", "labelled") + ALL_FEATURES
 
 
-def training_corpus(src: SearchInputs) -> DataFrame:
-    """Sentences for word vectors: the query, title and brand tokens of kept labelled pairs."""
+def training_corpus(src: SearchInputs, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Sentences for word vectors: the query, title and brand tokens of kept labelled pairs, with their id."""
     kept = src.kept_pairs(labelled=True)
-    queries = kept.select(tokenize("search_term").alias("sentence"))
-    titles = kept.select(tokenize("product_title").alias("sentence"))
-    brands = src.enriched(kept, descriptions=False, text=False, tokens=True).select(
-        F.col("brand_tokens").alias("sentence")
-    )
+    brands = src.enriched(kept, descriptions=False, text=False, tokens=True)
+    sentences = [(kept, tokenize("search_term")), (kept, tokenize("product_title")), (brands, F.col("brand_tokens"))]
+    queries, titles, brands = (rows.select("id", *keep, tokens.alias("sentence")) for rows, tokens in sentences)
     return queries.unionByName(titles).unionByName(brands)
 
 
-def fit_pair_embeddings(src: SearchInputs, seed: int = 42) -> Word2VecModel:
+def fit_pair_embeddings(src: SearchInputs, seed: int = 42, min_count: int = 0,
+                        num_partitions: int = TRAINING_TASKS) -> Word2VecModel:
     """One shared 10-dimensional skip-gram model over the labelled training sentences."""
-    return fit_embeddings(training_corpus(src), seed=seed)
+    return fit_embeddings(training_corpus(src), seed=seed, min_count=min_count, num_partitions=num_partitions)
 
 
 def fit_field_embeddings(src: SearchInputs, seed: int = 42) -> dict[str, Word2VecModel]:
@@ -126,20 +126,24 @@ class ScoringRun:
     model: PipelineModel
 
 
-def fit_models(src: SearchInputs, num_trees: int = 200, max_depth: int = 10, seed: int = 0):
+def fit_models(src: SearchInputs, num_trees: int = 200, max_depth: int = 10, seed: int = 0, min_count: int = 0,
+               vector_tasks: int = TRAINING_TASKS, forest_tasks: int = TRAINING_PARTITIONS):
     """Word vectors and the forest, both fitted on labelled rows only; also returns the feature table."""
-    embeddings = fit_pair_embeddings(src)
+    embeddings = fit_pair_embeddings(src, min_count=min_count, num_partitions=vector_tasks)
     features = feature_table(src, embeddings)
     model = train_forest(labelled_training_rows(features), ALL_FEATURES, num_trees=num_trees,
-                         max_depth=max_depth, seed=seed)
+                         max_depth=max_depth, seed=seed, partitions=forest_tasks)
     return embeddings, model, features
 
 
 def score_pairs(spark: SparkSession, base_dir: str, output_dir: str | None = None,
-                num_trees: int = 200, max_depth: int = 10, seed: int = 0) -> ScoringRun:
-    """Trains on all labelled pairs and writes `id,prediction` CSV for every unlabelled row."""
+                num_trees: int = 200, max_depth: int = 10, seed: int = 0, **training: int) -> ScoringRun:
+    """Trains on all labelled pairs and writes `id,prediction` CSV for every unlabelled row.
+
+    `training` holds the other settings of `fit_models`.
+    """
     src = inputs(spark, base_dir)
-    embeddings, model, features = fit_models(src, num_trees, max_depth, seed)
+    embeddings, model, features = fit_models(src, num_trees, max_depth, seed, **training)
     report = Observation("scored_rows")
     scored = predict(model, features.where(~F.col("labelled"))).select("id", "prediction")
     out = output_dir or scratch_path(spark, "predictions")
@@ -198,14 +202,13 @@ class TunedRun:
     model: PipelineModel
 
 
-def _search(src: SearchInputs, parallelism: int = 4):
-    embeddings = fit_pair_embeddings(src)
-    features = feature_table(src, embeddings, labelled=True)
-    labelled = labelled_training_rows(features).withColumn("side", holdout_side("id"))
-    train = labelled.where(F.col("side") == "train")
-    holdout = labelled.where(F.col("side") == "holdout")
+def _search(src: SearchInputs, parallelism: int = 4, min_count: int = 0, labelled: bool | None = True):
+    """The grid search on the 70% side of the labelled pairs, the word vectors and the features of the pairs asked for."""
+    embeddings = fit_pair_embeddings(src, min_count=min_count)
+    features = feature_table(src, embeddings, labelled)
+    train = labelled_training_rows(features).where(holdout_side("id") == "train")
     sets = {"A": FEATURE_SETS["A"], "B": FEATURE_SETS["B"]}
-    return cross_validate(train, feature_sets=sets, parallelism=parallelism), embeddings, holdout
+    return cross_validate(train, feature_sets=sets, parallelism=parallelism), embeddings, features
 
 
 def grid_search_cv(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -219,18 +222,63 @@ def grid_search_cv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def evaluate_holdout(spark: SparkSession, base_dir: str, output_dir: str | None = None, parallelism: int = 4) -> TunedRun:
-    """Predicts the 30% hold-out with the refit best candidate; writes predictions and the RMSE."""
-    result, embeddings, holdout = _search(inputs(spark, base_dir), parallelism)
-    scored = result.model.transform(holdout.drop("features")).select(
-        "id", F.col("label").alias("relevance"), "prediction", "query_length"
-    )
-    out = output_dir or scratch_path(spark, "holdout_predictions")
-    scored.write.parquet(f"{out}/rows")
-    rows = spark.read.parquet(f"{out}/rows")
-    write_predictions(rows, f"{out}/csv")
-    error = rows.agg(rmse(rows, "relevance").alias("rmse"))
-    error.write.json(f"{out}/rmse")
-    return TunedRun(rows, error.first()["rmse"], embeddings, result.model.bestModel)
+    """Predicts the 30% hold-out with the refit best candidate.
+
+    The rows, their CSV file and the RMSE are published under `output_dir` in
+    place of those of an earlier run.
+    """
+    result, embeddings, features = _search(inputs(spark, base_dir), parallelism)
+    holdout = labelled_training_rows(features).where(holdout_side("id") == "holdout")
+    scored = predict(result.model, holdout).select("id", F.col("label").alias("relevance"), "prediction", "query_length")
+
+    def write(run: str) -> None:
+        scored.write.parquet(f"{run}/rows")
+        rows = spark.read.parquet(f"{run}/rows")
+        write_csv(rows.select("id", "prediction"), f"{run}/csv", encoding="UTF-8")
+        rows.agg(rmse(rows, "relevance").alias("rmse")).write.json(f"{run}/rmse")
+
+    run = publish(spark, output_dir or scratch_path(spark, "holdout_predictions"), write)
+    error = spark.read.schema("rmse double").json(f"{run}/rmse").first()["rmse"]
+    return TunedRun(spark.read.parquet(f"{run}/rows"), error, embeddings, result.model.bestModel)
+
+
+def publish_tuned_model(spark: SparkSession, base_dir: str, output_dir: str, min_count: int = 0, parallelism: int = 4) -> str:
+    """Tunes the forest, refits the best candidate on all labelled pairs and publishes it with its predictions.
+
+    Word vectors, forest, chosen settings and the predictions of all unlabelled
+    pairs become current together; until then, and if the run fails, those
+    published before under `output_dir` stay. The predictions are made by a
+    separate session from the saved models. Words rarer than `min_count` count as unknown.
+    """
+    src = inputs(spark, base_dir)
+    result, embeddings, features = _search(src, parallelism, min_count, labelled=None)
+    chosen = result.candidates[result.chosen]
+    columns = FEATURE_SETS[chosen.feature_set]
+    model = train_forest(labelled_training_rows(features), columns, num_trees=chosen.num_trees, max_depth=chosen.max_depth)
+
+    def write(run: str) -> None:
+        save_models(embeddings, model, run)
+        settings = [(chosen.max_depth, chosen.num_trees, chosen.feature_set)]
+        spark.createDataFrame(settings, "max_depth int, num_trees int, feature_set string").write.json(f"{run}/settings")
+        scored = predict_with_saved(spark.newSession(), base_dir, run)
+        write_csv(scored, f"{run}/predictions", encoding="UTF-8")
+
+    return publish(spark, output_dir, write)
+
+
+def read_tuned_predictions(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The predictions published last under `output_dir`, with the settings of the model that made them."""
+    run = published(spark, output_dir)
+    settings = spark.read.schema("max_depth int, num_trees int, feature_set string").json(f"{run}/settings").first()
+    scored = read_prediction_files(spark, f"{run}/predictions")
+    return scored.withColumns({name: F.lit(value) for name, value in settings.asDict().items()})
+
+
+def tune_and_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predictions of the tuned forest for every unlabelled pair row, read back from where they are published."""
+    output_dir = scratch_path(spark, "tuned_model")
+    publish_tuned_model(spark, base_dir, output_dir)
+    return read_tuned_predictions(spark, output_dir)
 
 
 def holdout_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -284,14 +332,16 @@ def save_models(embeddings: Word2VecModel, model: PipelineModel, model_dir: str)
     model.write().save(f"{model_dir}/forest")
 
 
-def score_with_models(spark: SparkSession, base_dir: str, model_dir: str, output_dir: str) -> DataFrame:
-    """Scores unlabelled pairs with word vectors and a forest saved by an earlier run."""
+def predict_with_saved(spark: SparkSession, base_dir: str, model_dir: str) -> DataFrame:
+    """(id, prediction) of the unlabelled pair rows by the models that `save_models` wrote."""
     embeddings = Word2VecModel.load(f"{model_dir}/word_vectors")
     model = PipelineModel.load(f"{model_dir}/forest")
-    src = inputs(spark, base_dir)
-    features = pair_feature_rows(src, embeddings, labelled=False)
-    scored = predict(model, features).select("id", "prediction")
-    write_predictions(scored, output_dir)
+    return predict(model, pair_feature_rows(inputs(spark, base_dir), embeddings, labelled=False)).select("id", "prediction")
+
+
+def score_with_models(spark: SparkSession, base_dir: str, model_dir: str, output_dir: str) -> DataFrame:
+    """Scores unlabelled pairs with word vectors and a forest saved by an earlier run."""
+    write_predictions(predict_with_saved(spark, base_dir, model_dir), output_dir)
     return read_predictions(spark, output_dir)
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import time
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +10,7 @@ from pyspark.sql import types as T
 
 from relevo.functions.keys import whole_number
 from relevo.functions.text import MISSING_VALUE_TEXTS
+from relevo.sources.published import publish, published
 
 # ISO 8601 with microseconds and the zone offset, so timestamps survive a round trip.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -87,18 +86,16 @@ def write_csv(df: DataFrame, path: str, encoding: str = "ISO-8859-1", single_fil
 
 
 def write_predictions(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Publishes `id,prediction` rows under `path` in place of the last ones.
+    """Publishes `id,prediction` rows as CSV under `path` in place of the last ones."""
+    rows = df.select("id", "prediction")
+    publish(df.sparkSession, path, lambda run: write_csv(rows, run, encoding="UTF-8", single_file=single_file))
 
-    Each call writes CSV files to a new run=<time> folder and then a record in
-    `published`. Readers follow the newest record, so they see either the old
-    or the new predictions in full, and nothing is deleted.
-    """
-    run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    write_csv(df.select("id", "prediction"), f"{path}/run={run}", encoding="UTF-8", single_file=single_file)
-    df.sparkSession.range(1).select(F.lit(run).alias("run")).write.mode("append").parquet(f"{path}/published")
+
+def read_prediction_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `id,prediction` CSV files of one folder."""
+    return spark.read.option("header", True).schema(PREDICTION_SCHEMA).csv(path)
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """The predictions published last under `path`."""
-    run = spark.read.schema("run string").parquet(f"{path}/published").agg(F.max("run")).first()[0]
-    return spark.read.option("header", True).schema(PREDICTION_SCHEMA).csv(f"{path}/run={run}")
+    return read_prediction_files(spark, published(spark, path))
