@@ -35,6 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--source", action="append", required=True, metavar="TABLE=PATH",
                         help="a source file, e.g. train_pairs=/raw/train.csv (repeat per table)")
     ingest.add_argument("--out", required=True, help="folder for the typed tables")
+    ingest.add_argument("--one-line-records", action="store_true", help="no quoted field holds a line break, so large files can be split")
 
     for name, text in (
         ("score", "train on labelled pairs and write a prediction for every unlabelled pair"),
@@ -65,7 +66,7 @@ def main(argv: list[str] | None = None) -> int:
     apply_recommended_conf(spark)
     if args.job == "ingest":
         sources = dict(item.split("=", 1) for item in args.source)
-        report = [row.asDict() for row in ingest_inputs(spark, sources, args.out).collect()]
+        report = [row.asDict() for row in ingest_inputs(spark, sources, args.out, not args.one_line_records).collect()]
         print(json.dumps(report))
     elif args.job == "score" and args.model:
         scored = modeling.score_with_models(spark, args.tables, args.model, args.out)

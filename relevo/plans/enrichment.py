@@ -237,3 +237,17 @@ def assemble_feature_set_a(spark: SparkSession, base_dir: str) -> DataFrame:
         vector_to_array("feature_vector").alias("features"),
         F.when(F.col("labelled"), F.col("label")).alias("label"),
     )
+
+
+def whitespace_score_inflation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enriched pairs of which a match score changes when empty tokens, left by stray spaces, are taken out.
+
+    An empty token matches every word. Each score stands next to its clean twin.
+    """
+    rows = inputs(spark, base_dir).lexical_rows()
+    fields = ("title", "brand", "description")
+    clean = {f"_{name}": F.filter(f"{name}_tokens", lambda t: t != "") for name in ("query", *fields)}
+    scores = {f"clean_{name}_match": token_match_score("_query", f"_{name}", ignore_case=False) for name in fields}
+    changed = [F.col(f"{name}_match") != F.col(f"clean_{name}_match") for name in fields]
+    columns = [column for name in fields for column in (f"{name}_match", f"clean_{name}_match")]
+    return rows.withColumns(clean).withColumns(scores).where(changed[0] | changed[1] | changed[2]).select("id", "labelled", *columns)

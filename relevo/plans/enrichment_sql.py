@@ -155,3 +155,22 @@ SELECT id, labelled,
        CASE WHEN labelled THEN {parse_relevance('relevance')} END AS label
 FROM lexical
 """
+
+_NOT_EMPTY = "list_filter({}, lambda w: w <> '')"
+_CLEAN_SCORES = ",\n           ".join(
+    f"{match_score('q', tokens)} AS {name}_match, "
+    f"{match_score(_NOT_EMPTY.format('q'), _NOT_EMPTY.format(tokens))} AS clean_{name}_match"
+    for name, tokens in (("title", "t"), ("brand", "b"), ("description", "d"))
+)
+
+WHITESPACE_SCORE_INFLATION = with_ctes(ALL_ROWS, KEPT, DESCS, BRANDS, ENRICHED) + f"""
+, tokens AS (
+    SELECT id, labelled, {tokenize('search_term')} AS q, {tokenize('product_title')} AS t, {tokenize('brand')} AS b,
+           {remove_stop_words(tokenize('description'))} AS d
+    FROM enriched
+), scores AS (
+    SELECT id, labelled, {_CLEAN_SCORES} FROM tokens
+)
+SELECT * FROM scores
+WHERE title_match <> clean_title_match OR brand_match <> clean_brand_match OR description_match <> clean_description_match
+"""

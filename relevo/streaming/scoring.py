@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Word2VecModel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,8 @@ from relevo.streaming.pairs import dedupe_pairs_stream, first_deliveries, read_b
 
 def score_pairs_stream(spark: SparkSession, base_dir: str, source_dir: str, output_dir: str,
                        checkpoint_dir: str, embeddings: Word2VecModel, model: PipelineModel,
-                       copy_delay_hours: float = 6.0, max_files_per_trigger: int = 1) -> None:
+                       copy_delay_hours: float = 6.0, max_files_per_trigger: int = 1,
+                       after: Callable[[DataFrame, int], None] | None = None) -> None:
     """Scores the first copy of every pair landing under `source_dir` with fixed models.
 
     The catalogue under `base_dir` is tokenized once when the stream starts
@@ -34,11 +37,11 @@ def score_pairs_stream(spark: SparkSession, base_dir: str, source_dir: str, outp
         splits = hot_key_splits(first, "product_uid")
         keys = product_keys(first)
         sides = (restrict_to_products(descriptions, keys=keys), restrict_to_products(brands, keys=keys))
-        features = pair_feature_rows(src, embeddings, pairs=first, splits=splits, keep=("logged_at",), sides=sides)
-        return predict(model, features).select("id", "prediction", "logged_at")
+        features = pair_feature_rows(src, embeddings, pairs=first, splits=splits, keep=("logged_at", "searched_at"), sides=sides)
+        return predict(model, features).select("id", "prediction", "logged_at", "searched_at")
 
     dedupe_pairs_stream(spark, source_dir, output_dir, checkpoint_dir, copy_delay_hours, transform=score,
-                        max_files_per_trigger=max_files_per_trigger)
+                        max_files_per_trigger=max_files_per_trigger, after=after)
 
 
 def stream_predictions(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 from relevo.operators.catalog import drop_blank_rows, normalize_values
 from relevo.sources.csv import read_csv, read_predictions, write_csv, write_predictions
+from relevo.sources.ingest import ingest_positional
 from relevo.sources.tables import ATTRIBUTE_SCHEMA
 
 SAMPLE = 'product_uid,name,value\n1,"12"" café, x",N/A\n,,\n2,"l1\nl2",None\n3,b,\n'
@@ -73,3 +74,13 @@ def test_command_line_features_and_ingest(spark, data_dir, tmp_folder):
     assert main(["ingest", "--source", f"product_attributes={sample}", "--out", f"{tmp_folder}/typed"]) == 0
     rows = spark.read.parquet(f"{tmp_folder}/typed/product_attributes").count()
     assert rows == 3
+
+
+def test_positional_ingest_keeps_keys_exact(spark, tmp_folder):
+    # A made-up export with keys as decimals, a blank line, a key that is no number and a quoted line break.
+    lines = ["key,what,text", "9223372036854775807.0,a,1", "100001,b,\"x\ny\"", ",,", "2.5,c,", "abc,NA,", "-7.00,d, z "]
+    with open(f"{tmp_folder}/export.csv", "w", encoding="ISO-8859-1") as file:
+        file.write("\n".join(lines))
+    ingest_positional(spark, f"{tmp_folder}/export.csv", ATTRIBUTE_SCHEMA, f"{tmp_folder}/typed")
+    found = {tuple(r) for r in spark.read.parquet(f"{tmp_folder}/typed").collect()}
+    assert found == {(2**63 - 1, "a", "1"), (100001, "b", "x\ny"), (None, "c", None), (None, None, None), (-7, "d", " z ")}

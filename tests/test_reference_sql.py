@@ -23,7 +23,7 @@ CASES = list(_cases())
 
 
 def test_every_reference_sql_has_a_query():
-    assert len(CASES) == 44
+    assert len(CASES) == 45
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
