@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relevo.llm.memo import start_task
+
 # Words are runs of ASCII digits, ASCII letters in either case, and any character outside ASCII.
 ORIGINAL_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 NORMAL_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).translate(bytes(range(256)).lower())
@@ -96,6 +98,7 @@ def find_passages(
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start_task("decontamination")
         finder = PassageFinder(items, window)
         for batch in batches:
             found = [finder.find(value.as_py() or "") for value in batch.column(batch.num_columns - 1)]

@@ -1,9 +1,28 @@
-"""A bounded per-process cache for results that depend on one short string."""
+"""Bounded per-process caches for results that depend on one short string, and their release between operators."""
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable
 
+# What empties each cache that outlives a task.
+CACHES: list[Callable[[], None]] = []
+_running = ""
+
+
+def start_task(operator: str) -> None:
+    """Tells that a task of an operator begins in this process.
+
+    Spark reuses Python workers, so when the operator changes, the caches that the
+    last one filled are emptied and the operators' memory does not add up.
+    """
+    global _running
+    if operator != _running:
+        for empty in CACHES:
+            empty()
+        gc.collect()
+        _running = operator
+
 
 class Memo(dict):
     """Computes missing entries; forgets everything once it holds `limit` keys, so memory stays bounded.

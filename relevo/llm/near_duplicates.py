@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relevo.llm.components import connected_components
-from relevo.llm.memo import Memo
+from relevo.llm.memo import CACHES, Memo, start_task
 from relevo.session import materialize
 
 BANDS, BAND_SIZE = 30, 5
@@ -35,6 +35,7 @@ LARGEST_GROUP = 4000
 HUBS = 64
 
 word_hashes = Memo(xxhash.xxh3_64_intdigest, limit=200_000)
+CACHES.append(word_hashes.clear)
 
 
 def mix(values: np.ndarray, seed: int) -> np.ndarray:
@@ -79,6 +80,7 @@ def describe(texts: DataFrame, size: int) -> DataFrame:
     """(doc_id, n_shingles, set_hash, bands) of rows (doc_id, text); set_hash and bands are null for empty sets."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start_task("near duplicates")
         for batch in batches:
             counts, names, bands = [], [], []
             for value in batch.column(1):
@@ -223,6 +225,7 @@ def group_near_duplicates(
     whole = clusters.join(large, "cluster", "left_anti").select("doc_id", "cluster", F.lit(0).cast("long").alias("part"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        start_task("near duplicates")
         groups = linked_groups([shingle_set(value, size) for value in rows["text"]], percent)
         linked = pd.DataFrame({"a": rows["doc_id"], "b": rows["doc_id"].to_numpy()[groups]})
         return linked[linked["a"] != linked["b"]]

@@ -3,12 +3,14 @@
 The tree is fitted to a bounded sample; every vector is filed in the leaf it
 descends to. A query visits leaves best bin first: a priority queue always opens
 the node whose centre is nearest. How many leaves it visits is calibrated on the
-sample, by widening until enough of the true neighbours are found. Equal vectors
-are filed and compared once.
+sample, by widening until enough of the true neighbours are found. Neighbouring
+leaves are searched together in shards, so a query gets one short list from each
+shard that it visits. Equal vectors are filed and compared once.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from heapq import heappop, heappush
 
@@ -17,9 +19,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from relevo.operators.skew import default_partitions
 from relevo.session import materialize
 
-BLOCK_ROWS = 4096
+# Vectors in a shard, and queries searched there at once, at most.
+SHARD_ROWS = 100_000
+SHARD_QUERIES = 16_384
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -86,6 +91,21 @@ class ClusterTree:
         return int(np.quantile(ranks, recall, method="higher")) if ranks else 1
 
 
+def deal_leaves(held: dict[int, int], shard_rows: int) -> dict[int, tuple[int, int]]:
+    """The first shard of each leaf and how many shards it has, from the leaves' sizes.
+
+    Leaves with neighbouring numbers share a shard; a leaf too large for one has several of its own.
+    """
+    dealt, shard, filled = {}, 0, 0
+    for leaf, n in sorted(held.items()):
+        if filled and filled + n > shard_rows:
+            shard, filled = shard + 1, 0
+        parts = -(-n // shard_rows)
+        dealt[leaf] = (shard, parts)
+        shard, filled = (shard, filled + n) if parts == 1 else (shard + parts, 0)
+    return dealt
+
+
 def usable(vector: str) -> Column:
     """Whether a vector has a direction: components all finite, one of them not zero."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -128,57 +148,92 @@ def nearest_vectors(
                 yield batch.assign(leaf=tree.file(unit(np.stack(batch["embedding"]).astype(float))))
 
     distinct = distinct.where(F.size("embedding") == length)
-    filed = materialize(distinct.mapInPandas(file, "embedding array<float>, ids array<long>, leaf int"), "filed-vectors")
+    kind = distinct.schema["embedding"].dataType.simpleString()
+    filed = materialize(distinct.mapInPandas(file, f"embedding {kind}, ids array<long>, leaf int"), "filed-vectors")
     counts = filed.groupBy("leaf").agg(F.count("*").alias("n"))  # one row for each leaf of the bounded tree
     held = {leaf: n for leaf, n in counts.collect()}
-    blocks = {leaf: -(-n // BLOCK_ROWS) for leaf, n in held.items()}
+    tasks = default_partitions(filed)
+    dealt = deal_leaves(held, min(SHARD_ROWS, -(-sum(held.values()) // tasks)))
 
     # Equal queries are searched once, under their smallest id.
     asked = asked.where(F.size("embedding") == length)
     named = materialize(asked.groupBy("embedding").agg(F.min("query_id").alias("key")), "distinct-queries")
-    query_blocks = max(1, -(-named.count() * visits // (BLOCK_ROWS * tree.leaves)))
+    query_blocks = max(1, -(-named.count() * visits // (SHARD_QUERIES * tree.leaves)))
+    named = named.withColumn("query_block", F.pmod(F.xxhash64("key"), F.lit(query_blocks)).cast("int"))
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
-            for vector, key in zip(batch["embedding"], batch["key"]):
-                seen = 0
+            for vector, key, query_block in zip(batch["embedding"], batch["key"], batch["query_block"]):
+                seen, visited = 0, defaultdict(list)
                 for number, leaf in enumerate(tree.visit(unit(vector[None].astype(float))[0]), 1):
                     seen += held.get(leaf, 0)
-                    found += [(vector, key, leaf, block, key % query_blocks) for block in range(blocks.get(leaf, 0))]
+                    shard, parts = dealt.get(leaf, (0, 0))
+                    for part in range(parts):
+                        visited[shard + part].append(leaf)
                     if number >= visits and seen > k:
                         break
-            yield pd.DataFrame(found, columns=["embedding", "key", "leaf", "block", "query_block"])
+                found += [(vector, key, query_block, shard, leaves) for shard, leaves in visited.items()]
+            yield pd.DataFrame(found, columns=["embedding", "key", "query_block", "shard", "leaves"])
+
+    def roughly_nearest(points: np.ndarray, leaf_of: np.ndarray, wanted: np.ndarray, leaves: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of queries and points in the leaves they visit: a few more of the nearest than needed, which exact scores can order otherwise."""
+        visitors = defaultdict(list)
+        for at, visited in enumerate(leaves):
+            for leaf in visited:
+                visitors[leaf].append(at)
+        asker, found, scores = [], [], []
+        for leaf, queries in visitors.items():
+            start, end = np.searchsorted(leaf_of, [leaf, leaf + 1])
+            first = min(k + 5, end - start)
+            if first:
+                rough = wanted[queries] @ points[start:end].T
+                at = np.argpartition(-rough, first - 1, axis=1)[:, :first]
+                asker.append(np.repeat(queries, first))
+                scores.append(np.take_along_axis(rough, at, axis=1).ravel())
+                found.append(start + at.ravel())
+        if not found:
+            return np.empty(0, int), np.empty(0, int)
+        asker, found, scores = map(np.concatenate, (asker, found, scores))
+        order = np.lexsort((-scores, asker))
+        rank = np.arange(len(order)) - np.searchsorted(asker[order], asker[order])
+        order = order[rank < k + 5]
+        return asker[order], found[order]
 
     def search(near: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         if near.empty or asking.empty:
             return pd.DataFrame({"key": [], "vec_id": [], "score": []})
-        points, wanted = (np.stack(rows["embedding"]).astype(float) for rows in (near, asking))
-        lengths, wanted_lengths = np.linalg.norm(points, axis=1), np.linalg.norm(wanted, axis=1)
-        rough = wanted @ (points / lengths[:, None]).T
-        # A few more than needed, since the exact scores can order near ties otherwise.
-        first = min(k + 5, len(points))
-        at = np.argpartition(-rough, first - 1, axis=1)[:, :first].ravel()
-        asker = np.repeat(np.arange(len(wanted)), first)
-        scores = np.einsum("ij,ij->i", points[at], wanted[asker]) / (lengths[at] * wanted_lengths[asker])
-        ids = near["ids"].to_numpy()[at]
-        copies = [len(names) for names in ids]
-        asker, scores, ids = np.repeat(asker, copies), np.repeat(scores, copies), np.concatenate(ids)
-        order = np.lexsort((ids, -scores, asker))
-        rank = np.arange(len(order)) - np.searchsorted(asker[order], asker[order])
-        order = order[rank <= k]
-        return pd.DataFrame({"key": asking["key"].to_numpy()[asker[order]], "vec_id": ids[order], "score": scores[order]})
-
-    leaves = vectors.sparkSession.createDataFrame(list(blocks.items()) or [(0, 1)], "leaf int, blocks int")
-    near = filed.join(F.broadcast(leaves), "leaf").select(
+        near = near.sort_values("leaf", ignore_index=True)
+        points = np.stack(near["embedding"]).astype(float)
+        lengths, answers = np.linalg.norm(points, axis=1), []
+        directions = points / lengths[:, None]
+        for begin in range(0, len(asking), 256):
+            chunk = asking.iloc[begin : begin + 256]
+            wanted = np.stack(chunk["embedding"]).astype(float)
+            asker, at = roughly_nearest(directions, near["leaf"].to_numpy(), wanted, chunk["leaves"])
+            scores = np.einsum("ij,ij->i", points[at], wanted[asker]) / (lengths[at] * np.linalg.norm(wanted, axis=1)[asker])
+            ids = near["ids"].to_numpy()[at]
+            copies = [len(names) for names in ids]
+            asker, scores, ids = np.repeat(asker, copies), np.repeat(scores, copies), np.concatenate([*ids, np.empty(0, int)]).astype(int)
+            order = np.lexsort((ids, -scores, asker))
+            rank = np.arange(len(order)) - np.searchsorted(asker[order], asker[order])
+            order = order[rank <= k]
+            answers.append(pd.DataFrame({"key": chunk["key"].to_numpy()[asker[order]], "vec_id": ids[order], "score": scores[order]}))
+        return pd.concat(answers)
+
+    shards = [(leaf, *place) for leaf, place in dealt.items()] or [(0, 0, 1)]
+    places = vectors.sparkSession.createDataFrame(shards, "leaf int, first_shard int, parts int")
+    near = filed.join(F.broadcast(places), "leaf").select(
         "leaf",
-        F.pmod(F.xxhash64("ids"), F.col("blocks")).cast("int").alias("block"),
+        (F.col("first_shard") + F.pmod(F.xxhash64("ids"), F.col("parts"))).cast("int").alias("shard"),
         F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"),
         "embedding",
         "ids",
     )
-    routed = named.mapInPandas(route, "embedding array<float>, key long, leaf int, block int, query_block int")
-    place = ["leaf", "block", "query_block"]
+    routed = named.repartition(tasks, "key").mapInPandas(
+        route, f"embedding {kind}, key long, query_block int, shard int, leaves array<int>"
+    )
+    place = ["shard", "query_block"]
     found = near.groupBy(place).cogroup(routed.groupBy(place)).applyInPandas(search, "key long, vec_id long, score double")
     best = Window.partitionBy("key").orderBy(F.desc("score"), "vec_id")
     found = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k + 1).drop("rank")

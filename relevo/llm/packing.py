@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from relevo.llm.memo import Memo
+from relevo.llm.memo import CACHES, Memo, start_task
 from relevo.llm.token_counts import byte_letters, worker_file
 from relevo.session import materialize
 
@@ -43,10 +43,10 @@ PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_²³¹¼½¾]+|[\d²³¹¼
 
 
 def best_fit(packing: Packing, pieces: list[int], lengths: list[int], capacity: int) -> Packing:
-    """Puts each piece, longest first, into the sequence it fills best, or into a new one."""
+    """Puts each piece in turn into the sequence it fills best, or into a new one."""
     room = sorted((capacity - sum(lengths[i] for i in group), at) for at, group in enumerate(packing))
     packing = [list(group) for group in packing]
-    for piece in sorted(pieces, key=lambda i: (-lengths[i], i)):
+    for piece in pieces:
         at = bisect_left(room, (lengths[piece], -1))
         if at < len(room):
             free, group = room.pop(at)
@@ -65,32 +65,27 @@ def cross(giver: Packing, taker: Packing, lengths: list[int], capacity: int, dic
     held = {i for group in injected for i in group}
     kept = [group for group in taker if held.isdisjoint(group)]
     displaced = [i for group in taker if not held.isdisjoint(group) for i in group if i not in held]
-    return best_fit(injected + kept, displaced, lengths, capacity)
+    return best_fit(injected + kept, sorted(displaced, key=lambda i: (-lengths[i], i)), lengths, capacity)
 
 
 def evolve(
-    lengths: list[int], capacity: int, elites: list[Packing], seed: int, population: int = 4, generations: int = 5
+    lengths: list[int], capacity: int, elites: list[Packing], seed: int, population: int = 5, generations: int = 30
 ) -> Packing:
-    """The best packing found from the given elites and random starts.
+    """The best packing bred from the given elites and from packings of the pieces in random order.
 
-    Stops as soon as the number of sequences equals the proven minimum, the
-    total length divided by the capacity.
+    In every generation a child of two of the better packings takes the place of
+    the worst. Ends early when the number of sequences equals the proven minimum,
+    the total length divided by the capacity.
     """
     dice = random.Random(seed)
     fewest = -(-sum(lengths) // capacity)
-    everything = list(range(len(lengths)))
 
     def cost(packing: Packing) -> tuple[int, int]:
         return len(packing), -sum(sum(lengths[i] for i in group) ** 2 for group in packing)
 
-    people = elites or [best_fit([], everything, lengths, capacity)]
-    best = min(people, key=cost)
-    if len(best) <= fewest:
-        return best
+    people = list(elites)
     while len(people) < population:
-        shuffled = dice.sample(everything, len(everything) // 4)
-        start = best_fit([], shuffled, lengths, capacity)
-        people.append(best_fit(start, sorted(set(everything) - set(shuffled)), lengths, capacity))
+        people.append(best_fit([], dice.sample(range(len(lengths)), len(lengths)), lengths, capacity))
     for _ in range(generations):
         people.sort(key=cost)
         if len(people[0]) <= fewest:
@@ -210,6 +205,9 @@ def load_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
+CACHES.append(load_encoder.cache_clear)
+
+
 def cut_documents(
     documents: DataFrame, vocabulary: str, capacity: int, end_id: int, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -220,6 +218,7 @@ def cut_documents(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start_task("packing")
         encoder = load_encoder(worker_file(vocabulary))
         end = array("I", [end_id]).tobytes()
         for batch in batches:

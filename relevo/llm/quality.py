@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relevo.llm.decontamination import words_of
-from relevo.llm.memo import Memo
+from relevo.llm.memo import CACHES, Memo, start_task
 
 FEATURES = 1 << 20
 
@@ -36,6 +36,7 @@ def features_of_word(word: bytes) -> bytes:
 
 
 word_features = Memo(features_of_word, limit=200_000)
+CACHES.append(word_features.clear)
 
 UPPER, SPACE = (np.array([chr(b) in chars for b in range(256)]) for chars in ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", " \t\r\n"))
 SYMBOL = np.array([33 <= b < 127 and not chr(b).isalnum() and chr(b) not in ".,;:'\"()?-" for b in range(256)])
@@ -129,6 +130,7 @@ def fit_grades(documents: DataFrame, ratings: DataFrame, n_grades: int, rows: in
     sample = ratings.where(F.col("grade").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start_task("quality")
         for batch in batches:
             features = [features_of(value.as_py()) for value in batch.column(1)]
             columns = [batch.column(0), pa.array(features, pa.list_(pa.int32()))]
@@ -151,6 +153,7 @@ def grade_documents(documents: DataFrame, model: GradeModel, least: float = 0.35
     """
 
     def grade(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start_task("quality")
         for batch in batches:
             chances = [model.chances(features_of(value.as_py())) for value in batch.column(batch.num_columns - 1)]
             columns = [pa.array([c.sum() for c in chances], pa.float64()), pa.array([c[-1] for c in chances], pa.float64())]

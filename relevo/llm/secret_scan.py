@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relevo.llm.memo import start_task
+
 KINDS = ("assign", "access", "hex", "random")
 ASSIGNMENT = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -64,6 +66,7 @@ def count_pairs(documents: DataFrame, text: str = "text") -> DataFrame:
     """How often each character class follows another, in known secrets and in all other text of all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start_task("secret scan")
         ordinary = np.zeros(N_CLASSES**2, dtype=np.int64)
         secret = ordinary.copy()
         for batch in batches:

@@ -21,7 +21,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relevo.llm.memo import Memo
+from relevo.llm.memo import CACHES, Memo, start_task
 
 # The split rule that byte-level vocabularies of this kind are built with.
 PIECES = regex.compile(
@@ -120,6 +120,9 @@ def load_merger(path: str) -> PairMerger:
     return PairMerger(path)
 
 
+CACHES.append(load_merger.cache_clear)
+
+
 def worker_file(path: str) -> str:
     """The path itself where the worker sees it, else the copy that SparkContext.addFile shipped."""
     return path if os.path.exists(path) else SparkFiles.get(os.path.basename(path))
@@ -135,6 +138,7 @@ def count_tokens(documents: DataFrame, vocabulary: str, limit: int = 1024, text:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start_task("token counts")
         merger = load_merger(worker_file(vocabulary))
         for batch in batches:
             tokens = [merger.count(value.as_py() or "") for value in batch.column(batch.num_columns - 1)]
