@@ -1,10 +1,9 @@
 """Grades documents with an ordinal regression on hashed text.
 
-Ratings are ordered grades, which a document climbs step by step: the chance to
-get from grade j past it is a logistic function of weights that the hashed text
-features have at this step. Each step has its own weights, since what makes a
-text poor is not what makes it toxic. The products of these chances give the
-expected grade and the chance of the best grade, by which documents are selected.
+Ratings are ordered grades. One set of weights for the hashed text features gives
+each document a score, and ordered thresholds turn it into the chances of
+exceeding each grade. They give the expected grade and the chance of the best
+grade, by which documents are selected.
 """
 
 from __future__ import annotations
@@ -69,55 +68,67 @@ def features_of(text: str | None) -> np.ndarray:
 
 
 class GradeModel:
-    """Weights of the features for each step from a grade to the next, fitted by gradient steps on the likelihood of the grades."""
+    """Cumulative-link regression: the chance of a grade above j is a logistic function of a document's score plus threshold j.
 
-    def __init__(self, rows: list[np.ndarray], grades: np.ndarray, n_grades: int, rounds: int = 300, sure: float = 3.0, shrink: float = 0.1):
-        self.weights = np.zeros((n_grades - 1, FEATURES), np.float32)
-        self.base = np.zeros(n_grades - 1)
+    The score is the sum of the weights of its features, shared by all grades; the
+    thresholds fall from grade to grade. Both are fitted by gradient steps on the
+    likelihood of the grades.
+    """
+
+    def __init__(self, rows: list[np.ndarray], grades: np.ndarray, n_grades: int, rounds: int = 1000, sure: float = 3.0, shrink: float = 0.01):
+        self.weights = np.zeros(FEATURES, np.float32)
         self.trained = len(rows) > 0
-        held = np.zeros((n_grades, FEATURES), np.int32)
-        for row, grade in zip(rows, grades):
-            held[grade, row] += 1
-        for step in range(n_grades - 1):
-            reached = [row for row, grade in zip(rows, grades) if grade >= step]
-            passed = (grades[grades >= step] > step).astype(float)
-            if reached:
-                self.fit_step(step, reached, passed, held[step], held[step:].sum(axis=0), rounds, sure, shrink)
-
-    def fit_step(
-        self, step: int, rows: list[np.ndarray], passed: np.ndarray, failed: np.ndarray, counts: np.ndarray, rounds: int, sure: float, shrink: float
-    ) -> None:
-        """Logistic regression of who gets past a grade; `failed` and `counts` are the documents with each feature."""
-        share = 1 - passed.mean()
-        self.base[step] = np.log((passed.sum() + 0.5) / (len(rows) - passed.sum() + 0.5))
-        if share in (0, 1):
+        above = np.array([(grades > grade).sum() for grade in range(n_grades - 1)])
+        self.thresholds = np.log((above + 0.5) / (len(rows) - above + 0.5))
+        if not self.trained:
             return
-        # Most words say nothing about quality, and together they would outweigh those that do. So a feature needs a share
-        # of failures that chance rarely gives, by the likelihood ratio, which also holds for words in very few documents.
-        own = failed / np.maximum(counts, 1)
-        surprise = failed * np.log(np.maximum(own, 1e-12) / share) + (counts - failed) * np.log(np.maximum(1 - own, 1e-12) / (1 - share))
-        # Words only count against a document: long ones have more of the harmless words, which must not make up for the others.
+        # Levels may count for or against a document. Words only count against it: long texts have more of the harmless ones.
         free = np.isin(np.arange(FEATURES), MEASURED)
-        telling = (2 * surprise >= sure**2) & ((own > share) | free)
+        telling = self.telling_features(rows, grades, n_grades, sure, free)
         rows = [row[telling[row]] for row in rows]
         owner = np.repeat(np.arange(len(rows)), [len(row) for row in rows])
         numbers, at = np.unique(np.concatenate(rows), return_inverse=True)
-        weights, base = np.zeros(len(numbers)), self.base[step : step + 1]
-        slopes = np.full(len(numbers), 1e-8), np.full(1, 1e-8)
+        weights = np.zeros(len(numbers))
+        slopes = np.full(len(numbers), 1e-8), np.full(n_grades - 1, 1e-8)
+        top = np.arange(n_grades - 1)
         for _ in range(rounds):
-            scores = base + np.bincount(owner, weights[at], minlength=len(rows))
-            missed = passed - 1 / (1 + np.exp(-np.clip(scores, -30, 30)))
-            pulls = np.bincount(at, missed[owner], minlength=len(numbers)) - shrink * weights, missed.sum(keepdims=True)
-            for value, slope, pull in zip((weights, base), slopes, pulls):
-                slope += pull**2
-                value += 0.6 * pull / np.sqrt(slope)
+            scores = np.bincount(owner, weights[at], minlength=len(rows))
+            chances = 1 / (1 + np.exp(-np.clip(scores[:, None] + self.thresholds, -30, 30)))
+            bounded = np.hstack([np.ones((len(rows), 1)), chances, np.zeros((len(rows), 1))])
+            higher, beyond = (np.take_along_axis(bounded, (grades + up)[:, None], axis=1)[:, 0] for up in (0, 1))
+            pull = np.bincount(at, (1 - higher - beyond)[owner], minlength=len(numbers)) - shrink * weights
+            steep = chances * (1 - chances) / np.maximum(higher - beyond, 1e-9)[:, None]
+            lift = (steep * ((grades[:, None] == top + 1).astype(float) - (grades[:, None] == top))).sum(axis=0)
+            for value, slope, change in zip((weights, self.thresholds), slopes, (pull, lift)):
+                slope += change**2
+                value += 0.6 * change / np.sqrt(slope)
             np.minimum(weights, 0, out=weights, where=~free[numbers])
-        self.weights[step, numbers] = weights
+            np.minimum.accumulate(self.thresholds, out=self.thresholds)
+        self.weights[numbers] = weights
+
+    @staticmethod
+    def telling_features(rows: list[np.ndarray], grades: np.ndarray, n_grades: int, sure: float, free: np.ndarray) -> np.ndarray:
+        """Which features go with a higher share of low grades than chance explains, by the likelihood ratio.
+
+        Most words say nothing about quality, and together they would outweigh those
+        that do. A grade is held against all documents that reach it.
+        """
+        held = np.zeros((n_grades, FEATURES), np.int32)
+        for row, grade in zip(rows, grades):
+            held[grade, row] += 1
+        telling = np.zeros(FEATURES, bool)
+        for step in range(n_grades - 1):
+            failed, counts = held[step], held[step:].sum(axis=0)
+            share = (grades == step).sum() / max(1, (grades >= step).sum())
+            if 0 < share < 1:
+                own = failed / np.maximum(counts, 1)
+                surprise = failed * np.log(np.maximum(own, 1e-12) / share) + (counts - failed) * np.log(np.maximum(1 - own, 1e-12) / (1 - share))
+                telling |= (2 * surprise >= sure**2) & ((own > share) | free)
+        return telling
 
     def chances(self, features: np.ndarray) -> np.ndarray:
         """The chance of a grade above 0, above 1, and so on."""
-        scores = self.weights[:, features].sum(axis=1) + self.base
-        return np.cumprod(1 / (1 + np.exp(-np.clip(scores, -30, 30))))
+        return 1 / (1 + np.exp(-np.clip(self.weights[features].sum() + self.thresholds, -30, 30)))
 
 
 def fit_grades(documents: DataFrame, ratings: DataFrame, n_grades: int, rows: int = 10_000) -> GradeModel:
@@ -144,7 +155,7 @@ def fit_grades(documents: DataFrame, ratings: DataFrame, n_grades: int, rows: in
     return GradeModel([row.values.to_numpy() for row in found["features"]], found["grade"].to_numpy().astype(int), n_grades)
 
 
-def grade_documents(documents: DataFrame, model: GradeModel, least: float = 0.35) -> DataFrame:
+def grade_documents(documents: DataFrame, model: GradeModel, least: float = 0.7) -> DataFrame:
     """Adds expected_grade, best_chance and accepted (best_chance >= least) to every document.
 
     A null text counts as empty and is graded like one. Repeated rows are graded
