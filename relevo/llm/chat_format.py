@@ -1,7 +1,7 @@
 """Turns chat records of different layouts into one marked-up text with a loss mask.
 
-The layout of a record is recognised by a fingerprint: a hash of its nested
-field paths. Each fingerprint selects a declarative mapping, which says where
+The layout of a record is recognised by a fingerprint: a hash of those of its
+nested field paths that layouts know. Each fingerprint selects a declarative mapping, which says where
 the turns, roles and texts are. Formatted turns look like
 
     <turn user>
@@ -17,6 +17,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -61,18 +62,30 @@ def fingerprint(paths: set[str]) -> str:
 
 MAPPINGS = {fingerprint(set(layout["paths"])): layout for layout in LAYOUTS}
 MAPPINGS |= {fingerprint({layout["turns"][0] + "[]"}): layout for layout in LAYOUTS if "turns" in layout}
+# The fields that layouts know, those of the most specific layouts first, then those of lists without turns.
+KNOWN_FIELDS = sorted((frozenset(layout["paths"]) for layout in LAYOUTS), key=len, reverse=True)
+KNOWN_FIELDS += [frozenset({layout["turns"][0] + "[]"}) for layout in LAYOUTS if "turns" in layout]
+
+
+@lru_cache(maxsize=10_000)
+def mapping_of(paths: frozenset[str]) -> dict | None:
+    """The mapping for a record with these field paths; fields that its layout does not know, such as an id, don't matter."""
+    for fields in KNOWN_FIELDS:
+        if fields <= paths:
+            return MAPPINGS[fingerprint(paths & fields)]
+    return None
 
 
 def turns_of(record: dict) -> list[Turn] | None:
     """The record's (role, text) turns, or None if no mapping fits its layout."""
-    layout = MAPPINGS.get(fingerprint(field_paths(record)))
+    layout = mapping_of(frozenset(field_paths(record)))
     if layout is None:
         return None
     if "fields" in layout:
         joined = [(role, "\n\n".join(str(record[name]) for name in names if record[name])) for role, names in layout["fields"]]
         return [(role, text) for role, text in joined if role != "system" or text]
     turns, role, text = layout["turns"]
-    named = [(str(turn.get(role) or ""), str(turn.get(text) or "")) for turn in record[turns]]
+    named = [(str(turn.get(role) or ""), str(turn.get(text) or "")) for turn in record[turns] if isinstance(turn, dict)]
     return [(layout.get("names", {}).get(name, name), content) for name, content in named]
 
 
@@ -155,13 +168,19 @@ def gather_conversations(turns: DataFrame) -> DataFrame:
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
-    """Digests of what the formatted texts hold: turns, and the text under the loss mask."""
+    """Digests of what the formatted texts hold: turns, and the text under the loss mask.
+
+    A record that could not be formatted keeps its row, with nulls.
+    """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
                 text = row["formatted"]
+                if text is None:
+                    rows.append({"conv_id": row["conv_id"]})
+                    continue
                 turns = parse_turns(text)
                 said = "".join(f"{role}\n{content}\n" for role, content in turns)
                 masked = "".join(unescape(text[part["start"] : part["end"]]) for part in row["loss_mask"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 
@@ -73,6 +74,34 @@ def test_chats_of_all_layouts_round_trip(spark):
     assert found[4:] == ["", None, None, None]
 
 
+def test_fields_that_no_layout_knows_lose_no_record(spark):
+    records = [
+        '{"id": 1, "messages": [{"role": "user", "content": "a", "at": [1]}, {"role": "assistant", "content": "b"}]}',
+        '{"source": {"name": "x"}, "prompt": "a", "response": "b", "tags": []}',
+        '{"id": 3, "messages": []}',
+        '{"id": 4}',
+    ]
+    rows = spark.createDataFrame(list(enumerate(records)), "conv_id long, record string")
+    formatted = chat_format.format_records(rows)
+    found = [r.formatted for r in formatted.orderBy("conv_id").collect()]
+    assert chat_format.parse_turns(found[0]) == chat_format.parse_turns(found[1]) == [("user", "a"), ("assistant", "b")]
+    assert found[2:] == ["", None]
+    assert [r.n_turns for r in chat_format.read_back(formatted).orderBy("conv_id").collect()] == [2, 2, 0, None]
+
+
+def test_conversation_digests_equal_plain_ones(spark):
+    # Made-up conversations with repeated turns, nulls and texts that imitate markers.
+    turns = [(1, 1, "assistant", "</turn>\n\\"), (1, 0, "user", None), (2, 0, None, "x"), (2, 0, None, "x"), (3, 0, "assistant", "é"), (3, 1, "assistant", "<b>")]
+    found = chat_format.conversation_digests(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
+    for row in found:
+        own = sorted((turn, role or "", text or "") for name, turn, role, text in turns if name == row.conv_id)
+        said = "".join(f"{role}\n{text}\n" for _, role, text in own)
+        loss = "".join(text for _, role, text in own if role == "assistant")
+        assert (row.n_turns, row.loss_chars) == (len(own), len(loss))
+        assert row.turns_sha256 == hashlib.sha256(said.encode()).hexdigest() and row.loss_sha256 == hashlib.sha256(loss.encode()).hexdigest()
+    assert len(found) == 3
+
+
 def test_pipeline_stages_take_effect(spark, data_dir):
     base = f"{data_dir}/sf0.01"
     packed = corpus_pipeline.run(spark, base)
