@@ -24,6 +24,8 @@ from relevo.session import materialize
 
 # Vectors in a shard, and queries searched there at once, at most.
 SHARD_ROWS = 100_000
+# Shards that smaller tables are cut into, so that several tasks share the search.
+LEAST_SHARDS = 12
 SHARD_QUERIES = 16_384
 
 
@@ -152,8 +154,7 @@ def nearest_vectors(
     filed = materialize(distinct.mapInPandas(file, f"embedding {kind}, ids array<long>, leaf int"), "filed-vectors")
     counts = filed.groupBy("leaf").agg(F.count("*").alias("n"))  # one row for each leaf of the bounded tree
     held = {leaf: n for leaf, n in counts.collect()}
-    tasks = default_partitions(filed)
-    dealt = deal_leaves(held, min(SHARD_ROWS, -(-sum(held.values()) // tasks)))
+    dealt = deal_leaves(held, min(SHARD_ROWS, -(-sum(held.values()) // LEAST_SHARDS)))
 
     # Equal queries are searched once, under their smallest id.
     asked = asked.where(F.size("embedding") == length)
@@ -230,7 +231,7 @@ def nearest_vectors(
         "embedding",
         "ids",
     )
-    routed = named.repartition(tasks, "key").mapInPandas(
+    routed = named.repartition(default_partitions(named), "key").mapInPandas(
         route, f"embedding {kind}, key long, query_block int, shard int, leaves array<int>"
     )
     place = ["shard", "query_block"]
