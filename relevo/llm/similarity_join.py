@@ -106,20 +106,22 @@ def describe(texts: DataFrame, size: int, percent: int, frequent: np.ndarray) ->
     return texts.mapInArrow(apply, f"doc_id long, n_shingles long, set_hash binary, {bitmaps}, leading array<long>")
 
 
-def with_sets(pairs: DataFrame, sets: DataFrame, bits: str) -> DataFrame:
-    """Pairs (a, b) with the sizes and signatures of both: a, b, size_a, bits_a, size_b, bits_b."""
+def with_sets(pairs: DataFrame, sets: DataFrame, **columns: str) -> DataFrame:
+    """Pairs (a, b) with columns of both sets; `size="n_shingles"` adds size_a and size_b, for example."""
     for side in "ab":
-        named = sets.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"size_{side}"), F.col(bits).alias(f"bits_{side}"))
+        named = sets.select(F.col("doc_id").alias(side), *[F.col(c).alias(f"{name}_{side}") for name, c in columns.items()])
         pairs = pairs.join(named.hint("merge"), side)
     return pairs
 
 
 def possible_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose short signatures leave room for `percent` common shingles."""
+    """The pairs (a, b) whose sizes, and then short signatures, leave room for `percent` common shingles."""
+    sized = with_sets(pairs, sets, size="n_shingles")
+    pairs = sized.where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")).select("a", "b")
     different = F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     n_different = F.aggregate(different, F.lit(0), lambda n, x: n + x)
     within = (100 + percent) * n_different <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
-    return with_sets(pairs, sets, "bits").where(within).select("a", "b")
+    return with_sets(pairs, sets, size="n_shingles", bits="bits").where(within).select("a", "b")
 
 
 def likely_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -133,7 +135,7 @@ def likely_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             within = (100 + percent) * different <= (100 - percent) * sizes
             yield batch.select(["a", "b"]).filter(pa.array(within, pa.bool_()))
 
-    return with_sets(pairs, sets, "long_bits").mapInArrow(apply, "a long, b long")
+    return with_sets(pairs, sets, size="n_shingles", bits="long_bits").mapInArrow(apply, "a long, b long")
 
 
 def compare_tiles(tiles: DataFrame, percent: int) -> DataFrame:
@@ -204,7 +206,8 @@ def confirmed_links(texts: DataFrame, pairs: DataFrame, size: int, percent: int)
                     found.append((name, b))
         return pd.DataFrame(found, columns=["a", "b"])
 
-    return texts.join(others.unionByName(own), "doc_id").groupBy("b", "block").applyInPandas(compare, "a long, b long")
+    # One plan at every size: the texts are shuffled, never the pairs broadcast.
+    return texts.join(others.unionByName(own).hint("merge"), "doc_id").groupBy("b", "block").applyInPandas(compare, "a long, b long")
 
 
 def join_similar(documents: DataFrame, size: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
@@ -230,7 +233,7 @@ def join_similar(documents: DataFrame, size: int = 5, percent: int = 80, text: s
 
     pairs = meetings.where("doc_id != least").select(F.col("doc_id").alias("a"), F.col("least").alias("b")).distinct()
     likely = materialize(likely_links(possible_links(pairs, sets, percent), sets, percent), "likely-links")
-    links = materialize(confirmed_links(texts, likely.hint("merge"), size, percent), "links")
+    links = materialize(confirmed_links(texts, likely, size, percent), "links")
 
     components = materialize(connected_components(links), "linked-sets")
     tiles = remaining_groups(meetings, components, TILE_ROWS)
