@@ -99,3 +99,8 @@ def salted_left_join(left: DataFrame, right: DataFrame, key: str, splits: Mappin
     if SALT not in left.columns:
         left = salt_big_side(left, key, splits, salt_by)
     return left.join(replicate_small_side(right, key, splits), [key, SALT], "left")
+
+
+def left_join_hot(left: DataFrame, right: DataFrame, key: str, salt_by: Sequence[str]) -> DataFrame:
+    """Left outer equi-join that looks for the hot keys of `left` itself and splits them."""
+    return salted_left_join(left, right, key, hot_key_splits(left, key), salt_by).drop(SALT)

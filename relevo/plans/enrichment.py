@@ -25,6 +25,7 @@ from relevo.operators.model import assemble_features
 from relevo.operators.pairs import parse_relevance, unlabelled_rows
 from relevo.operators.skew import salted_left_join
 from relevo.plans.common import inputs, numeric_label
+from relevo.session import materialize
 
 ENRICHED_COLUMNS = ("id", "labelled", "product_uid", "search_term", "product_title", "description", "brand")
 
@@ -169,12 +170,12 @@ def preview_pairs(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """The first `n` enriched labelled rows by id, brand and description.
 
     Enrichment never drops an id, so the first rows come from the `n`
-    smallest ids (a top-n, reduced per task). The catalogue is first cut to
+    smallest ids (a top-n, reduced per task), found once. The catalogue is first cut to
     those pairs' products by a broadcast semi-join on at most `n` keys, so
     the descriptions are not shuffled to enrich a handful of pairs.
     """
     src = inputs(spark, base_dir)
-    first_ids = src.kept_pairs(labelled=True).orderBy("id").limit(n)
+    first_ids = materialize(src.kept_pairs(labelled=True).orderBy("id").limit(n), "first_pairs")
     rows = enrich_with_sides(
         first_ids,
         restrict_to_products(descriptions_side(src.descriptions), first_ids),

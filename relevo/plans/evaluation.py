@@ -11,7 +11,9 @@ from relevo.functions.text import normalize_phrase
 from relevo.operators.embeddings import embed_tokens, fit_embeddings
 from relevo.operators.features import ALL_FEATURES, LEXICAL_FEATURES, vector_features
 from relevo.operators.model import predict, predict_with_spread, rmse, train_forest
-from relevo.operators.pairs import holdout_bucket
+from relevo.operators.pairs import holdout_bucket, parse_relevance
+from relevo.operators.ranking import number_rows
+from relevo.operators.skew import left_join_hot
 from relevo.plans.common import SearchInputs, inputs
 from relevo.plans.modeling import fit_models, training_corpus
 from relevo.plans.pairs import utc_day
@@ -129,3 +131,57 @@ def most_uncertain_pairs(src: SearchInputs, n: int = 1000) -> DataFrame:
 def pairs_to_rate_next(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 1,000 unlabelled pairs that human raters should grade next."""
     return most_uncertain_pairs(inputs(spark, base_dir))
+
+
+def label_noise_limit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far human grades of the same phrase and product differ: the error no model can be expected to beat."""
+    labels = inputs(spark, base_dir).kept_pairs(labelled=True).select(
+        normalize_phrase("search_term").alias("phrase"), "product_uid", parse_relevance("relevance").alias("label")
+    )
+    labels = labels.where((F.col("phrase") != "") & F.col("label").isNotNull())
+    groups = labels.groupBy("phrase", "product_uid").agg(F.count(F.lit(1)).alias("n"), F.var_pop("label").alias("spread"))
+    return groups.where(F.col("n") > 1).agg(
+        F.count(F.lit(1)).alias("groups"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("ids"),
+        F.sqrt(F.sum(F.col("spread") * F.col("n")) / F.sum(F.col("n") - 1)).alias("noise_rmse"),
+    )
+
+
+def rank_phrases(searches: DataFrame) -> DataFrame:
+    """Ranks phrases by the relevance that their results lack, most first.
+
+    `searches` has (id, phrase, product_uid, label, predicted); a missing human
+    `label` is replaced by the prediction. Products are summed up for each phrase
+    before phrases are, so a phrase typed very often stays small.
+    """
+    relevance = F.coalesce("label", "predicted")
+    shown = searches.groupBy("phrase", "product_uid").agg(
+        F.count(F.lit(1)).alias("searches"),
+        F.count("label").alias("graded"),
+        F.sum(relevance).alias("total"),
+        F.sum(3 - relevance).alias("missed"),
+        F.avg(relevance).alias("mean"),
+    )
+    shown = materialize(shown, "phrase_products")
+    phrases = shown.groupBy("phrase").agg(
+        F.sum("searches").alias("searches"),
+        F.sum("graded").alias("graded"),
+        (F.sum("total") / F.sum("searches")).alias("mean_relevance"),
+        F.sum("missed").alias("missed"),
+        F.max("mean").alias("top"),
+    )
+    near_top = left_join_hot(shown.select("phrase", "product_uid", "mean"), phrases.select("phrase", "top"), "phrase", ("product_uid",))
+    best = near_top.where(F.col("mean") >= F.col("top") - 1e-9).groupBy("phrase").agg(F.min("product_uid").alias("best_product"))
+    ranked = number_rows(phrases.join(best, "phrase"), F.desc("missed"), F.asc("phrase"))
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "phrase", "searches", "graded", "mean_relevance", "missed", "best_product")
+
+
+def worst_served_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All search phrases by how much relevance their results lack, by human grades where there are any."""
+    src = inputs(spark, base_dir)
+    _, model, features = fit_models(src)
+    predicted = predict(model, features.where(F.col("label").isNull())).groupBy("id").agg(F.avg("prediction").alias("predicted"))
+    searches = src.kept_pairs().select(
+        "id", normalize_phrase("search_term").alias("phrase"), "product_uid", parse_relevance("relevance").alias("label")
+    )
+    return rank_phrases(searches.where(F.col("phrase") != "").join(predicted, "id", "left"))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from relevo.functions.text import normalize_phrase, query_length, token_match_score, tokenize
 from relevo.operators.features import with_pair_tokens
 from relevo.operators.pairs import earliest_copies, holdout_side, labelled_rows, parse_relevance
-from relevo.operators.skew import hot_key_splits, salted_left_join
+from relevo.operators.skew import left_join_hot
 from relevo.plans.common import inputs
-from relevo.session import scratch_path
+from relevo.session import materialize, scratch_path
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
@@ -163,33 +163,22 @@ def query_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
 def unseen_query_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of the unlabelled phrases' vocabulary the labelled phrases never use.
 
-    Token totals are aggregated per token before they meet the vocabulary,
-    so that join has one row per token on each side. The per-pair check joins
-    (pair, token) rows to the vocabulary with popular tokens salted.
+    The tokens of each pair are counted once and meet the vocabulary in one
+    join, with popular tokens salted; all figures come from its rows.
     """
     src = inputs(spark, base_dir)
     vocabulary = token_frequencies(src.kept_pairs(labelled=True)).select("token", F.lit(True).alias("seen"))
-    test = src.kept_pairs(labelled=False)
-
-    per_token = token_frequencies(test).join(vocabulary, "token", "left")
+    tokens = src.kept_pairs(labelled=False).select("id", F.explode_outer(tokenize("search_term")).alias("token"))
+    counted = materialize(tokens.groupBy("id", "token").agg(F.count("token").alias("n")), "pair_tokens")
+    rows = left_join_hot(counted, vocabulary, "token", ("id",))
     unseen = F.col("seen").isNull()
-    totals = per_token.agg(
-        F.coalesce(F.sum("occurrences"), F.lit(0)).cast("bigint").alias("test_tokens"),
-        F.coalesce(F.sum(F.when(unseen, F.col("occurrences"))), F.lit(0)).cast("bigint").alias("unseen_tokens"),
-        F.count(F.when(unseen, 1)).alias("distinct_unseen"),
-    )
-
-    pair_tokens = test.select("id", F.explode(F.array_distinct(tokenize("search_term"))).alias("token"))
-    splits = hot_key_splits(pair_tokens, "token")
-    seen_ids = (
-        salted_left_join(pair_tokens, vocabulary, "token", splits, ("id",))
-        .where(F.col("seen"))
-        .select("id")
-        .distinct()
+    zero = F.lit(0)
+    return rows.agg(
+        F.coalesce(F.sum("n"), zero).cast("bigint").alias("test_tokens"),
+        F.coalesce(F.sum(F.when(unseen, F.col("n"))), zero).cast("bigint").alias("unseen_tokens"),
+        F.count_distinct(F.when(unseen, F.col("token"))).alias("distinct_unseen"),
+        (F.count_distinct("id") - F.count_distinct(F.when(~unseen, F.col("id")))).alias("pairs_all_unseen"),
     )
-    n_seen = seen_ids.select(F.count(F.lit(1))).scalar()
-    n_test = test.select(F.count(F.lit(1))).scalar()
-    return totals.withColumn("pairs_all_unseen", (n_test - n_seen).cast("bigint"))
 
 
 def top_products_by_searches(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
@@ -242,17 +231,19 @@ def pair_problems(rows: DataFrame) -> DataFrame:
 def validate_pairs(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lists pair rows that break an input rule, and splits the log into quarantine and clean rows.
 
-    Failing rows with their problem codes go to `<output_dir>/quarantine`,
-    clean rows to `<output_dir>/clean` (Parquet; the folders must not exist
-    yet); the returned table is read back from the quarantine output.
+    The rows are checked and written once (Parquet; `output_dir` must not exist
+    yet): failing rows with their problem codes to `<output_dir>/status=quarantine`,
+    the others to `<output_dir>/status=clean`. The returned table is read back
+    from the failing rows.
     """
     src = inputs(spark, base_dir)
     rows = src.all_rows().withColumn("source", F.when(F.col("labelled"), "train").otherwise("test"))
     checked = pair_problems(rows)
     target = output_dir or scratch_path(spark, "pair_validation")
-    checked.where(F.size("problems") > 0).write.parquet(f"{target}/quarantine")
-    checked.where(F.size("problems") == 0).drop("problems").write.parquet(f"{target}/clean")
-    quarantined = spark.read.parquet(f"{target}/quarantine")
+    status = F.when(F.size("problems") > 0, "quarantine").otherwise("clean")
+    checked = checked.withColumn("status", status)
+    checked.write.partitionBy("status").parquet(target)
+    quarantined = spark.read.schema(checked.schema).parquet(target).where(F.col("status") == "quarantine")
     return quarantined.select("source", "id", "logged_at", "problems")
 
 

@@ -5,9 +5,13 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from relevo.plans import catalog, catalog_sql, enrichment, enrichment_sql, pairs, pairs_sql, search, search_sql, vectors, vectors_sql
+from relevo.plans import catalog, catalog_sql, enrichment, enrichment_sql, evaluation, evaluation_sql, pairs, pairs_sql
+from relevo.plans import products, products_sql, search, search_sql, vectors, vectors_sql
 
-MODULES = [(catalog, catalog_sql), (enrichment, enrichment_sql), (pairs, pairs_sql), (search, search_sql), (vectors, vectors_sql)]
+MODULES = [
+    (catalog, catalog_sql), (enrichment, enrichment_sql), (evaluation, evaluation_sql), (pairs, pairs_sql),
+    (products, products_sql), (search, search_sql), (vectors, vectors_sql),
+]
 
 
 def _cases():
@@ -23,7 +27,7 @@ CASES = list(_cases())
 
 
 def test_every_reference_sql_has_a_query():
-    assert len(CASES) == 45
+    assert len(CASES) == 49
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
