@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import copy
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,12 @@ class SearchInputs:
         self.base_dir = base_dir
         self.tables = load_search_tables(spark, base_dir)
 
+    def with_catalogue(self, descriptions: DataFrame, attributes: DataFrame) -> SearchInputs:
+        """The same pairs with another catalogue."""
+        other = copy.copy(self)
+        other.tables = replace(self.tables, descriptions=descriptions, attributes=attributes)
+        return other
+
     @property
     def train_pairs(self) -> DataFrame:
         return self.tables.train_pairs

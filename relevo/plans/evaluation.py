@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from relevo.functions.text import normalize_phrase
 from relevo.operators.embeddings import embed_tokens, fit_embeddings
 from relevo.operators.features import ALL_FEATURES, LEXICAL_FEATURES, vector_features
-from relevo.operators.model import predict, predict_with_spread, rmse, train_forest
-from relevo.operators.pairs import holdout_bucket, parse_relevance
+from relevo.operators.model import fold_column, predict, predict_with_spread, rmse, train_forest
+from relevo.operators.pairs import holdout_bucket, holdout_side, parse_relevance
 from relevo.operators.ranking import number_rows
 from relevo.operators.skew import left_join_hot
 from relevo.plans.common import SearchInputs, inputs
@@ -27,12 +28,13 @@ class PartedPairs:
 
     `part` is computed from a kept pair's columns. The lexical features are
     derived once for all parts; word vectors and forests see the training parts only.
+    With `unlabelled`, pairs without a human grade are there too, to be predicted.
     """
 
-    def __init__(self, src: SearchInputs, part: Column, keep: tuple[str, ...] = ()):
-        columns = ("search_term", "logged_at")
+    def __init__(self, src: SearchInputs, part: Column, keep: tuple[str, ...] = (), unlabelled: bool = False):
+        columns = ("search_term", "logged_at", "labelled")
         self.corpus = materialize(training_corpus(src, columns).select("id", part.alias("part"), "sentence"), "parted_corpus")
-        rows = src.lexical_rows(labelled=True).where(F.col("label").isNotNull())
+        rows = src.lexical_rows(labelled=None if unlabelled else True).where(~F.col("labelled") | F.col("label").isNotNull())
         kept = ["id", "label", *LEXICAL_FEATURES, *keep, *[f"{name}_tokens" for name in TOKENS]]
         self.rows = materialize(rows.select(*kept, part.alias("part")), "parted_pairs")
 
@@ -133,6 +135,60 @@ def pairs_to_rate_next(spark: SparkSession, base_dir: str) -> DataFrame:
     return most_uncertain_pairs(inputs(spark, base_dir))
 
 
+def grade_ranges(rated: DataFrame, share: float = 0.9, groups: int = 10, least: int = 100) -> list[tuple[float, float, float]]:
+    """(up_to, low, high): between which grades `share` of the pairs with about the same prediction lie.
+
+    `rated` has (prediction, label), with predictions by models that did not see
+    the label. They are cut at quantiles into `groups` groups, or fewer if a group
+    would have below `least` rows, and each group gets its shortest range. A range
+    counts for predictions up to `up_to`. Without rows there are no ranges.
+    """
+    n = rated.count()
+    if n == 0:
+        return []
+    groups = max(1, min(groups, n // least))
+    cuts = sorted(set(rated.agg(F.percentile_approx("prediction", [(i + 1) / groups for i in range(groups)])).first()[0]))
+    cuts[-1] = float("inf")
+    group = F.array_position(F.transform(F.lit(cuts), lambda cut: F.col("prediction") <= cut), True)
+    starts = [(1 - share) * i / 10 for i in range(11)]
+    quantiles = [F.percentile_approx("label", [min(1.0, start + more) for start in starts]).alias(name) for name, more in (("lows", 0), ("highs", share))]
+    found = {row["part"]: min(zip(row["lows"], row["highs"]), key=lambda r: r[1] - r[0]) for row in rated.groupBy(group.alias("part")).agg(*quantiles).collect()}
+    return [(cut, *found[number]) for number, cut in enumerate(cuts, 1) if number in found]
+
+
+def grade_unrated_pairs(src: SearchInputs, max_width: float = 1.0, share: float = 0.9, folds: int = 3,
+                        scale: tuple[float, float] = (1.0, 3.0)) -> DataFrame:
+    """A prediction for every unlabelled and hold-out pair, and a range that holds its human grade with the chance `share`.
+
+    Models learn from the training side alone. How far grades stray from
+    predictions is measured there too, on folds that the model did not see, so the
+    hold-out grades (`relevance`) stay an independent check of the ranges.
+    `needs_rater` marks pairs whose range is wider than `max_width`.
+    """
+    fold = F.when(~F.col("labelled"), -2).when(holdout_side("id") == "holdout", -1).otherwise(fold_column("id", folds))
+    pairs = PartedPairs(src, fold, keep=("labelled",), unlabelled=True)
+
+    def per_pair(rows: DataFrame) -> DataFrame:
+        prediction = F.greatest(F.lit(scale[0]), F.least(F.lit(scale[1]), F.avg("prediction")))
+        return rows.groupBy("id", "labelled").agg(F.first("label").alias("label"), prediction.alias("prediction"))
+
+    unseen = [pairs.predict(lambda part: (part >= 0) & (part != n), lambda part: part == n) for n in range(folds)]
+    ranges = grade_ranges(materialize(per_pair(reduce(DataFrame.unionByName, unseen)), "unseen_predictions"), share)
+    graded = per_pair(pairs.predict(lambda part: part >= 0, lambda part: part < 0))
+    found = F.lit(None).cast("struct<low: double, high: double>")
+    for up_to, low, high in reversed(ranges):
+        found = F.when(F.col("prediction") <= up_to, F.struct(F.lit(low).alias("low"), F.lit(high).alias("high"))).otherwise(found)
+    low = F.least("prediction", F.greatest(F.lit(scale[0]), F.coalesce("found.low", F.lit(scale[0]))))
+    high = F.greatest("prediction", F.least(F.lit(scale[1]), F.coalesce("found.high", F.lit(scale[1]))))
+    rows = graded.withColumn("found", found).withColumns({"low": low, "high": high})
+    return rows.select("id", "labelled", F.col("label").alias("relevance"), "prediction", "low", "high", (F.col("high") - F.col("low") > max_width).alias("needs_rater"))
+
+
+def grade_without_raters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every unlabelled and hold-out pair with a range that holds its human grade nine times in ten."""
+    return grade_unrated_pairs(inputs(spark, base_dir))
+
+
 def label_noise_limit(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far human grades of the same phrase and product differ: the error no model can be expected to beat."""
     labels = inputs(spark, base_dir).kept_pairs(labelled=True).select(

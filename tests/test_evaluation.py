@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from relevo.functions.text import normalize_phrase
 from relevo.operators.embeddings import fit_embeddings, word_vectors
 from relevo.operators.model import cross_validate, predict, predict_with_spread, train_forest
-from relevo.operators.pairs import split_holdout
+from relevo.operators.pairs import holdout_side, parse_relevance, split_holdout
 from relevo.plans import evaluation, modeling
 from relevo.plans.common import inputs
 from relevo.sources.published import publish, published
@@ -151,3 +151,30 @@ def test_split_without_and_with_a_key(spark):
         assert train.count() + holdout.count() == 2000 and 1200 < train.count() < 1600
     train, holdout = split_holdout(rows, "id")
     assert train.join(holdout, "id").count() == 0
+
+
+def test_grade_ranges_hold_their_share(spark):
+    rows = [(x / 1000, x / 1000 + (x * 7919 % 101) / 100) for x in range(2000)]
+    ranges = evaluation.grade_ranges(spark.createDataFrame(rows, "prediction double, label double"))
+    assert len(ranges) == 10 and ranges[-1][0] == math.inf
+    found = [next((low, high) for up_to, low, high in ranges if prediction <= up_to) for prediction, _ in rows]
+    inside = [low <= label <= high for (low, high), (_, label) in zip(found, rows)]
+    assert 0.88 < sum(inside) / len(rows) < 0.94
+    assert all(high - low < 1.25 for low, high in found)
+    few = evaluation.grade_ranges(spark.createDataFrame(rows[:5], "prediction double, label double"))
+    assert len(few) == 1
+    assert evaluation.grade_ranges(spark.createDataFrame([], "prediction double, label double")) == []
+
+
+def test_ranges_hold_human_grades_of_pairs_kept_aside(spark, data_dir):
+    src = inputs(spark, f"{data_dir}/sf0.1")
+    found = evaluation.grade_unrated_pairs(src).toPandas()
+    assert found["id"].is_unique and set(found["id"][~found["labelled"]]) == {r.id for r in src.test_pairs.select("id").distinct().collect()}
+    assert ((1 <= found["low"]) & (found["low"] <= found["prediction"]) & (found["prediction"] <= found["high"]) & (found["high"] <= 3)).all()
+    assert (found["needs_rater"] == (found["high"] - found["low"] > 1)).all()
+    rated = found[found["labelled"]]
+    assert rated["relevance"].between(rated["low"], rated["high"]).mean() >= 0.85
+    training = src.kept_pairs(True).select(holdout_side("id").alias("side"), parse_relevance("relevance").alias("label")).toPandas().dropna()
+    labels = np.sort(training["label"][training["side"] == "train"])
+    held = math.ceil(0.9 * len(labels))
+    assert (rated["high"] - rated["low"]).mean() < (labels[held - 1 :] - labels[: len(labels) - held + 1]).min()
