@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import escape
 from html.parser import HTMLParser
@@ -20,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relevo.llm.sampling import sample_by_hash
+
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 INLINE = set("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup time u var wbr".split())
 HIDDEN = set("script style head title template noscript svg iframe object select textarea button".split())
@@ -32,15 +35,18 @@ FURNITURE = set(
     "social subscribe newsletter popup modal widget copyright".split()
 )
 ARTICLE = set("article main content post entry story text body".split())
+# Furniture by its text, however much of the page it takes.
+REMARKS = set("comment comments reply replies discussion".split())
 NAME_PART = re.compile(r"[a-z]+")
 
 
 class BlockParser(HTMLParser):
-    """Collects (text, ancestors, linked characters); ancestors are (tag, words of class and id) from the outside in."""
+    """Collects (text, ancestors, linked characters); ancestors are (tag, words of class and id, number) from the outside in."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, frozenset]] = []
+        self.stack: list[tuple[str, frozenset, int]] = []
+        self.elements = 0
         self.blocks: list[tuple[str, tuple, int]] = []
         self.parts: list[str] = []
         self.around: tuple = ()
@@ -64,7 +70,8 @@ class BlockParser(HTMLParser):
         if tag in VOID:
             return
         words = frozenset(w for k, v in attrs if k in ("class", "id", "role") and v for w in NAME_PART.findall(v.lower()))
-        self.stack.append((tag, words))
+        self.elements += 1
+        self.stack.append((tag, words, self.elements))
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
 
@@ -75,9 +82,9 @@ class BlockParser(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.flush()
-        if any(tag == name for name, _ in self.stack):
+        if any(tag == name for name, *_ in self.stack):
             while self.stack:
-                name, _ = self.stack.pop()
+                name, *_ = self.stack.pop()
                 self.hidden -= name in HIDDEN
                 self.links -= name == "a"
                 if name == tag:
@@ -99,11 +106,26 @@ Block = tuple[str, tuple, int]
 
 
 def blocks_of(html: str | None) -> list[Block]:
+    """The page's blocks, with ancestors as (tag, words of class and id).
+
+    What surrounds nearly all text is no furniture, even if a class such as
+    "header-fixed" or "has-sidebar" sounds like it, so such words are left out there.
+    """
     parser = BlockParser()
     parser.feed(html or "")
     parser.close()
     parser.flush()
-    return parser.blocks
+    held = Counter()
+    for text, around, _ in parser.blocks:
+        for *_, number in around:
+            held[number] += len(text)
+    most = 0.9 * sum(len(text) for text, *_ in parser.blocks)
+    layout = FURNITURE - REMARKS
+
+    def ancestors(around: tuple) -> tuple:
+        return tuple((tag, words - layout if held[number] > most else words) for tag, words, number in around)
+
+    return [(text, ancestors(around), linked) for text, around, linked in parser.blocks]
 
 
 def kind_of(tag: str, words: frozenset) -> str:
@@ -114,19 +136,28 @@ def kind_of(tag: str, words: frozenset) -> str:
     return "article" if tag != "body" and names & ARTICLE else "plain"
 
 
-def features_of(block: Block) -> list[str]:
-    text, around, linked = block
-    kinds = [kind for kind in (kind_of(*element) for element in around) if kind != "plain"]
-    words = text.count(" ") + 1
-    found = [
-        "always",
-        "inner " + (kinds[-1] if kinds else "plain"),
-        "outer " + (kinds[0] if kinds else "plain"),
-        "words " + ("few" if words < 6 else "some" if words < 25 else "many"),
-        "linked" if 2 * linked > len(text) else "unlinked",
-        "sentence" if text[-1] in ".!?\"»" else "fragment",
-    ]
-    return found + ["under " + tag for tag in {tag for tag, _ in around if tag not in INLINE}]
+def kinds_around(block: Block) -> list[str]:
+    """The kinds of the elements around a block that say something about it, from the outside in."""
+    return [kind for kind in (kind_of(*element) for element in block[1]) if kind != "plain"] or ["plain"]
+
+
+def features_of(blocks: list[Block]) -> list[list[str]]:
+    """The features of each block of a page. Where no element marks an article, the text itself has to tell."""
+    kinds = [kinds_around(block) for block in blocks]
+    marked = any(kind[-1] == "article" for kind in kinds)
+    every = []
+    for (text, around, linked), kind in zip(blocks, kinds):
+        words = text.count(" ") + 1
+        own = [
+            "words " + ("few" if words < 6 else "some" if words < 25 else "many"),
+            "linked" if 2 * linked > len(text) else "unlinked",
+            "sentence" if text[-1] in ".!?\"»" else "fragment",
+        ]
+        found = ["always", "inner " + kind[-1], "outer " + kind[0], *own]
+        if not marked:
+            found += ["unmarked " + name for name in (kind[-1], *own)]
+        every.append(found + ["under " + tag for tag in {tag for tag, _ in around if tag not in INLINE}])
+    return every
 
 
 class ChainField:
@@ -143,7 +174,7 @@ class ChainField:
             labels[page, : len(truth)], present[page, : len(truth)] = truth, True
             for block, found in enumerate(features):
                 inputs[page, block, [at[name] for name in found]] = 1
-        flat = inputs.reshape(-1, len(names))
+        flat = inputs.reshape(len(pages) * longest, len(names))
         weights, pairs = np.zeros(len(names)), np.zeros((2, 2))
         slopes = [np.zeros_like(weights), np.zeros_like(pairs)]
         both = (present[:, 1:] & present[:, :-1])[..., None, None]
@@ -199,43 +230,53 @@ class ChainField:
 
 def marked_label(block: Block) -> int:
     """1 for text in an element that marks an article, unless page furniture is nested in it."""
-    kinds = [kind for kind in (kind_of(*element) for element in block[1]) if kind != "plain"]
-    return int(bool(kinds) and kinds[-1] == "article")
+    return int(kinds_around(block)[-1] == "article")
 
 
-def variant(blocks: list[Block], dice: random.Random) -> str:
-    """The same texts as a page of another make: other article elements, and furniture before, inside and after."""
-    article = [text for text, _, _ in blocks if len(text) > 20] or ["Text."]
-    frame = dice.choice(["main", 'div class="post-content"', 'section id="article"', 'div id="content"', "article"])
+def variant(texts: list[str], dice: random.Random, marked: bool) -> tuple[str, list[int]]:
+    """The texts as an article in a page of another make, and the label of each of its blocks.
+
+    There is furniture before, inside and after the article. With `marked`, an
+    element names the article. Otherwise it lies in plain elements, as do some
+    links, and an element around the page has a class that sounds like furniture.
+    """
+    frame = dice.choice(["main", 'div class="post-content"', 'section id="article"', 'div id="content"', "article"]) if marked else "div"
 
-    def furniture() -> str:
+    def furniture() -> tuple[str, int]:
         name = dice.choice(sorted(FURNITURE))
         tag = name if name in ("nav", "header", "footer", "aside", "form") else f'div class="{name}"'
-        text = escape(dice.choice(article))
-        text = " ".join(text.split()[: dice.choice([4, 12, 60])])
-        return f"<{tag}><p>{text}</p></{tag.split()[0]}>"
+        text = escape(" ".join(dice.choice(texts).split()[: dice.choice([4, 12, 60])]))
+        if not marked and dice.random() < 0.4:
+            return f"<div><a>{escape(' '.join(dice.choice(texts).split()[:3]))}</a></div>", 0
+        return f"<{tag}><p>{text}</p></{tag.split()[0]}>", 0
 
-    inside = [f"<p>{escape(text)}</p>" for text in article]
+    inside = [(f"<p>{escape(text)}</p>", 1) for text in texts]
     for _ in range(dice.randrange(3)):
         inside.insert(dice.randrange(len(inside) + 1), furniture())
-    outside = [furniture() for _ in range(4)]
-    return f"<body>{''.join(outside[:2])}<{frame}>{''.join(inside)}</{frame.split()[0]}>{''.join(outside[2:])}</body>"
+    before, after = ([furniture(), furniture()] for _ in range(2))
+    html = ["".join(piece for piece, _ in part) for part in (before, inside, after)]
+    around = "" if marked else f' class="page {dice.choice(sorted(FURNITURE - REMARKS))}-fixed"'
+    page = f"<body><div{around}>{html[0]}<{frame}>{html[1]}</{frame.split()[0]}>{html[2]}</div></body>"
+    return page, [label for _, label in before + inside + after]
 
 
 def train_field(pages: list[str], longest: int = 200) -> ChainField:
-    """Fits the field to pages that mark their article and to one variant of each.
+    """Fits the field to pages that mark their article and to two variants of each, one of which doesn't mark it.
 
     Of a page with over `longest` blocks the first ones are used for training.
     """
     dice = random.Random(7)
     labelled = []
     for html in pages:
-        blocks = blocks_of(html)
-        for page in (blocks, blocks_of(variant(blocks, dice))):
-            page = page[:longest]
-            labels = [marked_label(block) for block in page]
-            if any(labels):
-                labelled.append(([features_of(block) for block in page], labels))
+        blocks = blocks_of(html)[:longest]
+        labels = [marked_label(block) for block in blocks]
+        if not any(labels):
+            continue
+        labelled.append((features_of(blocks), labels))
+        texts = [text for (text, *_), label in zip(blocks, labels) if label]
+        for marked in (True, False):
+            page, labels = variant(texts, dice, marked)
+            labelled.append((features_of(blocks_of(page))[:longest], labels[:longest]))
     return ChainField(labelled)
 
 
@@ -245,18 +286,18 @@ def extract_text(pages: DataFrame, html: str = "html", key: str = "page_id", tra
     Inside a block white space becomes one space, and blocks are joined by one
     space. A null or empty page, or one without article text, gives an empty
     text. Repeated rows are read each. The field is trained on at most
-    `training_pages` pages, those with the smallest hash of their key; if none of
+    `training_pages` pages, those with the smallest hashes of their keys; if none of
     them marks an article, nothing counts as article text.
     """
-    sample = pages.where(F.length(html) > 0).orderBy(F.xxhash64(key), key).limit(training_pages).select(html)
-    field = train_field([row[0] for row in sample.collect()])
+    sample = sample_by_hash(pages.where(F.length(html) > 0), html, key, training_pages)
+    field = train_field(sorted(row[0] for row in sample.collect()))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
             for value in batch.column(batch.num_columns - 1):
                 blocks = blocks_of(value.as_py())
-                labels = field.decode([features_of(block) for block in blocks])
+                labels = field.decode(features_of(blocks))
                 texts.append(" ".join(block[0] for block, label in zip(blocks, labels) if label))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], names=batch.schema.names)
 

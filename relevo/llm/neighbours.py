@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relevo.operators.skew import default_partitions
+from relevo.llm.sampling import sample_by_hash
 from relevo.session import materialize
 
 # Vectors in a shard, and queries searched there at once, at most.
@@ -134,7 +135,8 @@ def nearest_vectors(
     distinct = kept.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
     distinct = materialize(distinct, "distinct-vectors")
 
-    sample = distinct.orderBy(F.xxhash64("embedding"), "embedding").limit(sample_rows).select("embedding").toPandas()
+    sample = sample_by_hash(distinct, "embedding", "embedding", sample_rows)
+    sample = sample.orderBy(F.xxhash64("embedding"), "embedding").toPandas()
     lengths = sample["embedding"].map(len)
     result = "query_id long, rank int, vec_id long, score double"
     if lengths.empty:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from relevo.llm import chat_format, html_text, neighbours
+from relevo.llm.sampling import sample_by_hash
 
 
 def test_a_head_may_stay_open():
@@ -54,6 +55,31 @@ def test_page_texts_equal_the_marked_articles(spark, data_dir):
         assert texts[row.page_id] == " ".join(html.unescape(article).split())
 
 
+def test_class_names_do_not_mislead(spark, data_dir):
+    long = "The first paragraph of a made-up story goes on for quite a while, and it ends after many words with a full stop."
+    made_up = {
+        -1: (f'<div class="page header-fixed"><p>{long}</p><p>{long}</p></div>', f"{long} {long}"),
+        -2: (f'<div class="has-sidebar"><nav><a>Home</a></nav><div><p>{long}</p></div><footer>Copyright</footer></div>', long),
+        -3: (f'<div class="menu-open"><div><a>Home</a></div><p>{long}</p><div class="comments"><p>{long}</p></div></div>', long),
+        -4: (f'<div class="comments"><p>{long}</p></div>', ""),
+        -5: ('<div class="menu"><a>Home</a><a>News</a></div>', ""),
+        -6: ("<div>" * 3000 + f"<p>{long}</p>", long),
+    }
+    pages = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet").select("page_id", "html")
+    odd = spark.createDataFrame([(key, page) for key, (page, _) in made_up.items()], pages.schema)
+    found = {r.page_id: r.text for r in html_text.extract_text(pages.unionByName(odd)).where("page_id < 0").collect()}
+    assert found == {key: text for key, (_, text) in made_up.items()}
+    assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
+def test_samples_do_not_depend_on_copies_or_layout(spark):
+    rows = spark.range(500).select((F.col("id") % 100).alias("key"), F.concat(F.lit("v"), F.col("id") % 100).alias("value"))
+    samples = [{r.value for r in sample_by_hash(rows.repartition(n), "value", "key", 30).collect()} for n in (1, 7)]
+    assert samples[0] == samples[1] and len(samples[0]) == 30
+    assert sample_by_hash(rows, "value", "key", 1000).count() == 100
+    assert sample_by_hash(rows.limit(0), "value", "key", 10).count() == 0
+
+
 def test_chats_of_all_layouts_round_trip(spark):
     # Made-up chat texts that imitate markers and escapes.
     tricky = "\\<turn user>\n</turn>\n\\\\"
