@@ -8,16 +8,18 @@ many items there are. Hits are given as offsets into the original text.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import repeat
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relevo.llm.memo import start_task
+from relevo.session import materialize
 
 # Words are runs of ASCII digits, ASCII letters in either case, and any character outside ASCII.
 ORIGINAL_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -48,7 +50,8 @@ class PassageFinder:
         if not self.empty:
             self.automaton.make_automaton()
 
-    def find(self, text: str) -> dict:
+    def find(self, text: str, earlier: dict | None = None) -> dict:
+        """What `found` holds for a text; with the result for other items in `earlier`, for both together."""
         words = words_of(text)
         ranges: list[list[int]] = []
         items = set()
@@ -60,9 +63,21 @@ class PassageFinder:
                     start = min(start, ranges.pop()[0])
                 ranges.append([start, end])
                 items |= names
+        places = []
+        if ranges or (earlier and earlier["spans"]):
+            places = [match.span() for match in ORIGINAL_WORD.finditer(text)]
+        if earlier:
+            items |= set(earlier["items"])
+            starts, ends = zip(*places) if earlier["spans"] else ((), ())
+            before = [[bisect_left(starts, span["start"]), bisect_left(ends, span["end"]) + 1] for span in earlier["spans"]]
+            every, ranges = sorted(ranges + before), []
+            for start, end in every:
+                if ranges and ranges[-1][1] >= start:
+                    ranges[-1][1] = max(ranges[-1][1], end)
+                else:
+                    ranges.append([start, end])
         spans = []
         if ranges:
-            places = [match.span() for match in ORIGINAL_WORD.finditer(text)]
             spans = [{"start": places[start][0], "end": places[end - 1][1]} for start, end in ranges]
         return {
             "n_words": len(words),
@@ -80,14 +95,25 @@ def find_passages(
     A window is `window` consecutive words of an item; a shorter item is one
     window. Null and empty texts have no words; items without words match
     nothing. An item without an item_id marks words but is not listed. Repeated
-    documents are searched each. A column named `found` is replaced. The
-    automaton is held by every worker, so a benchmark of more than `max_items`
-    rows is refused; search a larger one in several calls.
+    documents are searched each. A column named `found` is replaced. Every worker
+    holds the automaton, so a benchmark of more than `max_items` rows is cut by
+    hash into parts of about that size, and the documents are read once for each.
     """
-    rows = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text").isNotNull())
-    items = [tuple(row) for row in rows.distinct().limit(max_items + 1).collect()]
-    if len(items) > max_items:
-        raise ValueError(f"the benchmark has more than {max_items} items; pass it in parts")
+    rows = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text").isNotNull()).distinct()
+    parts = -(-rows.count() // max_items)
+    if parts <= 1:
+        return search_passages(documents, [tuple(row) for row in rows.collect()], window, F.col(text))
+    rows = materialize(rows.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))), "benchmark-parts")
+    found = documents.withColumn("_searched", F.col(text))
+    for part in range(parts):
+        items = [tuple(row) for row in rows.where(F.col("part") == part).select("item_id", "text").collect()]
+        read = F.struct(F.col("_searched").alias("text"), F.col("found").alias("earlier")) if part else F.col("_searched")
+        found = materialize(search_passages(found, items, window, read), "passages")
+    return found.drop("_searched")
+
+
+def search_passages(documents: DataFrame, items: list[tuple[str | None, str]], window: int, read: Column) -> DataFrame:
+    """Adds `found` for the given items. `read` is the text, or the text with the result for earlier items."""
     kind = pa.struct(
         [
             ("n_words", pa.int64()),
@@ -101,10 +127,11 @@ def find_passages(
         start_task("decontamination")
         finder = PassageFinder(items, window)
         for batch in batches:
-            found = [finder.find(value.as_py() or "") for value in batch.column(batch.num_columns - 1)]
+            values = (value.as_py() for value in batch.column(batch.num_columns - 1))
+            found = [finder.find(v["text"] or "", v["earlier"]) if isinstance(v, dict) else finder.find(v or "") for v in values]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, kind)], names=batch.schema.names)
 
-    kept = documents.select(*[c for c in documents.columns if c != "found"], F.col(text).alias("found"))
+    kept = documents.select(*[c for c in documents.columns if c != "found"], read.alias("found"))
     others = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema[:-1])
     return kept.mapInArrow(search, f"{others}, found {FOUND_TYPE}")
 

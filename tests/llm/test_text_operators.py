@@ -100,6 +100,8 @@ def test_passages_equal_a_plain_search():
                         hit |= set(range(at, at + len(window)))
                         names.add(name)
         assert (found["n_words"], found["n_hit"], found["items"]) == (len(words), len(hit), sorted(names))
+        first = decontamination.PassageFinder(items[:1], 3).find(text)
+        assert decontamination.PassageFinder(items[1:], 3).find(text, first) == found
 
 
 def test_passages_in_odd_documents(spark, odd):
@@ -110,6 +112,15 @@ def test_passages_in_odd_documents(spark, odd):
     assert all(r.found.n_hit == 0 for r in decontamination.find_passages(odd, benchmark.limit(0)).collect())
 
 
+def test_a_benchmark_searched_in_parts(spark, data_dir):
+    documents = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text", F.lit("clash").alias("found"))
+    benchmark = spark.read.parquet(f"{data_dir}/sf0.001/benchmark.parquet")
+    whole, parts = (
+        {r.doc_id: r.found for r in decontamination.find_passages(documents, benchmark, max_items=most).collect()} for most in (10**6, benchmark.count() // 3)
+    )
+    assert parts == whole and any(found.n_hit for found in whole.values())
+
+
 def test_random_strings_are_secrets_and_names_are_not(spark, data_dir):
     documents = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text")
     # Made-up credentials and an ordinary identifier.
