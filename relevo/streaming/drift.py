@@ -33,13 +33,13 @@ def daily_sums(scored: DataFrame, sign: int = 1) -> DataFrame:
 
 def profile_predictions_stream(spark: SparkSession, base_dir: str, source_dir: str, output_dir: str, profile_dir: str,
                                checkpoint_dir: str, embeddings: Word2VecModel, model: PipelineModel,
-                               copy_delay_hours: float = 6.0, max_files_per_trigger: int = 1) -> None:
+                               copy_delay_hours: float | None = None, max_files_per_trigger: int | None = 1) -> None:
     """Scores pairs as they land (see `score_pairs_stream`) and keeps their daily sums in `profile_dir`."""
     run = run_id(checkpoint_dir)
 
     def add_to_profile(scored: DataFrame, batch_id: int) -> None:
         sums = daily_sums(scored)
-        replaced = replaced_deliveries(scored, batch_id, output_dir, copy_delay_hours, run)
+        replaced = replaced_deliveries(scored, batch_id, output_dir, run)
         if replaced is not None:
             sums = sums.unionByName(daily_sums(replaced, -1))
         write_batch(sums, batch_id, profile_dir, run)
