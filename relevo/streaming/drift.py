@@ -33,7 +33,7 @@ def daily_sums(scored: DataFrame, sign: int = 1) -> DataFrame:
 
 def profile_predictions_stream(spark: SparkSession, base_dir: str, source_dir: str, output_dir: str, profile_dir: str,
                                checkpoint_dir: str, embeddings: Word2VecModel, model: PipelineModel,
-                               copy_delay_hours: float | None = None, max_files_per_trigger: int | None = 1) -> None:
+                               copy_delay_hours: float | None = None, max_files_per_trigger: int | None = None) -> None:
     """Scores pairs as they land (see `score_pairs_stream`) and keeps their daily sums in `profile_dir`."""
     run = run_id(checkpoint_dir)
 

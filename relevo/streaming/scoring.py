@@ -19,7 +19,7 @@ from relevo.streaming.pairs import dedupe_pairs_stream, first_deliveries, read_b
 
 def score_pairs_stream(spark: SparkSession, base_dir: str, source_dir: str, output_dir: str,
                        checkpoint_dir: str, embeddings: Word2VecModel, model: PipelineModel,
-                       copy_delay_hours: float | None = None, max_files_per_trigger: int | None = 1,
+                       copy_delay_hours: float | None = None, max_files_per_trigger: int | None = None,
                        after: Callable[[DataFrame, int], None] | None = None) -> None:
     """Scores the first copy of every pair landing under `source_dir` with fixed models.
 
