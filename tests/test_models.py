@@ -195,3 +195,16 @@ def test_prediction_profile_accounts_for_every_scored_row(spark, base):
     assert sum(r.scored_rows for r in profile) == run_rows
     assert all(1 <= r.mean_prediction <= 3 and 0 <= r.share_above_2_5 <= 1 for r in profile)
     assert len({(r.label_mean, r.label_std) for r in profile}) == 1
+
+
+def test_search_deals_larger_tables_to_more_tasks(spark, monkeypatch):
+    from relevo.operators import model
+
+    monkeypatch.setattr(model, "MAX_ROWS_PER_TASK", 100)
+    dealt = []
+    spread = model.spread_for_training
+    monkeypatch.setattr(model, "spread_for_training", lambda df, key, tasks: dealt.append(tasks) or spread(df, key, tasks))
+    rows = spark.range(450).selectExpr("id", "id % 7 / 2.0 AS x", "id % 3 + 1.0D AS label")
+    for part in (rows, rows.where("id < 150")):
+        model.cross_validate(part, depths=(2,), trees=(2,), feature_sets={"A": ["x"]})
+    assert dealt == [5, 2]
