@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relevo.llm import decontamination, near_duplicates, packing, quality, secret_scan
-from relevo.session import materialize
+from relevo.session import limit_text_batches, materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality model rejects. It is fitted to the rated documents of the folder."""
+    limit_text_batches(spark)
     rated = spark.read.parquet(f"{sf_dir}/documents.parquet")
     model = quality.fit_grades(rated, quality.rated_quality(spark.read.parquet(f"{sf_dir}/labels.parquet")), n_grades=3)
     return quality.grade_documents(docs, model).where("accepted").select(*docs.columns)
@@ -27,18 +28,21 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document, the one with the smallest doc_id, of each group of near copies."""
+    limit_text_batches(spark)
     groups = near_duplicates.group_near_duplicates(docs, size=5, percent=80)
     return docs.join(groups.where("not kept").select("doc_id").hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that contain a passage of a benchmark item."""
+    limit_text_batches(spark)
     found = decontamination.find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return found.where("found.n_hit = 0").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces every credential inside the texts by [secret]; n_chars follows the new text."""
+    limit_text_batches(spark)
     return secret_scan.redact(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import gc
 from collections.abc import Callable
 
+import pyarrow as pa
+
 # What empties each cache that outlives a task.
 CACHES: list[Callable[[], None]] = []
 _running = ""
@@ -21,6 +23,7 @@ def start_task(operator: str) -> None:
         for empty in CACHES:
             empty()
         gc.collect()
+        pa.default_memory_pool().release_unused()
         _running = operator
 
 

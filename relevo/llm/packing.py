@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 
 from relevo.llm.memo import CACHES, Memo, start_task
 from relevo.llm.token_counts import byte_letters, worker_file
-from relevo.session import materialize
+from relevo.session import limit_text_batches, materialize
 
 Packing = list[list[int]]
 
@@ -231,6 +231,7 @@ def cut_documents(
             columns = zip(*rows) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
+    limit_text_batches(documents.sparkSession)
     kind = documents.schema[key].dataType.simpleString()
     names = [key, "piece", "start", "length", "ids_crc32"]
     types = [{"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[kind], pa.int32(), *[pa.int64()] * 3]

@@ -9,11 +9,13 @@ import zlib
 from array import array
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from relevo.llm import decontamination, near_duplicates, packing, personal_data, quality, secret_scan, token_counts
+from relevo.session import limit_text_batches
 
 SCHEMA = "doc_id long, text string, n_tokens string"
 # Made-up texts: null, empty, white space only, control characters, special strings, a very long word, repeats.
@@ -53,6 +55,17 @@ def test_packing_encodes_like_the_library():
         assert encoder.encode(text) == array("I", library.encode(text, add_special_tokens=False).ids).tobytes(), text
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    session = spark.newSession()
+    limit_text_batches(session)
+    texts = session.range(0, 200, 1, 1).select(F.repeat(F.lit("made up "), 10_000).alias("text"))
+    sizes = texts.mapInArrow(lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["size"]) for b in batches), "size long")
+    assert max(row["size"] for row in sizes.collect()) < 5_000_000
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "9m")
+    limit_text_batches(session)
+    assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "9m"
+
+
 def test_packing_places_every_token_once(spark, odd):
     path = vocabulary("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
