@@ -20,6 +20,7 @@ from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import cache
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -38,29 +39,46 @@ Packing = list[list[int]]
 SHARD_PIECES = 4096
 WELL_FILLED = 0.97
 
-# The split rule of lower-case vocabularies with word ends: short forms, letters, single digits, other signs.
-PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_²³¹¼½¾]+|[\d²³¹¼½¾]|(?:[^\w\s]|_)+")
+
+def characters(pattern: str) -> str:
+    """The characters that match, as ranges: a set of ranges is searched faster than classes that exclude others.
+
+    Covers all characters that usual texts have after normalization and in lower case.
+    """
+    codes = [code for code in range(0x3000) if re.match(pattern, chr(code))]
+    starts = [code for code, before in zip(codes, [-1, *codes]) if code != before + 1 or before < 0]
+    ends = [code for code, after in zip(codes, [*codes[1:], -1]) if after != code + 1]
+    return "".join(f"\\u{start:04x}-\\u{end:04x}" for start, end in zip(starts, ends))
+
+
+# The split rule of lower-case vocabularies with word ends: letters, short forms, other signs, single digits.
+DIGIT = r"[\d²³¹¼½¾]"
+PIECES = re.compile(
+    rf"[{characters(rf'(?!{DIGIT})[^\W_]')}]+|'(?:[stmd]|re|ve|ll)|[{characters(r'[^\w\s]|_')}]+|{DIGIT}"
+)
 
 
 def best_fit(packing: Packing, pieces: list[int], lengths: list[int], capacity: int) -> Packing:
     """Puts each piece in turn into the sequence it fills best, or into a new one."""
-    room = sorted((capacity - sum(lengths[i] for i in group), at) for at, group in enumerate(packing))
+    # Free room and number of a sequence in one integer, which compares faster than a pair.
+    room = sorted(capacity - sum(map(lengths.__getitem__, group)) << 32 | at for at, group in enumerate(packing))
     packing = [list(group) for group in packing]
     for piece in pieces:
-        at = bisect_left(room, (lengths[piece], -1))
+        length = lengths[piece] << 32
+        at = bisect_left(room, length)
         if at < len(room):
-            free, group = room.pop(at)
-            packing[group].append(piece)
+            free = room.pop(at)
+            packing[free & 0xFFFFFFFF].append(piece)
         else:
-            free, group = capacity, len(packing)
+            free = capacity << 32 | len(packing)
             packing.append([piece])
-        insort(room, (free - lengths[piece], group))
+        insort(room, free - length)
     return packing
 
 
 def cross(giver: Packing, taker: Packing, lengths: list[int], capacity: int, dice: random.Random) -> Packing:
     """Injects half of the giver's well-filled sequences into the taker."""
-    full = [group for group in giver if sum(lengths[i] for i in group) >= WELL_FILLED * capacity]
+    full = [group for group in giver if sum(map(lengths.__getitem__, group)) >= WELL_FILLED * capacity]
     injected = dice.sample(full, (len(full) + 1) // 2)
     held = {i for group in injected for i in group}
     kept = [group for group in taker if held.isdisjoint(group)]
@@ -81,18 +99,21 @@ def evolve(
     fewest = -(-sum(lengths) // capacity)
 
     def cost(packing: Packing) -> tuple[int, int]:
-        return len(packing), -sum(sum(lengths[i] for i in group) ** 2 for group in packing)
-
-    people = list(elites)
-    while len(people) < population:
-        people.append(best_fit([], dice.sample(range(len(lengths)), len(lengths)), lengths, capacity))
-    for _ in range(generations):
-        people.sort(key=cost)
-        if len(people[0]) <= fewest:
+        return len(packing), -sum(sum(map(lengths.__getitem__, group)) ** 2 for group in packing)
+
+    people = [(cost(packing), packing) for packing in elites]
+    for _ in range(population - len(people) + generations):
+        people.sort(key=itemgetter(0))
+        if people and len(people[0][1]) <= fewest:
             break
-        giver, taker = dice.sample(people[:-1], 2)
-        people[-1] = cross(giver, taker, lengths, capacity, dice)
-    return min(people, key=cost)
+        if len(people) < population:
+            child = best_fit([], dice.sample(range(len(lengths)), len(lengths)), lengths, capacity)
+        else:
+            (_, giver), (_, taker) = dice.sample(people[:-1], 2)
+            child = cross(giver, taker, lengths, capacity, dice)
+            people.pop()
+        people.append((cost(child), child))
+    return min(people, key=itemgetter(0))[1]
 
 
 def groups_of(numbers: pd.Series) -> Packing:
@@ -164,9 +185,9 @@ def pack(pieces: DataFrame, capacity: int, islands: int = 2, epochs: int = 2, sh
 class TextEncoder:
     """Token ids of a text as little-endian 32-bit bytes.
 
-    Texts are normalized and split here, and only parts not met before go to the
-    vocabulary's merge rules: the library's own way through these steps costs
-    several times the merging.
+    Texts are normalized and split here as a whole, and only parts not met before
+    go to the vocabulary's merge rules: the library's own way through these steps
+    costs several times the merging.
     """
 
     def __init__(self, path: str):
@@ -178,25 +199,25 @@ class TextEncoder:
         # Special tokens, and characters whose case and class depend on the version of Unicode.
         self.unusual = re.compile("|".join([r"[^\x00-\x1b\x20-\u052f\u2000-\u2027]", *special]))
         self.parts = Memo(self.encode_part, limit=400_000)
-        self.words = Memo(self.encode_usual, limit=400_000)
 
     def encode_part(self, part: str) -> bytes:
-        tokens = self.merge(part.encode().decode("latin-1").translate(self.letters))
+        # ASCII letters stand for themselves.
+        plain = part.isascii() and part.isalpha()
+        tokens = self.merge(part if plain else part.encode().decode("latin-1").translate(self.letters))
         return array("I", [token.id for token in tokens]).tobytes()
 
-    def encode_usual(self, word: str) -> bytes:
+    def encode_usual(self, text: str) -> bytes:
         # The vocabulary lower-cases letter by letter, so a capital sigma never becomes a final one.
-        plain = unicodedata.normalize("NFC", word).replace("\u03a3", "\u03c3").lower()
-        return b"".join([self.parts[part] for part in PIECES.findall(plain)])
+        plain = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+        return b"".join(map(self.parts.__getitem__, PIECES.findall(plain)))
 
     def encode_any(self, word: str) -> bytes:
         if self.unusual.search(word):
             return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        return self.words[word]
+        return self.encode_usual(word)
 
     def encode(self, text: str) -> bytes:
-        usual = not self.unusual.search(text)
-        return b"".join(map(self.words.__getitem__ if usual else self.encode_any, text.split(" ")))
+        return b"".join(map(self.encode_any, text.split(" "))) if self.unusual.search(text) else self.encode_usual(text)
 
 
 @cache

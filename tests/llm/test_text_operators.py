@@ -55,6 +55,20 @@ def test_packing_encodes_like_the_library():
         assert encoder.encode(text) == array("I", library.encode(text, add_special_tokens=False).ids).tobytes(), text
 
 
+def test_packing_splits_every_usual_character_like_the_library():
+    path = vocabulary("word_bpe_49k.json")
+    library, encoder = Tokenizer.from_file(path), packing.load_encoder(path)
+    for code in [*range(1, 0x530), *range(0x2000, 0x2028)]:
+        text = f"A{chr(code)}b'S {chr(code)}{chr(code)}9"
+        assert encoder.encode(text) == array("I", library.encode(text, add_special_tokens=False).ids).tobytes(), code
+
+
+def test_a_perfect_packing_is_kept_without_packing_again(monkeypatch):
+    perfect = [[0, 1], [2, 3], [4, 5]]
+    monkeypatch.setattr(packing, "best_fit", None)
+    assert packing.evolve([3, 5, 4, 4, 1, 7], 8, [perfect], seed=1) == perfect
+
+
 def test_long_texts_reach_python_in_small_batches(spark):
     session = spark.newSession()
     limit_text_batches(session)
