@@ -62,7 +62,7 @@ def compare_search_algorithms(spark: SparkSession, base_dir: str) -> DataFrame:
     lists = shown.withColumn("algorithm", F.lit("shown")).unionByName(matched.withColumn("algorithm", F.lit("word_match")))
     lists = materialize(lists.groupBy("phrase", "product_uid").agg(F.collect_set("algorithm").alias("algorithms")), "result_lists")
 
-    embeddings, model, _ = fit_models(src)
+    embeddings, model, _ = fit_models(src, labelled=True)
     # The results take the form of unlabelled pairs that were never logged.
     never = F.lit(None).cast("timestamp")
     pairs = lists.join(titles, "product_uid").select(

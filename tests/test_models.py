@@ -129,6 +129,14 @@ def test_feature_importances_sum_to_one(spark, base):
     assert math.isclose(sum(r.importance for r in rows), 1.0, abs_tol=1e-6)
 
 
+def test_models_need_no_features_of_unlabelled_pairs(spark, base):
+    src = inputs(spark, base)
+    _, model, _ = modeling.fit_models(src, num_trees=5, max_depth=4)
+    _, same, features = modeling.fit_models(src, num_trees=5, max_depth=4, labelled=True)
+    assert features.where(~F.col("labelled")).isEmpty() and not features.isEmpty()
+    assert [t.toDebugString.split("\n", 1)[1] for t in same.stages[-1].trees] == [t.toDebugString.split("\n", 1)[1] for t in model.stages[-1].trees]
+
+
 def test_saved_models_score_like_the_fitted_ones(spark, base, tmp_folder):
     src = inputs(spark, base)
     embeddings, model, features = modeling.fit_models(src, num_trees=20, max_depth=5)
