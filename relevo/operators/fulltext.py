@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relevo.functions.text import is_missing_text, tokenize
@@ -18,12 +18,13 @@ def index_texts(texts: DataFrame) -> DataFrame:
     """(product_uid, token, times, length): how often each product's texts hold a token, and all their tokens.
 
     `texts` has (product_uid, text). Repeated and missing texts of a product count once and not at all.
+    The texts themselves are dealt by product, so their many tokens need not be shuffled.
     """
     distinct = texts.where(F.col("product_uid").isNotNull() & ~is_missing_text("text")).select("product_uid", "text").distinct()
-    tokens = distinct.select("product_uid", tokenize("text", drop_empty=True).alias("tokens"))
-    lengths = tokens.groupBy("product_uid").agg(F.sum(F.size("tokens")).alias("length"))
-    held = tokens.select("product_uid", F.explode("tokens").alias("token"))
-    return held.groupBy("product_uid", "token").agg(F.count(F.lit(1)).alias("times")).join(lengths, "product_uid")
+    dealt = distinct.repartition("product_uid")
+    held = dealt.select("product_uid", F.explode(tokenize("text", drop_empty=True)).alias("token"))
+    counted = held.groupBy("product_uid", "token").agg(F.count(F.lit(1)).alias("times"))
+    return counted.withColumn("length", F.sum("times").over(Window.partitionBy("product_uid")))
 
 
 def score_full_text(pairs: DataFrame, index: DataFrame, products: int) -> DataFrame:
@@ -37,7 +38,8 @@ def score_full_text(pairs: DataFrame, index: DataFrame, products: int) -> DataFr
     asked = pairs.select("id", "product_uid", F.explode_outer(words).alias("token"))
     wanted = asked.where(F.col("token").isNotNull()).select("product_uid", "token").distinct()
     found = materialize(index.join(wanted, ["product_uid", "token"], "left_semi"), "asked_words")
-    holders = index.join(wanted.select("token").distinct(), "token", "left_semi").groupBy("token").agg(F.count(F.lit(1)).alias("holders"))
+    # Counted for all words, as that shuffles a row for each word of a task instead of the index.
+    holders = index.groupBy("token").agg(F.count(F.lit(1)).alias("holders"))
 
     total = index.select(F.sum("times")).scalar()
     rarity = F.log(1 + (products - F.col("holders") + 0.5) / (F.col("holders") + 0.5))

@@ -78,6 +78,14 @@ def test_full_text_scores_with_and_without_hot_words(spark, monkeypatch):
     assert {r.id: r.score for r in score_full_text(pairs, index, 3).collect()} == pytest.approx(plain)
 
 
+def test_index_shuffles_texts_and_not_their_tokens(spark):
+    index = index_texts(spark.createDataFrame([(1, "steel bolt")], "product_uid long, text string"))
+    plan = index._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert dealt and not [keys for keys in dealt if "token" in keys]
+    assert sum("text" not in keys for keys in dealt) == 1
+
+
 def test_hot_keys_keep_unmatched_rows(spark, monkeypatch):
     monkeypatch.setattr("relevo.operators.skew.hot_key_splits", lambda *_: {1: 5})
     left = spark.range(100).select("id", F.when(F.col("id") < 90, F.col("id") % 3).alias("k"))
