@@ -141,13 +141,15 @@ def likely_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def compare_tiles(tiles: DataFrame, percent: int) -> DataFrame:
     """(a, b): pairs that may be linked, of documents in one tile but in different components.
 
-    Rows are (cluster, part, doc_id, component, n_shingles, bits); a tile is a
-    (cluster, part).
+    Rows are (cluster, part, doc_id, component, n_shingles, bits, long_bits); a tile
+    is a (cluster, part). Long documents set nearly all short bits, so the pairs
+    that those leave are held to their long signatures before they leave the tile.
     """
 
     def pairs(table: pa.Table) -> pa.RecordBatch:
         cluster, part, names, components, sizes = (table[c].to_numpy() for c in range(5))
         bits = table[5].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, SIGNATURE_BITS // 64)
+        long_bits = [value.values.to_numpy() for value in table[6].combine_chunks()]
         found = []
         at, step = np.arange(len(names)), 0
         while len(at):
@@ -161,7 +163,10 @@ def compare_tiles(tiles: DataFrame, percent: int) -> DataFrame:
             left, right = at[open_pair], to[open_pair]
             differing = np.bitwise_count(bits[left] ^ bits[right]).sum(axis=1, dtype=np.int64)
             possible = (100 + percent) * differing <= (100 - percent) * (sizes[left] + sizes[right])
-            found.append((names[left[possible]], names[right[possible]]))
+            left, right = left[possible], right[possible]
+            differing = np.array([differing_bits(long_bits[i], long_bits[j]) for i, j in zip(left, right)], np.int64)
+            likely = (100 + percent) * differing <= (100 - percent) * (sizes[left] + sizes[right])
+            found.append((names[left[likely]], names[right[likely]]))
         a, b = (np.concatenate([pair[side] for pair in found] or [np.empty(0, np.int64)]) for side in (0, 1))
         return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
@@ -178,7 +183,7 @@ def compare_tiles(tiles: DataFrame, percent: int) -> DataFrame:
         if waiting is not None:
             yield pairs(waiting)
 
-    rows = tiles.select("cluster", "part", "doc_id", "component", "n_shingles", "bits")
+    rows = tiles.select("cluster", "part", "doc_id", "component", "n_shingles", "bits", "long_bits")
     dealt = rows.repartition("cluster", "part").sortWithinPartitions("cluster", "part", "n_shingles", "doc_id")
     return dealt.mapInArrow(apply, "a long, b long").distinct()
 
@@ -237,9 +242,9 @@ def join_similar(documents: DataFrame, size: int = 5, percent: int = 80, text: s
 
     components = materialize(connected_components(links), "linked-sets")
     tiles = remaining_groups(meetings, components, TILE_ROWS)
-    tiles = tiles.join(sets.select("doc_id", "n_shingles", "bits").hint("merge"), "doc_id")
+    tiles = tiles.join(sets.select("doc_id", "n_shingles", "bits", "long_bits").hint("merge"), "doc_id")
     tiles = tiles.join(components, tiles["doc_id"] == components["node"], "left").withColumn("component", F.coalesce("component", "doc_id"))
-    likely = materialize(likely_links(compare_tiles(tiles, percent), sets, percent), "more-likely-links")
+    likely = materialize(compare_tiles(tiles, percent), "more-likely-links")
     more = confirmed_links(texts, likely, size, percent)
 
     components = connected_components(links.unionByName(more))

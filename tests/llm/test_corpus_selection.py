@@ -10,10 +10,13 @@ import zlib
 from collections import Counter
 from itertools import combinations, permutations
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from relevo.llm.filter_audit import audit_filters, document_term_matrix, word_dictionary
 from relevo.llm.resampling import draw_highest, score_documents
 from relevo.llm.row_numbers import number_rows
-from relevo.llm.similarity_join import join_similar
+from relevo.llm.similarity_join import compare_tiles, describe, join_similar
 
 DOCUMENTS = "doc_id long, text string, source string"
 
@@ -82,6 +85,15 @@ def test_similarity_join_in_many_tiles_loses_no_link(spark, monkeypatch):
     assert {component for _, component in found.values()} == {2}
 
 
+def test_long_documents_in_a_tile_are_told_apart(spark):
+    # Made-up texts of 4,000 different words each, which set nearly all bits of a short signature.
+    texts = [(at, " ".join(f"w{at}x{word}" for word in range(4000))) for at in range(20)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+    sets = describe(rows, 5, 80, np.empty(0, np.uint64))
+    tiles = sets.withColumns({"cluster": F.lit(1).cast("long"), "part": F.lit(0).cast("long"), "component": F.col("doc_id")})
+    assert compare_tiles(tiles, 80).count() == 0
+
+
 def test_similarity_join_of_an_empty_table_is_empty(spark):
     assert join_similar(spark.createDataFrame([], DOCUMENTS)).collect() == []
 
