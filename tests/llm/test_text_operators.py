@@ -194,6 +194,22 @@ def test_common_national_numbers_are_likely_personal(spark):
     assert not any(spans[i] for i in range(300, 500))
 
 
+def test_the_judge_learns_from_every_text(spark, monkeypatch):
+    # Made-up order numbers; the first text is there twice and counts once.
+    texts = [(f"order 2024/{at}",) for at in [0, *range(5200)]]
+    written = []
+
+    def keep(rows, name):
+        written.append(rows.localCheckpoint())
+        return written[-1]
+
+    monkeypatch.setattr(personal_data, "materialize", keep)
+    assert personal_data.train_judge(spark.createDataFrame(texts, "text string")) is not None
+    whole = written[0].where("not made").agg(F.sum("times")).first()[0]
+    each = personal_data.proposals(F.col("text"))
+    assert whole == spark.createDataFrame(texts[1:], "text string").agg(F.sum(F.size(each))).first()[0] >= 5200
+
+
 @pytest.mark.parametrize("largest", [4000, 8])
 def test_near_duplicates_equal_all_pairs(spark, odd, largest, monkeypatch):
     monkeypatch.setattr(near_duplicates, "HUBS", 1)
