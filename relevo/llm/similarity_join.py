@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relevo.llm.components import connected_components
@@ -31,6 +31,8 @@ from relevo.session import materialize
 SIGNATURE_BITS = 1024
 # Documents compared at once, in a tile or with one other document.
 TILE_ROWS = 4000
+# Shingles by which a tile knows the pairs that another tile compares.
+KNOWN_MEETINGS = 16
 
 
 def signature(elements: np.ndarray, size: int = SIGNATURE_BITS) -> np.ndarray:
@@ -41,8 +43,8 @@ def signature(elements: np.ndarray, size: int = SIGNATURE_BITS) -> np.ndarray:
 
 
 def long_signature(elements: np.ndarray) -> np.ndarray:
-    """A signature with at least one bit for each shingle."""
-    return signature(elements, max(SIGNATURE_BITS, 1 << len(elements).bit_length()))
+    """A signature with at least four bits for each shingle, so that few of them share one."""
+    return signature(elements, max(SIGNATURE_BITS, 4 << len(elements).bit_length()))
 
 
 def differing_bits(one: np.ndarray, other: np.ndarray) -> int:
@@ -138,18 +140,37 @@ def likely_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return with_sets(pairs, sets, size="n_shingles", bits="long_bits").mapInArrow(apply, "a long, b long")
 
 
+def different_meetings(meetings: DataFrame) -> DataFrame:
+    """The rows (doc_id, band) without the bands in which the same documents meet as in another one."""
+    names = [F.sum(F.xxhash64("doc_id", F.lit(seed)).cast("decimal(38,0)")).alias(f"name_{seed}") for seed in (0, 1)]
+    bands = meetings.groupBy("band").agg(F.count("*").alias("n"), *names)
+    first = bands.groupBy("n", "name_0", "name_1").agg(F.min("band").alias("band"))
+    return meetings.join(first.select("band").hint("merge"), "band", "left_semi")
+
+
+def with_known_meetings(tiles: DataFrame) -> DataFrame:
+    """Adds `known`: the smallest clusters of each document, KNOWN_MEETINGS at most."""
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("cluster"))
+    least = tiles.select("doc_id", "cluster").distinct().withColumn("rank", rank).where(F.col("rank") <= KNOWN_MEETINGS)
+    known = least.groupBy("doc_id").agg(F.collect_list("cluster").alias("known"))
+    return tiles.join(known.hint("merge"), "doc_id")
+
+
 def compare_tiles(tiles: DataFrame, percent: int) -> DataFrame:
     """(a, b): pairs that may be linked, of documents in one tile but in different components.
 
     Rows are (cluster, part, doc_id, component, n_shingles, bits, long_bits); a tile
     is a (cluster, part). Long documents set nearly all short bits, so the pairs
     that those leave are held to their long signatures before they leave the tile.
+    Documents that meet in several clusters are compared in the smallest of those
+    that both know of, or in each cluster if they know of none.
     """
 
     def pairs(table: pa.Table) -> pa.RecordBatch:
         cluster, part, names, components, sizes = (table[c].to_numpy() for c in range(5))
         bits = table[5].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, SIGNATURE_BITS // 64)
         long_bits = [value.values.to_numpy() for value in table[6].combine_chunks()]
+        known = [set(value) for value in table[7].to_pylist()]
         found = []
         at, step = np.arange(len(names)), 0
         while len(at):
@@ -164,6 +185,8 @@ def compare_tiles(tiles: DataFrame, percent: int) -> DataFrame:
             differing = np.bitwise_count(bits[left] ^ bits[right]).sum(axis=1, dtype=np.int64)
             possible = (100 + percent) * differing <= (100 - percent) * (sizes[left] + sizes[right])
             left, right = left[possible], right[possible]
+            here = [min(known[i] & known[j], default=cluster[i]) >= cluster[i] for i, j in zip(left, right)]
+            left, right = left[np.array(here, bool)], right[np.array(here, bool)]
             differing = np.array([differing_bits(long_bits[i], long_bits[j]) for i, j in zip(left, right)], np.int64)
             likely = (100 + percent) * differing <= (100 - percent) * (sizes[left] + sizes[right])
             found.append((names[left[likely]], names[right[likely]]))
@@ -183,7 +206,7 @@ def compare_tiles(tiles: DataFrame, percent: int) -> DataFrame:
         if waiting is not None:
             yield pairs(waiting)
 
-    rows = tiles.select("cluster", "part", "doc_id", "component", "n_shingles", "bits", "long_bits")
+    rows = with_known_meetings(tiles).select("cluster", "part", "doc_id", "component", "n_shingles", "bits", "long_bits", "known")
     dealt = rows.repartition("cluster", "part").sortWithinPartitions("cluster", "part", "n_shingles", "doc_id")
     return dealt.mapInArrow(apply, "a long, b long").distinct()
 
@@ -241,7 +264,7 @@ def join_similar(documents: DataFrame, size: int = 5, percent: int = 80, text: s
     links = materialize(confirmed_links(texts, likely, size, percent), "links")
 
     components = materialize(connected_components(links), "linked-sets")
-    tiles = remaining_groups(meetings, components, TILE_ROWS)
+    tiles = materialize(remaining_groups(different_meetings(meetings), components, TILE_ROWS), "tiles")
     tiles = tiles.join(sets.select("doc_id", "n_shingles", "bits", "long_bits").hint("merge"), "doc_id")
     tiles = tiles.join(components, tiles["doc_id"] == components["node"], "left").withColumn("component", F.coalesce("component", "doc_id"))
     likely = materialize(compare_tiles(tiles, percent), "more-likely-links")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from relevo.llm.filter_audit import audit_filters, document_term_matrix, word_dictionary
 from relevo.llm.resampling import draw_highest, score_documents
 from relevo.llm.row_numbers import number_rows
-from relevo.llm.similarity_join import compare_tiles, describe, join_similar
+from relevo.llm.similarity_join import compare_tiles, describe, different_meetings, join_similar
 
 DOCUMENTS = "doc_id long, text string, source string"
 
@@ -94,6 +94,21 @@ def test_long_documents_in_a_tile_are_told_apart(spark):
     assert compare_tiles(tiles, 80).count() == 0
 
 
+def test_documents_below_the_limit_do_not_leave_their_tile(spark):
+    # Made-up texts of 504 words, each pair with 414 of 586 shingles in common.
+    common = " ".join(f"w{word}" for word in range(418))
+    texts = [(at, common + "".join(f" own{at}x{word}" for word in range(86))) for at in range(20)]
+    sets = describe(spark.createDataFrame(texts, "doc_id long, text string"), 5, 80, np.empty(0, np.uint64))
+    tiles = sets.withColumns({"cluster": F.lit(1).cast("long"), "part": F.lit(0).cast("long"), "component": F.col("doc_id")})
+    assert compare_tiles(tiles, 80).count() == 0
+
+
+def test_the_same_documents_meet_once(spark):
+    meetings = [(1, 10), (2, 10), (1, 11), (2, 11), (1, 12), (2, 12), (3, 12), (1, 13), (3, 13)]
+    kept = different_meetings(spark.createDataFrame(meetings, "doc_id long, band long"))
+    assert sorted((r.band, r.doc_id) for r in kept.collect()) == [(10, 1), (10, 2), (12, 1), (12, 2), (12, 3), (13, 1), (13, 3)]
+
+
 def test_similarity_join_of_an_empty_table_is_empty(spark):
     assert join_similar(spark.createDataFrame([], DOCUMENTS)).collect() == []
 
