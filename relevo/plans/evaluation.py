@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +24,8 @@ from relevo.plans.pairs import utc_day
 from relevo.session import materialize
 
 TOKENS = ("query", "title", "brand")
+# Word vectors are trained by a single task, so the models of several months are fitted side by side.
+MONTHS_AT_ONCE = 3
 
 
 class PartedPairs:
@@ -60,13 +65,16 @@ def monthly_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     month = F.trunc(utc_day("logged_at"), "month")
     pairs = PartedPairs(inputs(spark, base_dir), month)
     months = {row["part"]: row["n"] for row in pairs.rows.groupBy("part").agg(F.count(F.lit(1)).alias("n")).collect()}
-    found = []
-    for tested in sorted(months)[1:]:
+
+    def backtest(tested: date) -> tuple:
         scored = pairs.predict(lambda part: part < F.lit(tested), lambda part: part == F.lit(tested))
         mean = pairs.rows.where(F.col("part") < F.lit(tested)).agg(F.avg("label")).first()[0]
         errors = scored.withColumn("mean", F.lit(mean)).agg(rmse(scored).alias("rmse"), rmse(scored, prediction="mean").alias("baseline")).first()
         n_train = sum(n for earlier, n in months.items() if earlier < tested)
-        found.append((tested, n_train, months[tested], errors["rmse"], errors["baseline"]))
+        return tested, n_train, months[tested], errors["rmse"], errors["baseline"]
+
+    with ThreadPool(MONTHS_AT_ONCE) as pool:
+        found = pool.map(inheritable_thread_target(spark)(backtest), sorted(months)[1:], chunksize=1)
     return spark.createDataFrame(found, "month date, n_train bigint, n_test bigint, rmse double, baseline_rmse double")
 
 

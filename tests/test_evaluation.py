@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from threading import Event
 
 import numpy as np
 import pytest
@@ -103,6 +104,20 @@ def test_backtest_ignores_later_months(spark, data_dir, tmp_folder):
     assert evaluation.monthly_backtest(spark, tmp_folder).orderBy("month").collect()[:2] == whole[:2]
 
 
+def test_backtest_fits_the_models_of_several_months_at_once(spark, data_dir, monkeypatch):
+    started, together = [], Event()
+
+    def predict(pairs, trained_on, tested):
+        started.append(tested)
+        if len(started) > 1:
+            together.set()
+        assert together.wait(60)
+        return pairs.rows.where(tested(F.col("part"))).withColumn("prediction", F.lit(2.0))
+
+    monkeypatch.setattr(evaluation.PartedPairs, "predict", predict)
+    assert evaluation.monthly_backtest(spark, f"{data_dir}/sf0.001").count() == len(started) > 1
+
+
 def test_most_uncertain_pairs_come_first(spark, data_dir):
     src = inputs(spark, f"{data_dir}/sf0.001")
     every = evaluation.most_uncertain_pairs(src, 10**6).orderBy("rank").collect()
